@@ -15,6 +15,29 @@ from orderlake.operators.reports import complete_orders, exact_mean
 
 DEC20 = "decimal(20,2)"
 
+# Reference SQL (DuckDB dialect) of the product dimension.
+PRODUCT_DIMENSION_SQL = """
+WITH r AS (SELECT * FROM stored_items WHERE product_name IS NOT NULL),
+     v AS (
+       SELECT product_name, 'brand' AS k, brand AS val FROM r WHERE brand IS NOT NULL
+       UNION ALL SELECT product_name, 'category', category FROM r WHERE category IS NOT NULL
+       UNION ALL SELECT product_name, 'weight', weight FROM r WHERE weight IS NOT NULL),
+     c AS (SELECT product_name, k, val, COUNT(*) AS n FROM v GROUP BY ALL),
+     best AS (
+       SELECT product_name, k, val,
+              ROW_NUMBER() OVER (PARTITION BY product_name, k ORDER BY n DESC, val) AS rn
+       FROM c)
+SELECT b.product_name,
+       MAX(CASE WHEN x.k = 'brand' THEN x.val END) AS brand,
+       MAX(CASE WHEN x.k = 'category' THEN x.val END) AS category,
+       MAX(CASE WHEN x.k = 'weight' THEN x.val END) AS weight,
+       b.item_rows, b.first_synced, b.last_synced
+FROM (SELECT product_name, COUNT(*) AS item_rows, MIN(synced_at) AS first_synced,
+             MAX(synced_at) AS last_synced FROM r GROUP BY product_name) b
+LEFT JOIN (SELECT * FROM best WHERE rn = 1) x USING (product_name)
+GROUP BY b.product_name, b.item_rows, b.first_synced, b.last_synced
+"""
+
 
 def _zero_sum(c: str):
     return F.coalesce(F.sum(c), F.lit(0)).cast(DEC20)

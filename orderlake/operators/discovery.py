@@ -18,6 +18,16 @@ from orderlake.functions.text import ORDER_UUID_PATTERN, utc_date
 
 LINK_SCHEMA = "page_id long, run_id long, page_num int, hrefs array<string>"
 
+# Reference SQL (DuckDB dialect) for the capture profiles SQL states directly.
+RECAPTURE_COUNTS_SQL = """
+SELECT order_uuid, COUNT(DISTINCT run_id) AS runs, COUNT(DISTINCT capture_id) AS captures,
+       MIN(captured_at) AS first_captured, MAX(captured_at) AS last_captured
+FROM detail_pages
+WHERE html IS NOT NULL
+GROUP BY order_uuid
+HAVING COUNT(DISTINCT run_id) >= 2
+"""
+
 
 def extract_order_links(list_pages: DataFrame) -> DataFrame:
     """Every order link of every list page, numbered in document order.
@@ -107,23 +117,30 @@ def page_link_counts(list_pages: DataFrame, uuids: DataFrame, windows: DataFrame
             .select("run_id", "page_num", "new_uuids", "running_total"))
 
 
-def choose_captures(detail_pages: DataFrame) -> DataFrame:
+def light_pages(detail_pages: DataFrame) -> DataFrame:
+    """Detail pages without their body: ids, capture time and whether the page loaded."""
+    return detail_pages.select("run_id", "order_uuid", "capture_id", "captured_at",
+                               F.col("html").isNotNull().alias("loaded"))
+
+
+def choose_captures(light: DataFrame) -> DataFrame:
     """Per (run_id, order_uuid) the capture that counts: latest captured_at, then capture_id.
 
-    Only light columns are shuffled: the page body is not carried, just whether
-    it loaded.  Identical re-delivered rows collapse in the aggregation.
+    Only light rows are shuffled (see :func:`light_pages`).  Identical
+    re-delivered rows collapse in the aggregation.
     """
-    light = detail_pages.select("run_id", "order_uuid", "capture_id", "captured_at",
-                                F.col("html").isNotNull().alias("loaded"))
     return (light.groupBy("run_id", "order_uuid")
             .agg(F.max_by(F.struct("capture_id", "captured_at", "loaded"),
                           F.struct("captured_at", "capture_id")).alias("c"))
             .select("run_id", "order_uuid", "c.capture_id", "c.captured_at", "c.loaded"))
 
 
-def match_detail_pages(capped: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """The captured page of every capped UUID, with status 'ok', 'missing' or 'failed'."""
-    chosen = choose_captures(detail_pages)
+def match_detail_pages(capped: DataFrame, light: DataFrame) -> DataFrame:
+    """The captured page of every capped UUID, with status 'ok', 'missing' or 'failed'.
+
+    ``light`` is :func:`light_pages` of the detail pages.
+    """
+    chosen = choose_captures(light)
     status = (F.when(F.col("capture_id").isNull(), "missing")
               .when(~F.col("loaded"), "failed").otherwise("ok"))
     return (capped.join(chosen, ["run_id", "order_uuid"], "left")

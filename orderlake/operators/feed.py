@@ -27,6 +27,26 @@ _DATETIME_ISO = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-
                  "(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
 _DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# Reference SQL (DuckDB dialect) for the export profiles SQL states directly.
+FEED_DUPLICATE_ROWS_SQL = (
+    "SELECT feed_file, line_no, order_id, COUNT(*) AS copies FROM order_feed GROUP BY "
+    + ", ".join(schemas.FEED_TEXT.fieldNames())
+    + " HAVING COUNT(*) >= 2"
+)
+
+LATE_FEED_ROWS_SQL = """
+WITH rows AS (SELECT DISTINCT feed_file, line_no, order_id, received_at FROM order_feed),
+     files AS (SELECT feed_file, MIN(received_at) AS first_arrival FROM order_feed GROUP BY feed_file),
+     newer AS (
+       SELECT f.feed_file,
+              (SELECT MIN(g.first_arrival) FROM files g WHERE g.feed_file > f.feed_file)
+                AS newer_received_at
+       FROM files f)
+SELECT r.feed_file, r.line_no, r.order_id, r.received_at, n.newer_received_at
+FROM rows r JOIN newer n USING (feed_file)
+WHERE n.newer_received_at < r.received_at
+"""
+
 
 def _typed_datetime(c):
     plain = F.concat(c, F.lit("Z")).try_cast("timestamp")

@@ -24,6 +24,9 @@ from orderlake.operators import merges
 
 RUN_ORDER = ["started_at", "run_id"]
 
+# Reference SQL (DuckDB dialect) of the known-customer set.
+KNOWN_CUSTOMERS_SQL = "SELECT customer_id FROM stored_customers WHERE email IS NOT NULL"
+
 
 def known_customers(customers: DataFrame) -> DataFrame:
     """Ids whose stored email is not NULL ('' counts as an email)."""

@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Reference SQL (DuckDB dialect) for the checks that SQL states directly.
+ORPHAN_ITEMS_SQL = """
+SELECT i.order_uuid, i.order_id, i.product_name, i.qty,
+       CASE WHEN i.order_id IS NULL THEN 'no order_id' ELSE 'unknown order' END AS reason
+FROM stored_items i
+WHERE i.order_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM stored_orders o WHERE o.order_id = i.order_id)
+"""
+
 
 def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Stored items with no order_id, or whose order_id matches no stored order."""

@@ -13,6 +13,41 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 
+# Reference SQL (DuckDB dialect) stating what each report returns, over tables
+# registered under their names; tests compare the DataFrame results with these.
+ORDERS_ENRICHED_SQL = """
+SELECT o.*, c.email, c.phone
+FROM stored_orders o LEFT JOIN stored_customers c ON o.customer_id = c.customer_id
+ORDER BY o.order_date DESC NULLS FIRST
+"""
+
+DAILY_SUMMARY_SQL = """
+SELECT order_date, store_name,
+       COUNT(*) AS total_orders,
+       SUM(gross_sales) AS gross_revenue,
+       SUM(order_items_total) AS items_revenue,
+       SUM(excise_tax + sales_tax) AS total_tax,
+       SUM(discount_total) AS total_discounts,
+       CAST(SUM(gross_sales) AS DOUBLE) / NULLIF(COUNT(gross_sales), 0) AS avg_order_value
+FROM stored_orders
+WHERE status = 'Complete'
+GROUP BY order_date, store_name
+ORDER BY order_date DESC NULLS FIRST, store_name ASC NULLS LAST
+"""
+
+PRODUCT_SALES_SQL = """
+SELECT i.product_name, i.brand, i.category, i.weight,
+       COUNT(DISTINCT i.order_id) AS order_count,
+       SUM(i.qty) AS units_sold,
+       SUM(i.item_total) AS total_revenue,
+       CAST(SUM(i.unit_price) AS DOUBLE) / NULLIF(COUNT(i.unit_price), 0) AS avg_unit_price,
+       MIN(o.order_date) AS first_sold,
+       MAX(o.order_date) AS last_sold
+FROM stored_items i LEFT JOIN stored_orders o ON i.order_id = o.order_id
+GROUP BY i.product_name, i.brand, i.category, i.weight
+ORDER BY total_revenue DESC NULLS FIRST
+"""
+
 
 def complete_orders(orders: DataFrame) -> DataFrame:
     """Orders whose status is exactly 'Complete' (case and spaces matter)."""

@@ -33,24 +33,28 @@ class CaptureViews:
 
 
 def capture_views(spark: SparkSession, base_dir: str, parse: bool = True,
-                  detail_pages: DataFrame | None = None) -> CaptureViews:
+                  light: DataFrame | None = None,
+                  parsed: DataFrame | None = None) -> CaptureViews:
     """Build discovery, matching and (optionally) parsing for every run.
 
-    The parsed captures feed several consumers (merges, counters, reports), so
-    they are staged once: checkpointed to the shared checkpoint folder, which
-    also cuts the lineage back to the Python parse.
+    ``light`` and ``parsed`` may be supplied when the detail pages were already
+    reduced (as the streaming job does batch by batch); otherwise both come
+    from the detail_pages table.  The parsed pages feed several consumers
+    (merges, counters, reports), so they are staged once: checkpointed to the
+    shared checkpoint folder, which also cuts the lineage back to the parse.
     """
     runs = tables.ingest_runs(spark, base_dir)
     lp = tables.list_pages(spark, base_dir)
-    dp = detail_pages if detail_pages is not None else tables.detail_pages(spark, base_dir)
+    dp = tables.detail_pages(spark, base_dir)
+    light = light if light is not None else discovery.light_pages(dp)
     windows = discovery.resolve_date_window(runs)
     links = discovery.extract_order_links(lp)
     uuids = stage(spark, discovery.distinct_order_uuids(links))
     capped = discovery.cap_orders(uuids, windows)
-    matched = discovery.match_detail_pages(capped, dp)
-    parsed = pages = None
+    matched = discovery.match_detail_pages(capped, light)
+    pages = None
     if parse:
-        parsed = extraction.parsed_captures(dp)
+        parsed = parsed if parsed is not None else extraction.parsed_captures(dp)
         pages = stage(spark, extraction.parse_order_pages(matched, parsed))
     return CaptureViews(runs, lp, dp, windows, links, uuids, capped, matched, parsed, pages)
 
