@@ -13,7 +13,7 @@ import tempfile
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -32,3 +32,17 @@ def ensure_on_executors(spark: SparkSession) -> None:
             zf.write(path, path.relative_to(pkg.parent).as_posix())
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row Python work at least one partition per core.
+
+    Input read from many large files already has that many partitions and is
+    returned unchanged (no shuffle).  A few small files can arrive as a single
+    partition, which would run the whole parse in one task; only then are the
+    rows spread round-robin.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -34,6 +34,9 @@ AMOUNT_SYNTAX = "^[+-]?[0-9]+(\\.[0-9]+)?$"
 MONEY_LIMIT = 100_000_000  # DECIMAL(10,2) holds magnitudes below 10^8
 
 DEC = "decimal(10,2)"
+# Wide enough for any value that matters (the limit is 10^8) while staying in
+# Spark's 64-bit decimal fast path; larger values fail the cast and count as overflow.
+FAST_DEC = "decimal(18,3)"
 
 
 def strip_ws(c: Column) -> Column:
@@ -56,16 +59,16 @@ def clean_brand(c: Column) -> Column:
 
 
 def round_decimal_text(text: Column) -> Column:
-    """Exact DECIMAL(38,2) value of a decimal text, half away from zero.
+    """Exact DECIMAL(18,2) value of a decimal text, half away from zero.
 
     Rounding to cents depends only on the third fractional digit, so the text
     is cut after it and cast exactly; exponent forms are read through DOUBLE.
     NULL when the value cannot be held at all.
     """
     cut = F.regexp_extract(text, "^([+-]?[0-9]*(\\.[0-9]{0,3})?)", 1)
-    plain = F.round(cut.try_cast("decimal(38,3)"), 2)
-    with_exp = text.try_cast("double").try_cast("decimal(38,2)")
-    return F.when(text.rlike("[eE]"), with_exp).otherwise(plain).cast("decimal(38,2)")
+    plain = F.round(cut.try_cast(FAST_DEC), 2)
+    with_exp = text.try_cast("double").try_cast("decimal(18,2)")
+    return F.when(text.rlike("[eE]"), with_exp).otherwise(plain).cast("decimal(18,2)")
 
 
 def parse_money(c: Column) -> tuple[Column, Column]:
@@ -93,8 +96,11 @@ def parse_quantity(c: Column) -> Column:
 def parse_amount(c: Column) -> tuple[Column, Column]:
     """(amount, bad) of an export amount: NULL stays NULL, bad syntax or >= 10^8 is bad."""
     ok = c.rlike(AMOUNT_SYNTAX)
-    value = round_decimal_text(c)
-    bad = c.isNotNull() & (~ok | value.isNull() | (F.abs(value) >= MONEY_LIMIT))
+    # The syntax has no exponent, so the exact decimal path alone applies.
+    cut = F.regexp_extract(c, "^([+-]?[0-9]*(\\.[0-9]{0,3})?)", 1)
+    value = F.when(ok, F.round(cut.try_cast(FAST_DEC), 2))
+    bad = c.isNotNull() & (F.coalesce(~ok, F.lit(True)) | value.isNull()
+                           | (F.abs(value) >= MONEY_LIMIT))
     amount = F.when(c.isNotNull() & ~bad, value).cast(DEC)
     return amount, bad
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import html_facts
-from orderlake.functions.shipping import ensure_on_executors
+from orderlake.functions.shipping import ensure_on_executors, spread_for_python
 from orderlake.functions.text import ORDER_UUID_PATTERN, utc_date
 
 LINK_SCHEMA = "page_id long, run_id long, page_num int, hrefs array<string>"
@@ -37,7 +37,7 @@ def extract_order_links(list_pages: DataFrame) -> DataFrame:
     """
     ensure_on_executors(list_pages.sparkSession)
     keep = ["page_id", "run_id", "page_num"]
-    pages = list_pages.filter(F.col("html").isNotNull()).select(*keep, "html")
+    pages = spread_for_python(list_pages.filter(F.col("html").isNotNull()).select(*keep, "html"))
     parsed = pages.mapInArrow(lambda it: html_facts.link_batches(it, keep), LINK_SCHEMA)
     return parsed.select(
         "run_id", "page_id", "page_num",

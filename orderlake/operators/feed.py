@@ -62,33 +62,39 @@ def type_feed(feed: DataFrame) -> DataFrame:
     parses -- datetimes as 'YYYY-MM-DD HH:MM:SS' (UTC) or ISO 8601 with a zone,
     real dates, integer quantities, amounts below 10^8 after rounding to cents,
     and raw_data holding one JSON value (repeated keys allowed).
+
+    Each value is parsed once in a first projection; the checks and the reason
+    read those results, so the generated code stays small.
     """
     # The stored JSON type accepts repeated object keys, so validation must too.
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    dt = _typed_datetime(F.col("order_datetime"))
-    d = F.when(F.col("order_date").rlike(_DATE), F.col("order_date").try_cast("date"))
-    q = F.when(F.col("item_quantity").rlike(INTEGER_SYNTAX),
-               F.col("item_quantity").try_cast("int"))
+    money = schemas.ORDER_MONEY_COLUMNS
+    parsed = feed.select(
+        "*",
+        _typed_datetime(F.col("order_datetime")).alias("_dt"),
+        F.when(F.col("order_date").rlike(_DATE), F.col("order_date").try_cast("date")).alias("_d"),
+        F.when(F.col("item_quantity").rlike(INTEGER_SYNTAX),
+               F.col("item_quantity").try_cast("int")).alias("_q"),
+        F.try_parse_json(F.col("raw_data")).isNotNull().alias("_json_ok"),
+        *[F.struct(*parse_amount(F.col(m))).alias(f"_m_{m}") for m in money],
+    )
     checks = [
         (F.col("order_id").isNull(), "order_id missing"),
-        (F.col("order_datetime").isNotNull() & dt.isNull(), "bad order_datetime"),
-        (F.col("order_date").isNotNull() & d.isNull(), "bad order_date"),
-        (F.col("item_quantity").isNotNull() & q.isNull(), "bad item_quantity"),
+        (F.col("order_datetime").isNotNull() & F.col("_dt").isNull(), "bad order_datetime"),
+        (F.col("order_date").isNotNull() & F.col("_d").isNull(), "bad order_date"),
+        (F.col("item_quantity").isNotNull() & F.col("_q").isNull(), "bad item_quantity"),
+    ] + [(F.col(f"_m_{m}")["col2"], f"bad {m}") for m in money] + [
+        (F.col("raw_data").isNotNull() & ~F.col("_json_ok"), "bad raw_data"),
     ]
-    typed = {"order_datetime": dt, "order_date": d, "item_quantity": q}
-    for name in schemas.ORDER_MONEY_COLUMNS:
-        amount, bad = parse_amount(F.col(name))
-        typed[name] = amount
-        checks.append((bad, f"bad {name}"))
-    checks.append((F.col("raw_data").isNotNull()
-                   & F.try_parse_json(F.col("raw_data")).isNull(), "bad raw_data"))
     reason = F.nullif(F.concat_ws("; ", *[F.when(cond, F.lit(msg)) for cond, msg in checks]),
                       F.lit(""))
+    typed = {"order_datetime": F.col("_dt"), "order_date": F.col("_d"),
+             "item_quantity": F.col("_q")}
+    typed.update({m: F.col(f"_m_{m}")["col1"] for m in money})
     cols = [F.col(c) for c in ("feed_file", "line_no", "received_at")]
     for name, dtype in schemas.ORDER_FIELDS:
-        col = typed.get(name, F.col(name))
-        cols.append(col.cast(dtype).alias(name))
-    return feed.select(*cols, reason.alias("reject_reason"))
+        cols.append(typed.get(name, F.col(name)).cast(dtype).alias(name))
+    return parsed.select(*cols, reason.alias("reject_reason"))
 
 
 def scan_order_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
