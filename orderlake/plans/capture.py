@@ -128,6 +128,11 @@ def clean_line_items(spark, base_dir):
     return extraction.clean_line_items(_parsed(spark, base_dir))
 
 
+def rejected_line_items(spark, base_dir):
+    """Items set aside because an amount does not fit DECIMAL(10,2)."""
+    return extraction.rejected_line_items(_parsed(spark, base_dir))
+
+
 def parse_order_pages(spark, base_dir):
     return capture_views(spark, base_dir).pages.drop("items")
 

@@ -59,7 +59,8 @@ def current_items(spark, base_dir):
 
 
 def current_customers(spark, base_dir):
-    return current_capture_tables(spark, base_dir)["customers"]
+    """Customers with every captured contact merged (no known-customer filter)."""
+    return ingest_plans.upsert_customers(spark, base_dir)
 
 
 # --------------------------------------------------------- current reports
