@@ -39,6 +39,15 @@ GROUP BY b.product_name, b.item_rows, b.first_synced, b.last_synced
 """
 
 
+def null_safe_eq(left: DataFrame, right: DataFrame, pairs):
+    """Join condition where NULL keys match each other (a NULL store is one store)."""
+    cond = None
+    for lc, rc in pairs:
+        c = left[lc].eqNullSafe(right[rc])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def _zero_sum(c: str):
     return F.coalesce(F.sum(c), F.lit(0)).cast(DEC20)
 
@@ -88,8 +97,9 @@ def store_revenue_moving_average(orders: DataFrame) -> DataFrame:
                                             F.max("order_date").alias("hi"))
     days = spans.select("store_name",
                         F.explode(F.sequence("lo", "hi")).alias("calendar_day"))
-    filled = (days.join(daily.withColumnRenamed("order_date", "calendar_day"),
-                        ["store_name", "calendar_day"], "left")
+    d = daily.select(F.col("store_name").alias("_s"), F.col("order_date").alias("_d"), "day_gross")
+    filled = (days.join(d, null_safe_eq(days, d, [("store_name", "_s"), ("calendar_day", "_d")]),
+                        "left")
               .select("store_name", "calendar_day",
                       F.coalesce("day_gross", F.lit(0).cast(DEC20)).alias("day_gross"),
                       F.col("day_gross").isNotNull().cast("int").alias("active")))

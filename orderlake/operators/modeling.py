@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.analytics import daily_store_gross
+from orderlake.operators.analytics import daily_store_gross, null_safe_eq
 from orderlake.operators.reports import complete_orders
 
 
@@ -28,7 +28,9 @@ def store_revenue_forecast(orders: DataFrame, horizon_days: int = 28,
     start = F.greatest(F.col("lo"), F.date_sub("hi", 7 * history_weeks - 1))
     days = spans.select("store_name", "hi",
                         F.explode(F.sequence(start, F.col("hi"))).alias("order_date"))
-    filled = (days.join(daily, ["store_name", "order_date"], "left")
+    d = daily.select(F.col("store_name").alias("_s"), F.col("order_date").alias("_d"), "day_gross")
+    filled = (days.join(d, null_safe_eq(days, d, [("store_name", "_s"), ("order_date", "_d")]),
+                        "left")
               .select("store_name", "hi", F.dayofweek("order_date").alias("dow"),
                       F.coalesce(F.col("day_gross").cast("double"), F.lit(0.0)).alias("g")))
     profile = filled.groupBy("store_name", "dow").agg(
@@ -37,8 +39,10 @@ def store_revenue_forecast(orders: DataFrame, horizon_days: int = 28,
         "store_name", F.posexplode(F.sequence(F.date_add("hi", 1),
                                               F.date_add("hi", horizon_days)))
         .alias("h", "forecast_date"))
-    return (future.withColumn("dow", F.dayofweek("forecast_date"))
-            .join(profile, ["store_name", "dow"], "left")
+    future = future.withColumn("dow", F.dayofweek("forecast_date"))
+    p = profile.select(F.col("store_name").alias("_s"), F.col("dow").alias("_w"),
+                       "forecast_gross", "basis_days")
+    return (future.join(p, null_safe_eq(future, p, [("store_name", "_s"), ("dow", "_w")]), "left")
             .select("store_name", "forecast_date", (F.col("h") + 1).cast("int").alias("horizon"),
                     F.coalesce("forecast_gross", F.lit(0.0)).alias("forecast_gross"),
                     F.coalesce("basis_days", F.lit(0)).cast("int").alias("basis_days")))
