@@ -96,12 +96,13 @@ def parse_quantity(c: Column) -> Column:
 def parse_amount(c: Column) -> tuple[Column, Column]:
     """(amount, bad) of an export amount: NULL stays NULL, bad syntax or >= 10^8 is bad."""
     ok = c.rlike(AMOUNT_SYNTAX)
-    # The syntax has no exponent, so the exact decimal path alone applies.
-    cut = F.regexp_extract(c, "^([+-]?[0-9]*(\\.[0-9]{0,3})?)", 1)
-    value = F.when(ok, F.round(cut.try_cast(FAST_DEC), 2))
-    bad = c.isNotNull() & (F.coalesce(~ok, F.lit(True)) | value.isNull()
-                           | (F.abs(value) >= MONEY_LIMIT))
-    amount = F.when(c.isNotNull() & ~bad, value).cast(DEC)
+    # Valid text is digits with an optional fraction, so cutting after the third
+    # fractional digit is plain string slicing; the cast and rounding are exact.
+    dot = F.instr(c, ".")
+    cut = F.when(dot > 0, c.substr(F.lit(1), dot + 3)).otherwise(c)
+    value = F.round(cut.try_cast(FAST_DEC), 2)
+    bad = c.isNotNull() & (~ok | value.isNull() | (F.abs(value) >= MONEY_LIMIT))
+    amount = F.when(~bad, value).cast(DEC)
     return amount, bad
 
 

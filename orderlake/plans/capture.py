@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import discovery, extraction
 from orderlake.plans.staging import stage
-from orderlake.sources import tables
+from orderlake.sources import storage, tables
 
 
 @dataclass
@@ -49,16 +49,30 @@ def capture_views(spark: SparkSession, base_dir: str, parse: bool = True,
     light = light if light is not None else discovery.light_pages(dp)
     windows = discovery.resolve_date_window(runs)
     links = discovery.extract_order_links(lp)
-    uuids = stage(spark, discovery.distinct_order_uuids(links))
+    uuids = storage.derived_table(
+        spark, "order_uuids", [tables.table_path(base_dir, "list_pages")],
+        lambda: discovery.distinct_order_uuids(links))
     capped = discovery.cap_orders(uuids, windows)
     matched = discovery.match_detail_pages(capped, light)
     pages = None
     if parse:
-        parsed = parsed if parsed is not None else extraction.parsed_captures(dp)
+        if parsed is None:
+            parsed = parsed_pages_table(spark, base_dir)
         pages = stage(spark, extraction.parse_order_pages(matched, parsed))
     return CaptureViews(runs, lp, dp, windows, links, uuids, capped, matched, parsed, pages)
 
 
+def parsed_pages_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed captures of the detail pages under ``base_dir``, parsed once per input.
+
+    Parsing is the one expensive Python step, so its compact result is kept
+    as a derived table that every report in the application reads.
+    """
+    return storage.derived_table(
+        spark, "parsed_captures", [tables.table_path(base_dir, "detail_pages")],
+        lambda: extraction.parsed_captures(tables.detail_pages(spark, base_dir)))
+
+
 def extract_order_links(spark, base_dir):
     return discovery.extract_order_links(tables.list_pages(spark, base_dir))
 
@@ -106,7 +120,7 @@ def window_coverage_gaps(spark, base_dir):
 
 
 def _parsed(spark, base_dir):
-    return extraction.parsed_captures(tables.detail_pages(spark, base_dir))
+    return parsed_pages_table(spark, base_dir)
 
 
 def extract_order_id(spark, base_dir):

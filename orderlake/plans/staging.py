@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +12,16 @@ def stage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialise ``df`` once for reuse.
 
     With a checkpoint folder configured (a shared, fault-tolerant location on a
-    cluster) the result is checkpointed there, which also truncates lineage; a
-    lost executor then re-reads the checkpoint instead of recomputing upstream
-    work such as page parsing.  Without one it is persisted in memory and disk.
+    cluster) the result is written there as Parquet and read back: computed
+    once, stored columnar, and the lineage back to upstream work such as page
+    parsing is cut, so a lost executor re-reads files instead of re-parsing.
+    (``DataFrame.checkpoint`` would compute an uncached plan twice: once for
+    the action and again to write the checkpoint.)  Without a checkpoint
+    folder the result is persisted in memory and on local disk.
     """
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        path = f"{root.rstrip('/')}/orderlake-staged/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

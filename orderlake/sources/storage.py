@@ -62,3 +62,36 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_COMMITTED")
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the input files' paths, sizes and modification times."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    parts = []
+    for p in paths:
+        fs, jpath = _fs(spark, p)
+        if not fs.exists(jpath):
+            parts.append(f"{p}:absent")
+            continue
+        files = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.globStatus(jpath))
+        for f in files:
+            it = fs.listFiles(f, True)
+            while it.hasNext():
+                st = it.next()
+                parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def derived_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """A table derived from ``inputs``, written once per application and reused.
+
+    The location is named by a fingerprint of the input files, so changed
+    inputs give a new table; ``build()`` returns the DataFrame to write.
+    """
+    path = f"{work_root(spark)}/orderlake-derived/{name}-{fingerprint(spark, inputs)}"
+    if not committed(spark, path):
+        write_parquet(build(), path)
+        write_marker(spark, path)
+    return spark.read.parquet(path)
