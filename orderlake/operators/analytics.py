@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import utc_date, utc_hour
 from orderlake.operators.reports import complete_orders, exact_mean
+from orderlake.plans.staging import stage
 
 DEC20 = "decimal(20,2)"
 
@@ -266,8 +267,9 @@ def product_pairs(items: DataFrame, min_orders: int = 20) -> DataFrame:
     are first reduced to distinct (order, product) rows of products that appear
     in at least ``min_orders`` orders; only those are paired within an order.
     """
-    op = (items.filter(F.col("order_uuid").isNotNull() & F.col("product_name").isNotNull())
-          .select("order_uuid", "product_name").distinct())
+    op = stage(items.sparkSession,
+               items.filter(F.col("order_uuid").isNotNull() & F.col("product_name").isNotNull())
+               .select("order_uuid", "product_name").distinct())
     frequent = (op.groupBy("product_name").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_orders).select("product_name"))
     kept = op.join(frequent, "product_name", "left_semi")

@@ -6,12 +6,13 @@ A merge has the effect of applying the batch rows one by one in arrival order
 1. fold the batch by key in ``seq`` order -- columns frozen at insert come from
    the first row, overwritten columns from the last, coalesced columns from the
    last non-NULL value (``min_by`` / ``max_by``, partial aggregation included);
-2. full outer join the fold with the target on the key and pick every column by
-   which side is present.
+2. full outer join the fold with the target rows whose key the batch touches
+   and pick every column by which side is present; untouched target rows pass
+   through unchanged (see :func:`split_by_keys`).
 
 A blanket ``coalesce`` would be wrong: it would fill frozen NULLs and ignore
-overwriting NULLs.  Nothing is ever deleted.  Both sides shuffle on the key;
-the merge rewrites the target, so callers write the result to a new location.
+overwriting NULLs.  Nothing is ever deleted.  The result is a new version of
+the table, so callers write it to a new location.
 """
 
 from __future__ import annotations
@@ -42,6 +43,18 @@ def _present(df: DataFrame, flag: str) -> DataFrame:
     return df.withColumn(flag, F.lit(True))
 
 
+def split_by_keys(target: DataFrame, fold: DataFrame, keys: list[str]):
+    """(rows of ``target`` whose key is in the batch, all other rows).
+
+    Only the touched rows take part in the full outer join.  The untouched
+    rows -- nearly all of a large table -- pass through an anti join against
+    the batch keys, which AQE runs map-side (broadcast) when the key set is
+    small, so merging a small batch does not shuffle the whole table.
+    """
+    k = fold.select(*keys)
+    return target.join(k, keys, "left_semi"), target.join(k, keys, "left_anti")
+
+
 def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
                   seq_cols=("received_at", "feed_file", "line_no")) -> DataFrame:
     """Merge typed export rows into the orders table by ``order_id``.
@@ -59,7 +72,8 @@ def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
             .agg(F.min_by(F.struct(*frozen), seq).alias("first"),
                  F.max_by(F.struct(*ORDER_OVERWRITE), seq).alias("last"),
                  _last_non_null("order_uuid", seq).alias("last_uuid")))
-    t = _present(target, "_in_t").alias("t")
+    touched, untouched = split_by_keys(target, fold, ["order_id"])
+    t = _present(touched, "_in_t").alias("t")
     b = _present(fold, "_in_b").alias("b")
     joined = t.join(b, F.col("t.order_id") == F.col("b.order_id"), "full_outer")
     in_t = F.coalesce(F.col("t._in_t"), F.lit(False))
@@ -77,7 +91,7 @@ def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
             col = F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"b.first.{c}"))
         out.append(col.alias(c))
     out.append(F.when(in_b, _ts(run_ts)).otherwise(F.col("t.synced_at")).alias("synced_at"))
-    return joined.select(*out)
+    return joined.select(*out).unionByName(untouched.select(*schemas.ORDERS.fieldNames()))
 
 
 def upsert_order_uuid(target: DataFrame, batch: DataFrame,
@@ -94,7 +108,8 @@ def upsert_order_uuid(target: DataFrame, batch: DataFrame,
             .groupBy("order_id")
             .agg(F.max_by("order_uuid", seq).alias("last_uuid"),
                  F.min_by(run_ts_col, seq).alias("first_ts")))
-    t = _present(target, "_in_t").alias("t")
+    touched, untouched = split_by_keys(target, fold, ["order_id"])
+    t = _present(touched, "_in_t").alias("t")
     b = _present(fold, "_in_b").alias("b")
     joined = t.join(b, F.col("t.order_id") == F.col("b.order_id"), "full_outer")
     in_t = F.coalesce(F.col("t._in_t"), F.lit(False))
@@ -109,7 +124,7 @@ def upsert_order_uuid(target: DataFrame, batch: DataFrame,
             col = F.col(f"t.{name}")
         out.append(col.cast(dtype).alias(name))
     out.append(F.when(in_t, F.col("t.synced_at")).otherwise(F.col("b.first_ts")).alias("synced_at"))
-    return joined.select(*out)
+    return joined.select(*out).unionByName(untouched.select(*schemas.ORDERS.fieldNames()))
 
 
 def upsert_customers(target: DataFrame, batch: DataFrame,
@@ -124,7 +139,8 @@ def upsert_customers(target: DataFrame, batch: DataFrame,
             .groupBy("customer_id")
             .agg(*[_last_non_null(c, seq).alias(c) for c in CONTACT_COLUMNS],
                  F.max_by(run_ts_col, seq).alias("last_ts")))
-    t = _present(target, "_in_t").alias("t")
+    touched, untouched = split_by_keys(target, fold, ["customer_id"])
+    t = _present(touched, "_in_t").alias("t")
     b = _present(fold, "_in_b").alias("b")
     joined = t.join(b, F.col("t.customer_id") == F.col("b.customer_id"), "full_outer")
     in_b = F.coalesce(F.col("b._in_b"), F.lit(False))
@@ -133,7 +149,7 @@ def upsert_customers(target: DataFrame, batch: DataFrame,
         out.append(F.when(in_b, F.coalesce(F.col(f"b.{c}"), F.col(f"t.{c}")))
                    .otherwise(F.col(f"t.{c}")).alias(c))
     out.append(F.when(in_b, F.col("b.last_ts")).otherwise(F.col("t.synced_at")).alias("synced_at"))
-    return joined.select(*out)
+    return joined.select(*out).unionByName(untouched.select(*schemas.CUSTOMER_COLUMNS))
 
 
 ITEM_KEY = ["order_uuid", "product_name", "qty"]
@@ -160,7 +176,8 @@ def upsert_order_items(target: DataFrame, batch: DataFrame,
             .agg(F.min_by(F.struct("order_id", "weight"), seq).alias("first"),
                  F.max_by(F.struct(*ITEM_OVERWRITE, F.col(run_ts_col).alias("ts")), seq)
                  .alias("last")))
-    t = _present(target.filter(_complete_key()), "_in_t").alias("t")
+    touched, untouched = split_by_keys(target.filter(_complete_key()), fold, ITEM_KEY)
+    t = _present(touched, "_in_t").alias("t")
     b = _present(fold, "_in_b").alias("b")
     cond = [F.col(f"t.{k}") == F.col(f"b.{k}") for k in ITEM_KEY]
     joined = t.join(b, cond[0] & cond[1] & cond[2], "full_outer")
@@ -182,4 +199,5 @@ def upsert_order_items(target: DataFrame, batch: DataFrame,
     loose_batch = batch.filter(~_complete_key()).select(
         *[c for c in schemas.ITEM_COLUMNS if c != "synced_at"],
         F.col(run_ts_col).alias("synced_at"))
-    return merged.unionByName(loose_target).unionByName(loose_batch)
+    return (merged.unionByName(untouched.select(*schemas.ITEM_COLUMNS))
+            .unionByName(loose_target).unionByName(loose_batch))
