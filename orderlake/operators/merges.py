@@ -55,6 +55,7 @@ def split_by_keys(target: DataFrame, fold: DataFrame, keys: list[str]):
     return target.join(k, keys, "left_semi"), target.join(k, keys, "left_anti")
 
 
+
 def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
                   seq_cols=("received_at", "feed_file", "line_no")) -> DataFrame:
     """Merge typed export rows into the orders table by ``order_id``.

@@ -24,8 +24,10 @@ class RunFailed(RuntimeError):
 
 
 def _stored(spark, base_dir):
-    return (tables.stored_orders(spark, base_dir), tables.stored_customers(spark, base_dir),
-            tables.stored_items(spark, base_dir))
+    """The three stored tables, created empty with their schemas when absent."""
+    from orderlake.plans.setup import ensure_table
+    return tuple(ensure_table(spark, base_dir, name)
+                 for name in ("stored_orders", "stored_customers", "stored_items"))
 
 
 def _restrict(v: CaptureViews, run_ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -170,3 +172,32 @@ def extend_known_customers(spark, base_dir, run_id: int | None = None):
            .select("customer_id").distinct().withColumn("n", F.lit(True)))
     return (known.join(new, "customer_id", "full_outer")
             .select("customer_id", (F.col("k").isNull() & F.col("n")).alias("newly_added")))
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: run one capture run (or all) and exit 1 when a run fails the gate.
+
+    ``python -m orderlake.plans.ingest --base <dir> --out <dir> [--run-id N | --all]``
+    """
+    import argparse
+
+    from orderlake.session import build_session
+
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--base", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--out", required=True, help="shared folder for the new table versions")
+    parser.add_argument("--run-id", type=int, help="the run to apply (default: latest)")
+    parser.add_argument("--all", action="store_true", help="apply every run in order")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="orderlake-ingest")
+    if args.all:
+        counters = ingest_all_runs(spark, args.base, out_dir=args.out)
+    else:
+        counters = ingest_run(spark, args.base, run_id=args.run_id, out_dir=args.out)
+    counters.show(truncate=False)
+    # The tables are already written; the gate only decides the exit status.
+    return 1 if counters.filter("failed").limit(1).count() else 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
