@@ -53,6 +53,12 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
+def export_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                mode: str = "append") -> None:
+    """Copy a table to a relational database for BI tools that connect there."""
+    df.write.jdbc(url, table, mode=mode, properties=properties or {})
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Mark ``path`` as complete by writing an empty ``_COMMITTED`` directory."""
     fs, _ = _fs(spark, path)

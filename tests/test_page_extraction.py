@@ -130,3 +130,20 @@ def test_malformed_pages_fail_no_task(spark):
     assert discovery.extract_order_links(
         spark.createDataFrame([(i, 1, 1, dt.datetime(2026, 1, 1), h) for i, h in enumerate(junk)],
                               schemas.LIST_PAGES)).select(F.count("*")).first()[0] >= 0
+
+
+def test_saved_page_files(spark, scratch):
+    import os
+
+    from orderlake.sources.pages import saved_detail_pages
+
+    uuid = "12345678-90ab-4cde-8f01-23456789abcd"
+    with open(os.path.join(scratch, f"{uuid}.html"), "w") as fh:
+        fh.write(PAGE)
+    open(os.path.join(scratch, "abcdefab-cdef-4abc-8def-abcdefabcdef.html"), "w").close()
+    df = saved_detail_pages(spark, scratch, run_id=5)
+    rows = {r["order_uuid"]: r for r in df.collect()}
+    assert rows[uuid]["html"] == PAGE and rows[uuid]["run_id"] == 5
+    assert rows["abcdefab-cdef-4abc-8def-abcdefabcdef"]["html"] is None
+    parsed = extraction.parsed_captures(df).collect()
+    assert [p["order_id"] for p in parsed] == ["00042"]
