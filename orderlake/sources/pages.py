@@ -1,9 +1,10 @@
 """Reading captured pages saved as files, one HTML document per file.
 
-Capture tools often save each rendered page as a file.  ``wholetext`` reads a
-file as one row, and the file path comes from the ``_metadata`` column, so
-the page tables can be built from a folder of saved pages without any
-driver-side listing.  The caller supplies how ids are encoded in the path.
+Capture tools often save each rendered page as a file.  The ``binaryFile``
+source reads every file as one row -- empty files included -- with its path
+and modification time, so the page tables can be built from a folder of saved
+pages without any driver-side listing.  The caller supplies how ids are
+encoded in the path.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 def saved_pages(spark: SparkSession, path: str) -> DataFrame:
     """(file_path, html, modified_at) for every file under ``path`` (a folder or glob)."""
-    return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("file_path"),
-                    F.col("value").alias("html"),
-                    F.col("_metadata.file_modification_time").alias("modified_at")))
+    return (spark.read.format("binaryFile").load(path)
+            .select(F.col("path").alias("file_path"),
+                    F.decode("content", "UTF-8").alias("html"),
+                    F.col("modificationTime").alias("modified_at")))
 
 
 def saved_detail_pages(spark: SparkSession, path: str, run_id: int,
