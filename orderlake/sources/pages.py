@@ -1,9 +1,10 @@
 """Reading captured pages saved as files, one HTML document per file.
 
 Capture tools often save each rendered page as a file.  The ``binaryFile``
-source reads every file as one row -- empty files included -- with its path
-and modification time, so the page tables can be built from a folder of saved
-pages without any driver-side listing.  The caller supplies how ids are
+source reads every file as one row with its path and modification time, so the
+page tables can be built from a folder of saved pages without any driver-side
+listing.  Spark's file scan skips zero-length files, so an empty saved page has
+no row and is reported as a missing page downstream.  The caller supplies how ids are
 encoded in the path.
 """
 
@@ -26,7 +27,7 @@ def saved_detail_pages(spark: SparkSession, path: str, run_id: int,
     """Detail pages of one run from files named after their order UUID.
 
     ``capture_id`` is a stable hash of the file path; ``captured_at`` is the
-    file's modification time.  Empty files count as failed loads (NULL html).
+    file's modification time.
     """
     files = saved_pages(spark, path)
     return files.select(
@@ -34,4 +35,4 @@ def saved_detail_pages(spark: SparkSession, path: str, run_id: int,
         F.lit(run_id).cast("long").alias("run_id"),
         F.regexp_extract("file_path", uuid_pattern, 1).alias("order_uuid"),
         F.col("modified_at").alias("captured_at"),
-        F.when(F.length("html") > 0, F.col("html")).alias("html"))
+        F.col("html"))

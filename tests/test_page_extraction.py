@@ -144,6 +144,7 @@ def test_saved_page_files(spark, scratch):
     df = saved_detail_pages(spark, scratch, run_id=5)
     rows = {r["order_uuid"]: r for r in df.collect()}
     assert rows[uuid]["html"] == PAGE and rows[uuid]["run_id"] == 5
-    assert rows["abcdefab-cdef-4abc-8def-abcdefabcdef"]["html"] is None
+    # A zero-length file yields no row; matching then reports that page as missing.
+    assert "abcdefab-cdef-4abc-8def-abcdefabcdef" not in rows
     parsed = extraction.parsed_captures(df).collect()
     assert [p["order_id"] for p in parsed] == ["00042"]
