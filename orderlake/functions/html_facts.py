@@ -11,9 +11,10 @@ expressions (see :mod:`orderlake.operators.extraction`).
 Tree rules follow what a browser would build for these pages: tag and
 attribute names are case-insensitive, the first of two equal attributes wins,
 character references are decoded, void elements take no children, a stray end
-tag is ignored, an end tag closes every element opened after its match, and a
-page cut short closes its open elements at the end (a tag cut off mid-way is
-dropped).
+tag is ignored, an end tag closes every element opened after its match, a
+block start tag closes an open paragraph and a list item closes the open one,
+and a page cut short closes its open elements at the end (a tag cut off
+mid-way is dropped).
 """
 
 from __future__ import annotations
@@ -40,13 +41,45 @@ class Element:
         self.hidden = False
 
 
+# Start tags that close an open <p> (HTML's "close a p element" rule).
+CLOSES_P = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p "
+    "plaintext pre search section summary table ul xmp dd dt".split()
+)
+# Elements that bound the search for an open <p> ("button scope").
+P_SCOPE = frozenset("html table td th caption marquee object applet template button".split())
+# Elements that bound the search for an open <li>/<dd>/<dt> (special, but not
+# address, div or p).
+ITEM_SCOPE = frozenset(
+    "html body table td th caption ul ol dl section article nav aside header footer main "
+    "form fieldset button template".split()
+)
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
 
+    def _close_open(self, tags, scope):
+        """Close the nearest open element named in ``tags`` unless ``scope`` blocks it."""
+        for i in range(len(self.stack) - 1, 0, -1):
+            t = self.stack[i].tag
+            if t in tags:
+                del self.stack[i:]
+                return
+            if t in scope:
+                return
+
     def handle_starttag(self, tag, attrs):
+        if tag in CLOSES_P:
+            self._close_open(("p",), P_SCOPE)
+        if tag == "li":
+            self._close_open(("li",), ITEM_SCOPE)
+        elif tag in ("dd", "dt"):
+            self._close_open(("dd", "dt"), ITEM_SCOPE)
         first: dict = {}
         for name, value in attrs:
             if name not in first:
