@@ -12,8 +12,11 @@ from orderlake.plans.staging import stage
 def contact_changes(parsed_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Change log of each customer's email and phone over successive captured pages.
 
-    The window is per customer; a hot customer id spreads its rows over two
-    fields, and its partition holds one row per page that shows it.
+    A customer such as a walk-in account can appear on a large share of all
+    pages, so no window spans all of a customer's pages.  The scan is split in
+    two bounded steps: changes inside one run (a window per customer, field and
+    run, at most the run's capped pages), and changes across run boundaries,
+    found from one (first value, last value) row per customer, field and run.
     """
     rows = (parsed_pages.filter(F.length("customer_id") > 0)
             .join(runs.select("run_id", "started_at"), "run_id"))
@@ -25,12 +28,21 @@ def contact_changes(parsed_pages: DataFrame, runs: DataFrame) -> DataFrame:
             .select("customer_id", "run_id", "order_uuid", "started_at", "discovery_rank",
                     "f.contact_field", "f.value")
             .filter(F.col("value").isNotNull()))
-    w = Window.partitionBy("customer_id", "contact_field") \
-        .orderBy("started_at", "run_id", "discovery_rank")
-    return (long.withColumn("old_value", F.lag("value").over(w))
-            .filter(F.col("old_value").isNotNull() & (F.col("old_value") != F.col("value")))
-            .select("customer_id", "contact_field", "run_id", "order_uuid", "old_value",
-                    F.col("value").alias("new_value")))
+    in_run = Window.partitionBy("customer_id", "contact_field", "run_id").orderBy("discovery_rank")
+    within = (long.withColumn("old_value", F.lag("value").over(in_run))
+              .filter(F.col("old_value").isNotNull() & (F.col("old_value") != F.col("value")))
+              .select("customer_id", "contact_field", "run_id", "order_uuid", "old_value",
+                      F.col("value").alias("new_value")))
+    ends = (long.groupBy("customer_id", "contact_field", "run_id", "started_at")
+            .agg(F.min_by(F.struct("order_uuid", "value"), F.col("discovery_rank")).alias("first"),
+                 F.max_by("value", F.col("discovery_rank")).alias("last")))
+    across_runs = Window.partitionBy("customer_id", "contact_field").orderBy("started_at", "run_id")
+    across = (ends.withColumn("old_value", F.lag("last").over(across_runs))
+              .filter(F.col("old_value").isNotNull() & (F.col("old_value") != F.col("first.value")))
+              .select("customer_id", "contact_field", "run_id",
+                      F.col("first.order_uuid").alias("order_uuid"), "old_value",
+                      F.col("first.value").alias("new_value")))
+    return within.unionByName(across)
 
 
 def contact_keys(customers: DataFrame) -> DataFrame:
