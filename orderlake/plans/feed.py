@@ -60,8 +60,19 @@ def current_orders(spark: SparkSession, base_dir: str, run_ts=None) -> DataFrame
     return merges.upsert_orders(tables.stored_orders(spark, base_dir), valid, ts)
 
 
+def current_orders_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The merged orders table, materialised once per set of input files.
+
+    Reports over "current" orders read this derived table instead of each
+    redoing the export scan and merge.
+    """
+    inputs = [tables.table_path(base_dir, n) for n in ("order_feed", "stored_orders")]
+    return storage.derived_table(spark, "current_orders", inputs,
+                                 lambda: current_orders(spark, base_dir))
+
+
 def upsert_orders(spark, base_dir):
-    return current_orders(spark, base_dir)
+    return current_orders_table(spark, base_dir)
 
 
 def load_order_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None,

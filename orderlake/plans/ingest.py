@@ -135,7 +135,36 @@ def upsert_order_uuid(spark, base_dir):
                                     ("started_at", "run_id", "discovery_rank"))
 
 
+PAGE_INPUTS = ("ingest_runs", "list_pages", "detail_pages")
+
+
+def _inputs(base_dir: str, *names: str) -> list[str]:
+    return [tables.table_path(base_dir, n) for n in names]
+
+
+def current_items_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items with every capture run merged, materialised once per set of input files."""
+    return storage.derived_table(
+        spark, "current_items", _inputs(base_dir, *PAGE_INPUTS, "stored_items"),
+        lambda: merged_items(spark, base_dir))
+
+
+def current_customers_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with every captured contact merged (no known-customer filter)."""
+    return storage.derived_table(
+        spark, "current_customers", _inputs(base_dir, *PAGE_INPUTS, "stored_customers"),
+        lambda: merged_customers(spark, base_dir))
+
+
 def upsert_customers(spark, base_dir):
+    return current_customers_table(spark, base_dir)
+
+
+def upsert_order_items(spark, base_dir):
+    return current_items_table(spark, base_dir)
+
+
+def merged_customers(spark, base_dir):
     from orderlake.operators import merges
     v = capture_views(spark, base_dir)
     batch = _page_batch_seq(v).select("customer_id", "customer_name", "email", "phone",
@@ -145,7 +174,7 @@ def upsert_customers(spark, base_dir):
                                    ("started_at", "run_id", "discovery_rank"))
 
 
-def upsert_order_items(spark, base_dir):
+def merged_items(spark, base_dir):
     from orderlake.operators import merges
     v = capture_views(spark, base_dir)
     return merges.upsert_order_items(tables.stored_items(spark, base_dir),

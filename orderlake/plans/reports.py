@@ -17,7 +17,7 @@ from orderlake.operators import discovery
 from orderlake.plans import feed as feed_plans
 from orderlake.plans import ingest as ingest_plans
 from orderlake.plans.capture import capture_views
-from orderlake.sources import storage, tables
+from orderlake.sources import tables
 
 # ------------------------------------------------------------ stored tables
 
@@ -48,36 +48,19 @@ def product_dimension(spark, base_dir):
 # ------------------------------------------------------ current-table inputs
 
 
-def _inputs(base_dir: str, *names: str) -> list[str]:
-    return [tables.table_path(base_dir, n) for n in names]
-
-
 def current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders with every valid export row merged, materialised once per input."""
-    return storage.derived_table(
-        spark, "current_orders", _inputs(base_dir, "order_feed", "stored_orders"),
-        lambda: feed_plans.current_orders(spark, base_dir))
-
-
-def current_capture_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return ingest_plans.current_tables(spark, base_dir)
-
-
-PAGE_INPUTS = ("ingest_runs", "list_pages", "detail_pages")
+    """Orders with every valid export row merged (a derived table)."""
+    return feed_plans.current_orders_table(spark, base_dir)
 
 
 def current_items(spark, base_dir):
-    """Items with every capture run merged, materialised once per input."""
-    return storage.derived_table(
-        spark, "current_items", _inputs(base_dir, *PAGE_INPUTS, "stored_items"),
-        lambda: current_capture_tables(spark, base_dir)["items"])
+    """Items with every capture run merged (a derived table)."""
+    return ingest_plans.current_items_table(spark, base_dir)
 
 
 def current_customers(spark, base_dir):
-    """Customers with every captured contact merged (no known-customer filter)."""
-    return storage.derived_table(
-        spark, "current_customers", _inputs(base_dir, *PAGE_INPUTS, "stored_customers"),
-        lambda: ingest_plans.upsert_customers(spark, base_dir))
+    """Customers with every captured contact merged (a derived table)."""
+    return ingest_plans.current_customers_table(spark, base_dir)
 
 
 # --------------------------------------------------------- current reports
