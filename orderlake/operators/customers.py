@@ -79,6 +79,11 @@ def identity_groups(spark: SparkSession, customers: DataFrame) -> DataFrame:
                .select("customer_id",
                        F.least("label", F.coalesce("nlabel", "label")).alias("label")))
         new = stage(spark, new)
+        # Pointer jumping: a label is itself an id of the group, so taking the
+        # label's own label is safe and shortens long chains geometrically.
+        hop = new.select(F.col("customer_id").alias("label"), F.col("label").alias("hop"))
+        new = stage(spark, new.join(hop, "label", "left").select(
+            "customer_id", F.least("label", F.coalesce("hop", "label")).alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "customer_id") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new

@@ -94,9 +94,14 @@ def derived_table(spark: SparkSession, name: str, inputs: list[str], build) -> D
     """A table derived from ``inputs``, written once per application and reused.
 
     The location is named by a fingerprint of the input files, so changed
-    inputs give a new table; ``build()`` returns the DataFrame to write.
+    inputs give a new table; ``build()`` returns the DataFrame to write.  With no
+    work folder configured the DataFrame is returned unmaterialised.
     """
-    path = f"{work_root(spark)}/orderlake-derived/{name}-{fingerprint(spark, inputs)}"
+    try:
+        root = work_root(spark)
+    except RuntimeError:
+        return build()
+    path = f"{root}/orderlake-derived/{name}-{fingerprint(spark, inputs)}"
     if not committed(spark, path):
         write_parquet(build(), path)
         write_marker(spark, path)
