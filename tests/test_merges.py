@@ -179,3 +179,23 @@ def test_merge_result_does_not_depend_on_partitioning(spark):
     b = merges.upsert_customers(empty, spark.createDataFrame(batch, CUST).repartition(7, F.rand(3)),
                                 ("seq",)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_loading_twice_changes_only_sync_time(spark, sf001):
+    from orderlake.operators import feed as feed_ops
+    from orderlake.sources import tables
+
+    stored = tables.stored_orders(spark, sf001)
+    valid, _ = feed_ops.scan_order_feed(tables.order_feed(spark, sf001))
+    once = merges.upsert_orders(stored, valid, RUN_TS)
+    once = spark.createDataFrame(once.collect(), schemas.ORDERS)
+    later = RUN_TS + dt.timedelta(days=1)
+    twice = merges.upsert_orders(once, valid, later)
+    cols = [c for c in schemas.ORDERS.fieldNames() if c != "synced_at"]
+    assert_same_rows([tuple(r) for r in twice.select(cols).collect()],
+                     [tuple(r) for r in once.select(cols).collect()])
+    keys = {r[0] for r in valid.select("order_id").distinct().collect()}
+    for r in twice.collect():
+        assert (r["synced_at"] == later) == (r["order_id"] in keys)
+    empty = merges.upsert_orders(once, valid.limit(0), later)
+    assert_same_rows([tuple(r) for r in empty.collect()], [tuple(r) for r in once.collect()])
