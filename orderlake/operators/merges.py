@@ -56,23 +56,41 @@ def split_by_keys(target: DataFrame, fold: DataFrame, keys: list[str]):
 
 
 
-def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
-                  seq_cols=("received_at", "feed_file", "line_no")) -> DataFrame:
-    """Merge typed export rows into the orders table by ``order_id``.
+ORDER_FROZEN = [c for c in schemas.ORDER_COLUMNS
+                if c not in ORDER_OVERWRITE and c not in ("order_id", "order_uuid")]
 
-    New key: the first row inserts every column.  Existing key (or later rows of
-    a new key): the six status-like columns take the row's values even when
-    NULL, ``order_uuid`` takes the row's value unless NULL, every other column
-    is kept, and ``synced_at`` becomes ``run_ts``.
+
+def fold_orders(batch: DataFrame,
+                seq_cols=("received_at", "feed_file", "line_no")) -> DataFrame:
+    """Per order_id: the first row's frozen columns, the last row's overwritten
+    columns and the last non-NULL UUID, each tagged with its arrival key.
+
+    Because every part is a min or max of a struct that starts with the
+    arrival key, folds of separate batches combine with :func:`combine_order_folds`
+    into the fold of all their rows -- which lets a stream keep per-order state.
     """
-    seq = F.struct(*[F.col(c) for c in seq_cols])
-    frozen = [c for c in schemas.ORDER_COLUMNS
-              if c not in ORDER_OVERWRITE and c not in ("order_id", "order_uuid")]
-    fold = (batch.filter(F.col("order_id").isNotNull())
+    seq = F.struct(*[F.col(c) for c in seq_cols]).alias("seq")
+    return (batch.filter(F.col("order_id").isNotNull())
             .groupBy("order_id")
-            .agg(F.min_by(F.struct(*frozen), seq).alias("first"),
-                 F.max_by(F.struct(*ORDER_OVERWRITE), seq).alias("last"),
-                 _last_non_null("order_uuid", seq).alias("last_uuid")))
+            .agg(F.min(F.struct(seq, *ORDER_FROZEN)).alias("first"),
+                 F.max(F.struct(seq, *ORDER_OVERWRITE)).alias("last"),
+                 F.max(F.when(F.col("order_uuid").isNotNull(),
+                              F.struct(seq, F.col("order_uuid").alias("uuid"))))
+                 .alias("last_uuid")))
+
+
+def combine_order_folds(*folds: DataFrame) -> DataFrame:
+    """The fold of the union of the rows behind ``folds``."""
+    rows = folds[0]
+    for f in folds[1:]:
+        rows = rows.unionByName(f)
+    return rows.groupBy("order_id").agg(F.min("first").alias("first"),
+                                        F.max("last").alias("last"),
+                                        F.max("last_uuid").alias("last_uuid"))
+
+
+def apply_order_fold(target: DataFrame, fold: DataFrame, run_ts) -> DataFrame:
+    """The orders table after the rows behind ``fold`` were applied one by one."""
     touched, untouched = split_by_keys(target, fold, ["order_id"])
     t = _present(touched, "_in_t").alias("t")
     b = _present(fold, "_in_b").alias("b")
@@ -84,7 +102,7 @@ def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
         if c == "order_id":
             col = F.coalesce(F.col("t.order_id"), F.col("b.order_id"))
         elif c == "order_uuid":
-            col = F.when(in_b, F.coalesce(F.col("b.last_uuid"), F.col("t.order_uuid"))) \
+            col = F.when(in_b, F.coalesce(F.col("b.last_uuid.uuid"), F.col("t.order_uuid"))) \
                    .otherwise(F.col("t.order_uuid"))
         elif c in ORDER_OVERWRITE:
             col = F.when(in_b, F.col(f"b.last.{c}")).otherwise(F.col(f"t.{c}"))
@@ -95,6 +113,18 @@ def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
     return joined.select(*out).unionByName(untouched.select(*schemas.ORDERS.fieldNames()))
 
 
+def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
+                  seq_cols=("received_at", "feed_file", "line_no")) -> DataFrame:
+    """Merge typed export rows into the orders table by ``order_id``.
+
+    New key: the first row inserts every column.  Existing key (or later rows of
+    a new key): the six status-like columns take the row's values even when
+    NULL, ``order_uuid`` takes the row's value unless NULL, every other column
+    is kept, and ``synced_at`` becomes ``run_ts``.
+    """
+    return apply_order_fold(target, fold_orders(batch, seq_cols), run_ts)
+
+
 def upsert_order_uuid(target: DataFrame, batch: DataFrame,
                       seq_cols=("seq",), run_ts_col: str = "run_ts") -> DataFrame:
     """Record page UUIDs: insert stubs for new order ids, overwrite the UUID of known ones.

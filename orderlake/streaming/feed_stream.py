@@ -6,15 +6,17 @@ orders table; the daily revenue report is refreshed from the new table.
 
 Exactly-once by construction, with no streaming state store:
 
-* every batch writes to directories named by its batch id -- ``feed_log``,
-  ``quarantine``, ``orders/v=<id>`` and ``daily_summary/v=<id>`` -- and marks
-  the table version committed last, so a batch replayed after a failure
+* every batch writes to directories named by its batch id -- ``quarantine``,
+  ``state/v=<id>``, ``orders/v=<id>`` and ``daily_summary/v=<id>`` -- and marks
+  the orders version committed last, so a batch replayed after a failure
   rewrites the same directories;
-* a batch recomputes only the orders whose ids it carries, from the initial
-  table plus *all* logged rows of those ids in arrival order, so rows arriving
-  out of order, replayed rows and identical repeats give the same result as
-  one batch load of every row.  Other orders are copied from the previous
-  version.
+* per order, the job keeps the fold of every row seen so far (first row's
+  frozen columns, last row's overwritten columns, last non-NULL UUID, each
+  tagged with its arrival key).  Folds combine by min/max, so a batch only
+  combines its own fold with the stored fold of the keys it touches and
+  re-applies those keys to the initial table; rows arriving out of order,
+  replayed rows and identical repeats give the same result as one batch load
+  of every row.  Other orders are copied from the previous version.
 """
 
 from __future__ import annotations
@@ -57,19 +59,27 @@ class FeedBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        run_ts = self.clock()
+        run_ts = F.lit(self.clock()).cast("timestamp")
         valid, rejects = feed_ops.scan_order_feed(batch)
         storage.write_parquet(rejects, f"{self.root}/quarantine/batch={batch_id}")
-        logged = valid.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
-        storage.write_parquet(logged, f"{self.root}/feed_log/batch={batch_id}")
-        log = spark.read.parquet(f"{self.root}/feed_log").filter(F.col("batch") <= batch_id)
-        keys = logged.select("order_id").distinct()
+        fold = merges.fold_orders(valid)
+        keys = fold.select("order_id")
+        prev_state_path = latest_version(spark, self.root, "state", before=batch_id)
+        prev_state = (spark.read.parquet(prev_state_path) if prev_state_path
+                      else fold.limit(0))
+        # Per-order fold of every row seen so far: only touched keys are combined.
+        touched = merges.combine_order_folds(
+            prev_state.join(keys, "order_id", "left_semi"), fold)
+        state = prev_state.join(keys, "order_id", "left_anti").unionByName(touched)
+        state_dir = _version_dir(self.root, "state", batch_id)
+        storage.write_parquet(state, state_dir)
+        storage.write_marker(spark, state_dir)
+        touched = spark.read.parquet(state_dir).join(keys, "order_id", "left_semi")
         prev_path = latest_version(spark, self.root, "orders", before=batch_id)
         prev = (spark.read.schema(schemas.ORDERS).parquet(prev_path)
                 if prev_path else self.initial)
-        touched = log.join(keys, "order_id", "left_semi").drop("batch", "run_ts")
         base = self.initial.join(keys, "order_id", "left_semi")
-        recomputed = merges.upsert_orders(base, touched, F.lit(run_ts).cast("timestamp"))
+        recomputed = merges.apply_order_fold(base, touched, run_ts)
         new = prev.join(keys, "order_id", "left_anti").unionByName(recomputed)
         out = _version_dir(self.root, "orders", batch_id)
         storage.write_parquet(new, out)
