@@ -10,7 +10,6 @@ by every report, as a data team would schedule one load and many reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators import analytics, customers as customer_ops, modeling, quality, reports
 from orderlake.operators import discovery
