@@ -50,7 +50,7 @@ def written_customers(sightings: DataFrame, cumulative: bool) -> DataFrame:
 
     ``cumulative``: runs apply in order, so a sighting is written only while no
     earlier written sighting of that customer carried an email.  Otherwise each
-    run is judged alone against the given table.
+    run is evaluated alone against the given table.
     """
     if not cumulative:
         return sightings

@@ -103,7 +103,7 @@ def ingest_all_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def run_stats(spark, base_dir):
-    """Counters of every run, each judged alone against the given customers table."""
+    """Counters of every run, each evaluated alone against the given customers table."""
     return apply(spark, base_dir, cumulative=False)["counters"]
 
 

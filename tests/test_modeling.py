@@ -1,4 +1,4 @@
-"""Forecast and segmentation, judged by their purpose on small built inputs.
+"""Forecast and segmentation, checked against their purpose on small built inputs.
 
 Stores, customers and amounts below are made up for the test.
 """
