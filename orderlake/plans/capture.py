@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import discovery, extraction
-from orderlake.plans.staging import stage
 from orderlake.sources import storage, tables
 
 
@@ -38,14 +37,17 @@ def capture_views(spark: SparkSession, base_dir: str, parse: bool = True,
 
     ``light`` and ``parsed`` may be supplied when the detail pages were already
     reduced (as the streaming job does batch by batch); otherwise both come
-    from the detail_pages table.  The parsed pages feed several consumers
-    (merges, counters, reports), so they are staged once: checkpointed to the
-    shared checkpoint folder, which also cuts the lineage back to the parse.
+    from the detail_pages table, parsed once into a derived table that every
+    consumer (merges, counters, reports) reads, so the expensive Python parse
+    is never repeated and its lineage is cut at that table.
     """
     runs = tables.ingest_runs(spark, base_dir)
     lp = tables.list_pages(spark, base_dir)
     dp = tables.detail_pages(spark, base_dir)
-    light = light if light is not None else discovery.light_pages(dp)
+    if light is None:
+        light = storage.derived_table(
+            spark, "light_pages", [tables.table_path(base_dir, "detail_pages")],
+            lambda: discovery.light_pages(dp))
     windows = discovery.resolve_date_window(runs)
     links = discovery.extract_order_links(lp)
     uuids = storage.derived_table(
@@ -57,7 +59,7 @@ def capture_views(spark: SparkSession, base_dir: str, parse: bool = True,
     if parse:
         if parsed is None:
             parsed = parsed_pages_table(spark, base_dir)
-        pages = stage(spark, extraction.parse_order_pages(matched, parsed))
+        pages = extraction.parse_order_pages(matched, parsed)
     return CaptureViews(runs, lp, dp, windows, links, uuids, capped, matched, parsed, pages)
 
 
