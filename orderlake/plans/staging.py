@@ -4,24 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.storage import work_root
 
-def stage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once for reuse.
 
-    With a checkpoint folder configured (a shared, fault-tolerant location on a
-    cluster) the result is written there as Parquet and read back: computed
-    once, stored columnar, and the lineage back to upstream work such as page
-    parsing is cut, so a lost executor re-reads files instead of re-parsing.
-    (``DataFrame.checkpoint`` would compute an uncached plan twice: once for
-    the action and again to write the checkpoint.)  Without a checkpoint
-    folder the result is persisted in memory and on local disk.
+def stage(spark: SparkSession, df: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Materialise ``df`` once for reuse, as Parquet in the shared checkpoint folder.
+
+    The result is computed once and stored columnar, and the lineage back to
+    upstream work such as page parsing is cut, so a lost executor re-reads files
+    instead of re-parsing.  (``DataFrame.checkpoint`` would compute an uncached
+    plan twice: once for the action and again to write the checkpoint.)  The
+    session must name a shared folder in ``spark.checkpoint.dir``; executor disks
+    are no place for results that later stages depend on.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        path = f"{root.rstrip('/')}/orderlake-staged/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{work_root(spark)}/orderlake-staged/{uuid.uuid4().hex}"
+    df.write.option("compression", compression).parquet(path)
+    return spark.read.parquet(path)
