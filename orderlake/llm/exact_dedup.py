@@ -60,3 +60,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays in the corpus."""
     return exact_duplicates(corpus_table(spark, base_dir, "documents"))
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "last") -> DataFrame:
+    """``docs`` with one row for each distinct text, all columns as they were.
+
+    Rows that repeat an id are reduced to one of them.  Rows without an id can't be
+    named and all stay.
+    """
+    found = stage(docs.sparkSession, exact_duplicates(docs, id_col, text_col, keep).where(F.col(id_col).isNotNull()))
+    dropped = found.where("not kept").select(id_col)
+    repeated = found.where("kept").groupBy(id_col).count().where("count > 1").select(id_col)
+    single = docs.join(dropped.union(repeated), id_col, "left_anti")
+    return single.unionByName(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(docs.columns)
