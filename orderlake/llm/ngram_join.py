@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.shipping import ensure_on_executors
@@ -145,6 +145,18 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
             .where(f"100 * overlap >= {percent} * (n_a + n_b - overlap)"))
 
 
+def _least_common(percent: int) -> Column:
+    """Keys that a similar pair must have in common.
+
+    Of two documents, take the one whose keys end first in the order.  All its
+    ``missing + 1`` first low n-grams that the other has are common keys, and it may lack no
+    more n-grams than the pair's sizes allow.  Either may be that one, so the smaller bound holds.
+    """
+    overlap = f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}"
+    one = lambda side: F.expr(f"if(spare_{side} < 0, 1 + n_{side} * {100 - percent} div 100 - n_{side} + {overlap}, 1)")
+    return F.least(one("a"), one("b"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """The group of every document under links of Jaccard similarity of at least ``percent`` / 100.
 
@@ -170,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rarest = F.array_sort(F.collect_list(F.struct("docs", "gram")))
     keys = stage(spark, grams.join(found, "gram").groupBy("id", "n", "spare").agg(rarest.alias("shared"))
                  .where("size(shared) + spare > 0")
-                 .select("id", "n", F.explode(F.expr("slice(shared, 1, size(shared) + spare).gram")).alias("gram")))
+                 .select("id", "n", "spare", F.explode(F.expr("slice(shared, 1, size(shared) + spare).gram")).alias("gram")))
     labels = stage(spark, keys.select("id", F.col("id").alias("comp")).distinct())
     segments = stage(spark, _segments(texts, labels, words))
 
@@ -188,9 +200,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .select("a", "n_a", "comp_a", "best.b", "best.n_b", "best.comp_b"))
         else:
             held = stage(spark, held.join(open_keys.select("gram"), "gram", "left_semi"))
-            one, two = (held.select("gram", *[F.col(c).alias(to) for c, to in zip(("id", "n", "comp"), names)])
-                        for names in (("a", "n_a", "comp_a"), ("b", "n_b", "comp_b")))
-            pairs = one.join(two, "gram").where("comp_a < comp_b").where(similar).drop("gram").distinct()
+            one, two = (held.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "spare", "comp")]) for side in "ab")
+            pairs = (one.join(two, "gram").where("comp_a < comp_b").where(similar)
+                     .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b", "spare_a", "spare_b", "comp_a", "comp_b")
+                     .agg(F.count("*").alias("common")).where(F.col("common") >= _least_common(percent))
+                     .drop("spare_a", "spare_b", "common"))
         links = _links(pairs, segments, percent)
         labels = merge_components(labels, links.select(F.col("comp_a").alias("a"), F.col("comp_b").alias("b")))
     return (members.join(labels.withColumnRenamed("id", "first"), "first", "left")
