@@ -22,6 +22,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from orderlake.llm.tables import corpus_table
 from orderlake.plans.staging import stage
 
 #: The order is cut into this many fragments, as a power of two.
-FRAGMENT_BITS = 3
+FRAGMENT_BITS = 2
 PIVOTS = np.arange(1, 1 << FRAGMENT_BITS).astype(np.uint64) << np.uint64(64 - FRAGMENT_BITS)
 #: The low part of the order, as a multiple of what a document may miss in a partner.
 LOW_SHARE = 1.5
@@ -42,6 +43,8 @@ LOW_SHARE = 1.5
 FILTER_BITS = 1 << 22
 #: Rounds in which every document is compared with one partner.
 STAR_ROUNDS = 2
+#: Documents of one block in a large group of candidates, and of a cell that holds many small groups.
+BLOCK_DOCUMENTS, CELL_DOCUMENTS = 1000, 2000
 CHUNK_BYTES = 1_500_000
 WHITE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
 
@@ -136,12 +139,46 @@ def _segments(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, n_a, n_b, comp_a, comp_b) that are similar: overlaps by fragment, summed per pair."""
-    left = segments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = segments.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b", "comp_a", "comp_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap")))
-    return (partial.groupBy("a", "b", "n_a", "n_b", "comp_a", "comp_b").agg(F.sum("overlap").alias("overlap"))
+    """The pairs (a, b, n_a, n_b, comp_a, comp_b) that are similar: overlaps by fragment, summed per pair.
+
+    Documents that pairs connect are compared in the same cells, so that a segment
+    travels once for each block of possible partners, not once for each partner.
+    """
+    spark = pairs.sparkSession
+    pairs = stage(spark, pairs)
+    ends = stage(spark, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    placed = merge_components(ends.select("id", F.col("id").alias("comp")), pairs.select("a", "b"))
+    cells = F.lit(max(1, -(-ends.count() // CELL_DOCUMENTS)))
+    blocks = placed.groupBy("comp").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    placed = stage(spark, placed.join(blocks, "comp").select(
+        "id", F.when(F.col("blocks") > 1, F.col("comp")).otherwise(-1 - F.pmod(F.xxhash64("comp"), cells)).alias("cell"), "blocks",
+        F.pmod(F.xxhash64("id"), "blocks").alias("block")))
+    cell = lambda x, y: (F.least(x, y).alias("low"), F.greatest(x, y).alias("high"))
+    docs = (placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select("id", "cell", *cell("block", "other"))
+            .join(segments, "id"))
+    one, two = placed.select(F.col("id").alias("a"), "cell", F.col("block").alias("x")), placed.select(F.col("id").alias("b"), F.col("block").alias("y"))
+    asked = (pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "cell", *cell("x", "y"))
+             .withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(len(PIVOTS))))))
+
+    def overlaps(asked: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        grams = dict(zip(docs.id, docs.grams))
+        values, index = np.unique(np.concatenate([np.zeros(0, np.int64), *grams.values()]), return_inverse=True)
+        own = dict(zip(grams, np.split(index, np.cumsum([len(g) for g in grams.values()])[:-1])))
+        marked, none, out = np.zeros(len(values), bool), np.zeros(0, np.int64), []
+        asked = asked.sort_values("a")
+        before = None
+        for a, b in zip(asked.a, asked.b):
+            if a != before:
+                marked[:] = False
+                marked[own.get(a, none)] = True
+                before = a
+            out.append(np.count_nonzero(marked[own.get(b, none)]))
+        return pd.DataFrame({"a": asked.a, "b": asked.b, "overlap": out})
+
+    key = ["cell", "low", "high", "fragment"]
+    docs = docs.select("id", "grams", *[F.col(c).alias(f"of_{c}") for c in key])
+    partial = asked.groupBy(*key).cogroup(docs.groupBy(*[f"of_{c}" for c in key])).applyInPandas(overlaps, "a long, b long, overlap long")
+    return (partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap")).join(pairs, ["a", "b"])
             .where(f"100 * overlap >= {percent} * (n_a + n_b - overlap)"))
 
 
