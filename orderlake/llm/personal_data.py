@@ -197,11 +197,15 @@ def mask_personal_data(found: DataFrame, text_col: str = "text") -> DataFrame:
     return found.withColumn(text_col, masked(F.col(text_col), F.col("personal_data")))
 
 
+def _of_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of the personal data in a fixed format in every document, a digest of these spans, and all spans."""
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, fit(docs))
     base = F.filter("personal_data", lambda s: s["base"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *[F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+    return found.select("doc_id", *[F.size(F.filter(base, _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
