@@ -10,6 +10,7 @@ enough to a cut to undo it, and updates the sums on the way to the root.
 from __future__ import annotations
 
 import functools
+from collections.abc import Generator
 
 import numpy as np
 import pandas as pd
@@ -111,35 +112,55 @@ def _blank(letter: str) -> bool:
     return bool(character_classes()[ord(letter)] == SPACE)
 
 
-def apply_edit(text: str, tree: SegmentTree, at: int, deleted: int, inserted: str, memory: WordMemory) -> tuple[str, SegmentTree, int]:
-    """The edited text, its tree, and how many characters were encoded for it."""
-    at = min(max(at, 0), len(text))
-    deleted = min(max(deleted, 0), len(text) - at)
-    new = text[:at] + inserted + text[at + deleted:]
-    grown = len(new) - len(text)
-    first, start = tree.find(at)
-    last, last_start = tree.find(at + deleted)
-    end = last_start + int(tree.sums[tree.width + last, 0])
-    while start > 0 and not _is_cut(new, start):  # the edit undid the cut before it
-        first, start = tree.find(start - 1)
-    while end < len(text) and not _is_cut(new, end + grown):
-        last, last_start = tree.find(end)
+def _follow(text: str, tree: SegmentTree, edits: list[tuple[int, int, str]]) -> Generator[list[str], np.ndarray, tuple[str, SegmentTree, int]]:
+    """Apply edits in order.  Yields the parts to encode and is sent their token counts, so that many texts can share a batch."""
+    encoded = 0
+    for at, deleted, inserted in edits:
+        at = min(max(at, 0), len(text))
+        deleted = min(max(deleted, 0), len(text) - at)
+        new = text[:at] + inserted + text[at + deleted:]
+        grown = len(new) - len(text)
+        first, start = tree.find(at)
+        last, last_start = tree.find(at + deleted)
         end = last_start + int(tree.sums[tree.width + last, 0])
-    region = new[start:end + grown]
-    if len(region) > 4 * LEAF_CHARACTERS * (last - first + 1):  # much was inserted: more leaves, the others as they are
-        bounds = [*cuts(region), len(region)]
+        while start > 0 and not _is_cut(new, start):  # the edit undid the cut before it
+            first, start = tree.find(start - 1)
+        while end < len(text) and not _is_cut(new, end + grown):
+            last, last_start = tree.find(end)
+            end = last_start + int(tree.sums[tree.width + last, 0])
+        region = new[start:end + grown]
+        encoded += len(region)
+        # Where much was inserted, the region becomes several leaves.
+        bounds = [*(cuts(region) if len(region) > 4 * LEAF_CHARACTERS * (last - first + 1) else [0]), len(region)]
         parts = [region[a:b] for a, b in zip(bounds, bounds[1:])]
-        leaves = np.stack([[len(p) for p in parts], count_tokens(parts, memory)], axis=1)
-        held = tree.sums[tree.width:]
-        held = np.concatenate([held[:first], leaves, held[last + 1:]])
-        return new, SegmentTree.of(held[held[:, 0] > 0]), len(region)
-    tokens = int(count_tokens([region], memory)[0])
-    if first == last:
-        tree.put(first, len(region), tokens)
-        return new, tree, len(region)
-    held = tree.sums[tree.width:]
-    held = np.concatenate([held[:first], [[len(region), tokens]], held[last + 1:]])
-    return new, SegmentTree.of(held[held[:, 0] > 0]), len(region)
+        tokens = yield parts
+        if first == last and len(parts) == 1:
+            tree.put(first, len(region), int(tokens[0]))
+        else:
+            held = tree.sums[tree.width:]
+            held = np.concatenate([held[:first], np.stack([list(map(len, parts)), tokens], axis=1), held[last + 1:]])
+            tree = SegmentTree.of(held[held[:, 0] > 0])
+        text = new
+    return text, tree, encoded
+
+
+def follow_edits(rows: list[tuple[str, SegmentTree, list[tuple[int, int, str]]]], memory: WordMemory) -> list[tuple[str, SegmentTree, int]]:
+    """Each text after its edits (at, deleted, inserted), its tree, and how many characters were encoded for them."""
+    out: list = [None] * len(rows)
+    running = [(i, _follow(*row)) for i, row in enumerate(rows)]
+    counts = [None] * len(rows)
+    while running:
+        waiting, asked = [], []
+        for (i, edits), own in zip(running, counts):
+            try:
+                asked.append(edits.send(own))
+                waiting.append((i, edits))
+            except StopIteration as done:
+                out[i] = done.value
+        tokens = count_tokens([part for parts in asked for part in parts], memory)
+        counts = np.split(tokens, np.cumsum([len(parts) for parts in asked])[:-1])
+        running = waiting
+    return out
 
 
 def with_token_trees(docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> DataFrame:
@@ -180,17 +201,14 @@ def apply_edits(docs: DataFrame, vocabulary_file: str, text_col: str = "text", e
 
     @F.pandas_udf("text string, tree binary, encoded long")
     def edited(texts: pd.Series, trees: pd.Series, edits: pd.Series) -> pd.DataFrame:
-        memory, rows = _memory(vocabulary_file), []
-        for text, data, own in zip(texts, trees, edits):
-            if own is None or not len(own):
-                rows.append((text, data, 0))
-                continue
-            new, tree, encoded = text or "", SegmentTree.from_bytes(data), 0
-            for e in own:
-                if e is not None:
-                    new, tree, n = apply_edit(new, tree, e["at"] or 0, e["deleted"] or 0, e["inserted"] or "", memory)
-                    encoded += n
-            rows.append((new, tree.to_bytes(), encoded))
+        changes = [[(e["at"] or 0, e["deleted"] or 0, e["inserted"] or "") for e in own if e is not None] if own is not None else [] for own in edits]
+        changed = [i for i, own in enumerate(changes) if own]
+        rows = list(zip(texts, trees, [0] * len(texts)))
+        for k in range(0, len(changed), 1000):
+            some = changed[k:k + 1000]
+            done = follow_edits([(texts[i] or "", SegmentTree.from_bytes(trees[i]), changes[i]) for i in some], _memory(vocabulary_file))
+            for i, (text, tree, encoded) in zip(some, done):
+                rows[i] = text, tree.to_bytes(), encoded
         return pd.DataFrame(rows, columns=["text", "tree", "encoded"])
 
     return (docs.withColumn("_edited", edited(F.col(text_col), F.col("token_tree"), F.col(edits_col).cast(EDITS)))

@@ -128,6 +128,8 @@ def _plausible(text: str, kind: str, start: int, end: int) -> tuple[str, int, in
     part = text[start:end]
     start, end = start + len(part) - len(part.lstrip(" .,;:-\n\t")), end - len(part) + len(part.rstrip(" .,;:-(\n\t"))
     part = text[start:end]
+    if not part:  # a tag past the text's end, or on blanks alone
+        return None
     digits = len(DIGITS.findall(part))
     least, most = DIGIT_COUNTS[kind]
     whole = (start == 0 or not text[start - 1].isalnum()) and (end == len(text) or not text[end].isalnum())
