@@ -63,6 +63,10 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
 
+    def parse_marked_section(self, i, report=1):
+        """Read sections such as ``<![name[ ... ]]>`` as comments, as browsers do."""
+        return self.parse_bogus_comment(i, 0)
+
     def _close_open(self, tags, scope):
         """Close the nearest open element named in ``tags`` unless ``scope`` blocks it."""
         for i in range(len(self.stack) - 1, 0, -1):

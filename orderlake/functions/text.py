@@ -26,10 +26,10 @@ ORDER_UUID_PATTERN = "/orders/([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[
 
 # A page money text once '$' and ',' are gone: sign, digits with at most one
 # '.', at least one digit, optional exponent.
-MONEY_SYNTAX = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_SYNTAX = "^[+-]?[0-9]+$"
+MONEY_SYNTAX = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+INTEGER_SYNTAX = "^[+-]?[0-9]+\\z"
 # Export amounts: sign, digits, optional fraction; no exponent.
-AMOUNT_SYNTAX = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+AMOUNT_SYNTAX = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 
 MONEY_LIMIT = 100_000_000  # DECIMAL(10,2) holds magnitudes below 10^8
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import html_facts
-from orderlake.functions.shipping import ensure_on_executors, spread_for_python
+from orderlake.functions.shipping import ensure_on_executors
 from orderlake.functions.text import ORDER_UUID_PATTERN, utc_date
 
 LINK_SCHEMA = "page_id long, run_id long, page_num int, hrefs array<string>"
@@ -37,7 +37,7 @@ def extract_order_links(list_pages: DataFrame) -> DataFrame:
     """
     ensure_on_executors(list_pages.sparkSession)
     keep = ["page_id", "run_id", "page_num"]
-    pages = spread_for_python(list_pages.filter(F.col("html").isNotNull()).select(*keep, "html"))
+    pages = list_pages.filter(F.col("html").isNotNull()).select(*keep, "html")
     parsed = pages.mapInArrow(lambda it: html_facts.link_batches(it, keep), LINK_SCHEMA)
     return parsed.select(
         "run_id", "page_id", "page_num",
@@ -112,8 +112,10 @@ def page_link_counts(list_pages: DataFrame, uuids: DataFrame, windows: DataFrame
     counted = (pages.join(new, ["run_id", "page_num"], "left")
                .withColumn("new_uuids", F.coalesce("new_uuids", F.lit(0)).cast("long"))
                .withColumn("running_total", F.sum("new_uuids").over(w).cast("long"))
+               .withColumn("page", F.row_number().over(Window.partitionBy("run_id").orderBy("page_num")))
                .join(windows.select("run_id", "cap"), "run_id"))
-    return (counted.filter(F.col("running_total") - F.col("new_uuids") < F.col("cap"))
+    # The first page is opened whatever the cap, later ones only while it isn't reached.
+    return (counted.filter((F.col("page") == 1) | (F.col("running_total") - F.col("new_uuids") < F.col("cap")))
             .select("run_id", "page_num", "new_uuids", "running_total"))
 
 
@@ -166,11 +168,9 @@ def capture_coverage(runs: DataFrame, list_pages: DataFrame, uuids: DataFrame,
         F.count_if(F.col("status") == "ok").alias("ok"),
         F.count_if(F.col("status") == "missing").alias("missing"),
         F.count_if(F.col("status") == "failed").alias("failed"))
-    dp = detail_pages.select("run_id", "order_uuid", "capture_id", "captured_at",
-                             F.xxhash64("html").alias("h"), F.col("html").isNull().alias("n"))
+    dp = detail_pages.select("run_id", "order_uuid", "capture_id")
     redelivered = dp.groupBy("run_id").agg(
-        (F.count(F.lit(1)) - F.count_distinct(F.struct("capture_id", "order_uuid",
-                                                        "captured_at", "h", "n")))
+        (F.count(F.lit(1)) - F.count_distinct("capture_id"))
         .alias("redelivered"))
     unlisted = (dp.select("run_id", "order_uuid").distinct()
                 .join(capped.select("run_id", "order_uuid"), ["run_id", "order_uuid"], "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import html_facts
-from orderlake.functions.shipping import ensure_on_executors, spread_for_python
+from orderlake.functions.shipping import ensure_on_executors
 from orderlake.functions.text import (
     EMAIL_PATTERN, ORDER_NUMBER_PATTERN, PHONE_PATTERN, blank_to_null, clean_brand,
     clean_text, parse_money, parse_quantity, strip_ws,
@@ -30,8 +30,7 @@ def page_facts(detail_pages: DataFrame, label: str = DEFAULT_ID_LABEL,
                value_id: str = DEFAULT_ID_VALUE) -> DataFrame:
     """Raw facts of every loaded page (identical re-delivered rows kept; dedupe later)."""
     ensure_on_executors(detail_pages.sparkSession)
-    pages = spread_for_python(
-        detail_pages.filter(F.col("html").isNotNull()).select(*PAGE_KEYS, "html"))
+    pages = detail_pages.filter(F.col("html").isNotNull()).select(*PAGE_KEYS, "html")
     schema = _KEY_DDL + ", " + html_facts.FACTS_DDL
     return pages.mapInArrow(
         lambda it: html_facts.detail_facts_batches(it, PAGE_KEYS, label, value_id), schema)
@@ -89,7 +88,7 @@ def _clean_item_struct(it: Column, order_id: Column) -> Column:
         it["item_pos"].alias("item_pos"),
         order_id.alias("order_id"),
         clean_text(it["product_name"]).alias("product_name"),
-        clean_brand(it["brand_text"]).alias("brand"),
+        clean_brand(clean_text(it["brand_text"])).alias("brand"),
         clean_text(it["category"]).alias("category"),
         blank_to_null(clean_text(it["weight_text"])).alias("weight"),
         unit_price.alias("unit_price"),

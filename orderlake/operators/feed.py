@@ -22,10 +22,10 @@ from orderlake.functions.text import INTEGER_SYNTAX, parse_amount
 
 ARRIVAL_ORDER = ["received_at", "feed_file", "line_no"]
 
-_DATETIME_PLAIN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATETIME_PLAIN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 _DATETIME_ISO = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?"
-                 "(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+                 "(Z|[+-][0-9]{2}(:?[0-9]{2})?)\\z")
+_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 # Reference SQL (DuckDB dialect) for the export profiles SQL states directly.
 FEED_DUPLICATE_ROWS_SQL = (
@@ -55,6 +55,16 @@ def _typed_datetime(c):
             .when(c.rlike(_DATETIME_ISO), iso))
 
 
+def _one_json_value(c):
+    """Whether a text is one JSON value and nothing else.
+
+    The parser stops after the first value, so the text is also put inside an array
+    and an object: only a single whole value leaves both well-formed.
+    """
+    return (F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull())
+
+
 def type_feed(feed: DataFrame) -> DataFrame:
     """Typed export rows plus ``reject_reason`` (NULL for valid rows).
 
@@ -75,7 +85,7 @@ def type_feed(feed: DataFrame) -> DataFrame:
         F.when(F.col("order_date").rlike(_DATE), F.col("order_date").try_cast("date")).alias("_d"),
         F.when(F.col("item_quantity").rlike(INTEGER_SYNTAX),
                F.col("item_quantity").try_cast("int")).alias("_q"),
-        F.try_parse_json(F.col("raw_data")).isNotNull().alias("_json_ok"),
+        _one_json_value(F.col("raw_data")).alias("_json_ok"),
         *[F.struct(*parse_amount(F.col(m))).alias(f"_m_{m}") for m in money],
     )
     checks = [

@@ -1,7 +1,7 @@
 """Forecasting and segmentation built on the sales tables.
 
 Both run entirely as Spark jobs: the forecast is a seasonal (weekday) average
-over each store's recent history, and segments come from Spark ML k-means on
+over each store's history, recent weeks weighing more, and segments come from Spark ML k-means on
 recency, frequency, spend and product-mix features.
 """
 
@@ -15,26 +15,28 @@ from orderlake.operators.reports import complete_orders
 
 
 def store_revenue_forecast(orders: DataFrame, horizon_days: int = 28,
-                           history_weeks: int = 8) -> DataFrame:
+                           half_life_weeks: float = 8.0) -> DataFrame:
     """Forecast each store's daily completed gross for ``horizon_days`` after its last day.
 
-    For each weekday, the forecast is the mean daily gross of that weekday over
-    the store's last ``history_weeks`` weeks of history, days without orders
-    counting as 0.  Stores with a shorter history use what they have.
+    For each weekday, the forecast is the weighted mean daily gross of that weekday
+    over the store's whole history, days without orders counting as 0.  A day's
+    weight halves every ``half_life_weeks`` weeks before the last day.  Weekdays that the
+    history doesn't reach get the store's mean over all days.
     """
     daily = daily_store_gross(orders)
     spans = daily.groupBy("store_name").agg(F.min("order_date").alias("lo"),
                                             F.max("order_date").alias("hi"))
-    start = F.greatest(F.col("lo"), F.date_sub("hi", 7 * history_weeks - 1))
     days = spans.select("store_name", "hi",
-                        F.explode(F.sequence(start, F.col("hi"))).alias("order_date"))
+                        F.explode(F.sequence("lo", "hi")).alias("order_date"))
     d = daily.select(F.col("store_name").alias("_s"), F.col("order_date").alias("_d"), "day_gross")
     filled = (days.join(d, null_safe_eq(days, d, [("store_name", "_s"), ("order_date", "_d")]),
                         "left")
               .select("store_name", "hi", F.dayofweek("order_date").alias("dow"),
-                      F.coalesce(F.col("day_gross").cast("double"), F.lit(0.0)).alias("g")))
+                      F.coalesce(F.col("day_gross").cast("double"), F.lit(0.0)).alias("g"),
+                      F.pow(F.lit(0.5), F.datediff("hi", "order_date") / (7 * half_life_weeks)).alias("w")))
     profile = filled.groupBy("store_name", "dow").agg(
-        F.avg("g").alias("forecast_gross"), F.count(F.lit(1)).alias("basis_days"))
+        (F.sum(F.col("g") * F.col("w")) / F.sum("w")).alias("forecast_gross"), F.count(F.lit(1)).alias("basis_days"))
+    means = filled.groupBy(F.col("store_name").alias("_m")).agg((F.sum(F.col("g") * F.col("w")) / F.sum("w")).alias("store_mean"))
     future = spans.select(
         "store_name", F.posexplode(F.sequence(F.date_add("hi", 1),
                                               F.date_add("hi", horizon_days)))
@@ -42,16 +44,17 @@ def store_revenue_forecast(orders: DataFrame, horizon_days: int = 28,
     future = future.withColumn("dow", F.dayofweek("forecast_date"))
     p = profile.select(F.col("store_name").alias("_s"), F.col("dow").alias("_w"),
                        "forecast_gross", "basis_days")
+    future = future.join(means, F.col("store_name").eqNullSafe(F.col("_m")), "left")
     return (future.join(p, null_safe_eq(future, p, [("store_name", "_s"), ("dow", "_w")]), "left")
             .select("store_name", "forecast_date", (F.col("h") + 1).cast("int").alias("horizon"),
-                    F.coalesce("forecast_gross", F.lit(0.0)).alias("forecast_gross"),
+                    F.coalesce("forecast_gross", "store_mean").alias("forecast_gross"),
                     F.coalesce("basis_days", F.lit(0)).cast("int").alias("basis_days")))
 
 
 def customer_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Recency, frequency, spend and product mix per customer over completed orders."""
     done = complete_orders(orders).filter(F.length("customer_id") > 0)
-    last_day = done.agg(F.max("order_date")).first()[0]
+    first_day, last_day = done.agg(F.min("order_date"), F.max("order_date")).first()
     rfm = done.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"),
         F.count(F.lit(1)).alias("frequency"),
@@ -69,8 +72,10 @@ def customer_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     mix = cust_cat.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("categories"),
         (F.max("u") / F.sum("u")).cast("double").alias("top_category_share"))
+    # Customers without a dated order count as the least recent.
+    longest = float((last_day - first_day).days) if last_day is not None else 0.0
     return (rfm.join(mix, "customer_id", "left")
-            .select("customer_id", F.coalesce("recency_days", F.lit(0.0)).alias("recency_days"),
+            .select("customer_id", F.coalesce("recency_days", F.lit(longest)).alias("recency_days"),
                     "frequency", "monetary",
                     F.coalesce("categories", F.lit(0)).cast("int").alias("categories"),
                     F.coalesce("top_category_share", F.lit(0.0)).alias("top_category_share")))

@@ -70,7 +70,7 @@ def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
     contacts = customers.select("customer_id", "email", "phone")
     return (orders.join(contacts, "customer_id", "left")
             .select(*schemas.ORDER_COLUMNS, "synced_at", "email", "phone")
-            .orderBy(F.col("order_date").desc_nulls_first()))
+            .orderBy(F.col("order_date").desc_nulls_first(), "order_id"))
 
 
 def daily_summary(orders: DataFrame) -> DataFrame:

@@ -82,9 +82,11 @@ def load_order_feed(spark: SparkSession, base_dir: str, out_dir: str | None = No
     Rejected rows are written to ``<out>/quarantine`` with file, line and
     reason and do not stop the load.  The merged table goes to ``<out>/orders``
     (never over the table being read) and is returned as read back.  A rerun
-    whose output is already committed reuses it.
+    over the same files reuses committed output; other inputs need another folder.
     """
-    out = out_dir or _default_out(spark, "load_order_feed", base_dir)
+    made_of = storage.fingerprint(spark, [tables.table_path(base_dir, n) for n in ("order_feed", "stored_orders")]) + f" {run_ts}"
+    out = out_dir or _default_out(spark, "load_order_feed", f"{base_dir} {made_of}")
+    storage.claim(spark, out, made_of)
     orders_path = f"{out}/orders"
     if not storage.committed(spark, orders_path):
         feed = tables.order_feed(spark, base_dir)

@@ -58,6 +58,12 @@ def latest_run_id(spark: SparkSession, base_dir: str) -> int:
     return row["run_id"]
 
 
+def _inputs(spark, base_dir):
+    """What an application of runs depends on: the state of all its input files."""
+    names = ("ingest_runs", "list_pages", "detail_pages", "stored_orders", "stored_customers", "stored_items")
+    return storage.fingerprint(spark, [tables.table_path(base_dir, n) for n in names])
+
+
 def _out(spark, job, base_dir, suffix=""):
     tag = hashlib.sha1((base_dir + suffix).encode()).hexdigest()[:12]
     return f"{storage.work_root(spark)}/orderlake/{job}/{tag}"
@@ -81,7 +87,9 @@ def ingest_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
     Without ``run_id`` the most recently started run is taken.
     """
     rid = run_id if run_id is not None else latest_run_id(spark, base_dir)
-    out = out_dir or _out(spark, "ingest_run", base_dir, f"/run={rid}")
+    made_of = f"{_inputs(spark, base_dir)} run {rid}"
+    out = out_dir or _out(spark, "ingest_run", base_dir, made_of)
+    storage.claim(spark, out, made_of)
     if not storage.committed(spark, f"{out}/counters"):
         _write_all(spark, apply(spark, base_dir, rid), out)
     counters = spark.read.schema(schemas.RUN_COUNTERS).parquet(f"{out}/counters")
@@ -96,7 +104,9 @@ def ingest_all_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     A failing run does not stop later runs: its gate result is recorded in the
     ``failed`` column of the counters.
     """
-    out = out_dir or _out(spark, "ingest_all_runs", base_dir)
+    made_of = f"{_inputs(spark, base_dir)} all runs"
+    out = out_dir or _out(spark, "ingest_all_runs", base_dir, made_of)
+    storage.claim(spark, out, made_of)
     if not storage.committed(spark, f"{out}/counters"):
         _write_all(spark, apply(spark, base_dir), out)
     return spark.read.schema(schemas.RUN_COUNTERS).parquet(f"{out}/counters")

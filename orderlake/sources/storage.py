@@ -8,6 +8,8 @@ root is the cluster's shared ``spark.checkpoint.dir`` unless a caller names one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,6 +41,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def claim(spark: SparkSession, out: str, identity: str) -> None:
+    """Bind an output folder to what it is made of; refuse one that holds something else."""
+    mark = f"_OF-{hashlib.sha1(identity.encode()).hexdigest()[:16]}"
+    held = [d for d in list_dirs(spark, out) if d.startswith("_OF-")]
+    if held and held != [mark]:
+        raise ValueError(f"{out} holds the output of other inputs or another run; name a new folder")
+    fs, jpath = _fs(spark, f"{out.rstrip('/')}/{mark}")
+    fs.mkdirs(jpath)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-directories of ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
@@ -72,8 +89,6 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the input files' paths, sizes and modification times."""
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     parts = []
     for p in paths:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
+from orderlake.sources import storage
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -40,8 +41,21 @@ def detail_pages(spark, base_dir):
     return read_table(spark, base_dir, "detail_pages")
 
 
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file name pattern that a file stream of a table reads: a table is one file or a folder of them."""
+    path = table_path(base_dir, name)
+    return (path, "*.parquet") if storage.is_folder(spark, path) else (base_dir, f"{name}.parquet")
+
+
 def order_feed(spark, base_dir):
-    """The order export as delivered, every order value read as text."""
+    """The order export as delivered, every order value read as text.
+
+    An export that lacks a column is refused: its absent values would erase stored ones.
+    """
+    held = spark.read.parquet(table_path(base_dir, "order_feed")).columns
+    absent = [c for c in schemas.FEED_TEXT.fieldNames() if c not in held]
+    if absent:
+        raise ValueError(f"the order export lacks the columns {', '.join(absent)}")
     return read_table(spark, base_dir, "order_feed")
 
 
@@ -56,7 +70,7 @@ def order_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql.types import StringType, StructField, StructType
 
     text_schema = StructType([StructField(n, StringType()) for n in schemas.ORDER_COLUMNS])
-    raw = (spark.read.option("header", True).option("multiLine", True)
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
            .schema(text_schema).csv(path)
            .select("*", F.col("_metadata.file_name").alias("feed_file"),
                    F.col("_metadata.file_modification_time").alias("received_at")))

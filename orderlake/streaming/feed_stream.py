@@ -133,7 +133,7 @@ def feed_stream_upsert(spark: SparkSession, base_dir: str, root: str | None = No
     """Stream the export under ``base_dir`` into the orders table; return the final table."""
     out = _root(spark, base_dir, root)
     initial = tables.stored_orders(spark, base_dir)
-    stream = feed_file_stream(spark, base_dir, "order_feed.parquet")
+    stream = feed_file_stream(spark, *tables.stream_source(spark, base_dir, "order_feed"))
     run_feed_stream(spark, stream, initial, out)
     return current_table(spark, out, "orders", initial)
 
@@ -142,7 +142,7 @@ def daily_summary_stream(spark: SparkSession, base_dir: str, root: str | None =
     """Stream the export and return the daily revenue report kept current by it."""
     out = _root(spark, base_dir, root)
     initial = tables.stored_orders(spark, base_dir)
-    run_feed_stream(spark, feed_file_stream(spark, base_dir, "order_feed.parquet"), initial, out)
+    run_feed_stream(spark, feed_file_stream(spark, *tables.stream_source(spark, base_dir, "order_feed")), initial, out)
     path = latest_version(spark, out, "daily_summary")
     if path is None:
         return reports.daily_summary(initial)

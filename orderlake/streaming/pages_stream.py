@@ -82,7 +82,7 @@ def ingest_pages_stream(spark: SparkSession, base_dir: str, root: str | None = N
     """Stream the detail pages under ``base_dir``; return each run's counters."""
     tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
     out = root or f"{storage.work_root(spark)}/orderlake/pages_stream/{tag}"
-    run_pages_stream(spark, page_file_stream(spark, base_dir, "detail_pages.parquet"),
+    run_pages_stream(spark, page_file_stream(spark, *tables.stream_source(spark, base_dir, "detail_pages")),
                      base_dir, out)
     counters = current_state(spark, out, "counters")
     if counters is None:

@@ -61,3 +61,15 @@ def test_segments_separate_distinct_customer_groups(spark):
     again = {r["customer_id"]: r["segment"]
              for r in modeling.customer_segments(orders, items, k=2).collect()}
     assert again == {k: v["segment"] for k, v in got.items()}
+
+
+def test_forecast_uses_all_history_and_the_mean_of_unseen_weekdays(spark):
+    last = dt.date(2026, 6, 1)
+    recent = [_order(f"r{i}", last - dt.timedelta(days=i), "North", Decimal("100")) for i in range(56)]
+    old = [_order(f"o{i}", last - dt.timedelta(days=i), "North", Decimal("900")) for i in range(70, 140)]
+    short = [_order(f"s{i}", last - dt.timedelta(days=i), "South", Decimal("100")) for i in range(2)]
+    first = modeling.store_revenue_forecast(spark.createDataFrame(recent, schemas.ORDERS), 7).collect()
+    both = modeling.store_revenue_forecast(spark.createDataFrame(recent + old + short, schemas.ORDERS), 7).collect()
+    assert all(abs(r["forecast_gross"] - 100) < 1e-9 for r in first)
+    assert all(r["forecast_gross"] > 150 for r in both if r["store_name"] == "North")
+    assert all(abs(r["forecast_gross"] - 100) < 1e-9 for r in both if r["store_name"] == "South")
