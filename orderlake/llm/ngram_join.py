@@ -13,7 +13,9 @@ similar documents share at least one.
 Large groups of near copies are not expanded into pairs.  Each document is first
 compared with one partner per round, and pairs inside a component that is
 already connected are never formed.  In the end all pairs that share a key and lie in
-different components are compared, so no link between components is lost.
+different components are compared, so no link between components is lost.  Documents
+that share a key with many others are compared block by block inside tasks, which give
+back links only.
 """
 
 from __future__ import annotations
@@ -45,6 +47,10 @@ FILTER_BITS = 1 << 22
 STAR_ROUNDS = 2
 #: Documents of one block in a large group of candidates, and of a cell that holds many small groups.
 BLOCK_DOCUMENTS, CELL_DOCUMENTS = 1000, 2000
+#: A key that more documents have is compared by blocks, not by joining it with itself.
+PAIRED_DOCUMENTS = 64
+#: Most documents and, but for a longer text, n-grams of such a block.
+CROWD_DOCUMENTS, CROWD_GRAMS = 500, 500_000
 CHUNK_BYTES = 1_500_000
 WHITE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
 
@@ -182,6 +188,78 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
             .where(f"100 * overlap >= {percent} * (n_a + n_b - overlap)"))
 
 
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each text of ``left`` has in common with each of ``right``."""
+    out = np.zeros((len(left), len(right)), np.int64)
+    one, two = np.concatenate(left), np.concatenate(right)
+    shared = np.intersect1d(one, two)
+    places = []
+    for grams, texts in ((one, left), (two, right)):
+        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        found = np.isin(grams, shared)
+        places.append((row[found], np.searchsorted(shared, grams[found])))
+    for at in range(0, len(shared), 1024):
+        marks = []
+        for (row, column), texts in zip(places, (left, right)):
+            here = (column >= at) & (column < at + 1024)
+            mark = np.zeros((len(texts), 1024), np.float32)
+            mark[row[here], column[here] - at] = 1
+            marks.append(mark)
+        out += (marks[0] @ marks[1].T).astype(np.int64)
+    return out
+
+
+def _joining(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """The links (a, b) that join two groups when taken in turn; the others add nothing to them."""
+    parent, out = {}, []
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = x = parent.get(up, up)
+        return x
+
+    for x, y in zip(a.tolist(), b.tolist()):
+        one, two = root(x), root(y)
+        if one != two:
+            parent[one] = two
+            out.append((x, y))
+    return out
+
+
+def _crowds(held: DataFrame) -> DataFrame:
+    """(id, crowd): documents that keys in ``held`` connect, under the smallest id among them."""
+    hubs = held.groupBy("gram").agg(F.min("id").alias("hub"))
+    return merge_components(held.select("id", F.col("id").alias("comp")).distinct(),
+                            held.join(hubs, "gram").select(F.col("id").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("comp", "crowd")
+
+
+def _crowd_links(crowds: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """(comp_a, comp_b) of the similar texts of each crowd (id, crowd, n, comp) that are not connected yet.
+
+    A crowd is cut into blocks, and a task compares two of them: it counts overlaps by
+    fragment, sums them per pair and returns no more links than it takes to connect what they join.
+    """
+    blocks = crowds.groupBy("crowd").agg(F.greatest(F.ceil(F.count("*") / CROWD_DOCUMENTS), F.ceil(F.sum("n") / CROWD_GRAMS)).alias("blocks"))
+    placed = (crowds.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("id", "n", "comp", "crowd", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = rows.drop_duplicates("id")
+        low, high = texts[texts.block == texts.low.iloc[0]], texts[texts.block == texts.high.iloc[0]]
+        overlap, none = np.zeros((len(low), len(high)), np.int64), np.zeros(0, np.int64)
+        if overlap.size:
+            for _, part in rows.groupby("fragment"):
+                grams = dict(zip(part.id, part.grams))
+                overlap += _overlaps([grams.get(i, none) for i in low.id], [grams.get(i, none) for i in high.id])
+        comp_a, comp_b = low.comp.to_numpy()[:, None], high.comp.to_numpy()[None, :]
+        union = low.n.to_numpy()[:, None] + high.n.to_numpy()[None, :] - overlap
+        a, b = np.nonzero((comp_a != comp_b) & (100 * overlap >= percent * union))
+        return pd.DataFrame(_joining(comp_a[a, 0], comp_b[0, b]), columns=["comp_a", "comp_b"]).astype("int64")
+
+    return placed.join(segments, "id").groupBy("crowd", "low", "high").applyInPandas(compare, "comp_a long, comp_b long")
+
+
 def _least_common(percent: int) -> Column:
     """Keys that a similar pair must have in common.
 
@@ -237,13 +315,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .select("a", "n_a", "comp_a", "best.b", "best.n_b", "best.comp_b"))
         else:
             held = stage(spark, held.join(open_keys.select("gram"), "gram", "left_semi"))
-            one, two = (held.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "spare", "comp")]) for side in "ab")
-            pairs = (one.join(two, "gram").where("comp_a < comp_b").where(similar)
-                     .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b", "spare_a", "spare_b", "comp_a", "comp_b")
-                     .agg(F.count("*").alias("common")).where(F.col("common") >= _least_common(percent))
-                     .drop("spare_a", "spare_b", "common"))
-        links = _links(pairs, segments, percent)
-        labels = merge_components(labels, links.select(F.col("comp_a").alias("a"), F.col("comp_b").alias("b")))
+            crowded = held.groupBy("gram").agg(F.count("*").alias("docs")).where(f"docs > {PAIRED_DOCUMENTS}").select("gram")
+            many = stage(spark, held.join(crowded, "gram", "left_semi"))
+            crowds = stage(spark, _crowds(many).join(many.groupBy("id", "n", "comp").agg(F.count("*").alias("many")), "id"))
+            # Pairs of one crowd are compared there; other pairs may share crowded keys without being counted for them.
+            few = (held.join(crowded, "gram", "left_anti").join(crowds.select("id", "crowd", "many"), "id", "left")
+                   .withColumns({"crowd": F.coalesce("crowd", F.col("id")), "many": F.coalesce("many", F.lit(0))}))
+            one, two = (few.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "spare", "comp", "crowd", "many")]) for side in "ab")
+            pairs = (one.join(two, "gram").where("comp_a < comp_b and crowd_a <> crowd_b").where(similar)
+                     .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b", "spare_a", "spare_b", "comp_a", "comp_b", "many_a", "many_b")
+                     .agg(F.count("*").alias("common")).where(F.col("common") + F.least("many_a", "many_b") >= _least_common(percent))
+                     .select("a", "b", "n_a", "n_b", "comp_a", "comp_b"))
+        links = stage(spark, _links(pairs, segments, percent).select(F.col("comp_a").alias("a"), F.col("comp_b").alias("b")))
+        if turn == STAR_ROUNDS:
+            links = links.union(stage(spark, _crowd_links(crowds, segments, percent)))
+        labels = merge_components(labels, links)
     return (members.join(labels.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("comp", "first").alias("component_id")))
 

@@ -100,7 +100,10 @@ def shingles(text, n):
     return frozenset(tuple(words[k:k + n]) for k in range(len(words) - n + 1)) or frozenset([tuple(words)] if words else [])
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("paired, crowd", [(64, 500), (2, 7), (0, 1000)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, paired, crowd):
+    monkeypatch.setattr(ngram_join, "PAIRED_DOCUMENTS", paired)
+    monkeypatch.setattr(ngram_join, "CROWD_DOCUMENTS", crowd)
     draw = random.Random(3)
     bases = [[f"w{draw.randint(0, 3000)}" for _ in range(size)] for size in (5, 30, 60, 120) for _ in range(4)]
     texts = [None, "", " \n", "one", "One", "one two", *(" ".join(b) for b in bases)]
