@@ -2,12 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.shipping import ensure_on_executors
 from orderlake.plans.staging import stage
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links (root, node) that connect what the links (a, b) connect, each group under its smallest node."""
+    parent = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = x = parent.get(up, up)
+        return x
+
+    for x, y in zip(a.tolist(), b.tolist()):
+        one, two = root(x), root(y)
+        if one != two:
+            parent[max(one, two)] = min(one, two)
+    return [root(x) for x in parent], list(parent)
+
+
+def _shortened(links: DataFrame, at_once: int) -> DataFrame:
+    """``links`` (a, b) with every ``at_once`` or so of a partition replaced by their stars."""
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= at_once:
+                yield star_batch(held)
+                held, rows = [], 0
+        if rows:
+            yield star_batch(held)
+
+    def star_batch(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        roots, nodes = stars(*(np.concatenate([h[c].to_numpy() for h in held]) for c in "ab"))
+        return pa.RecordBatch.from_arrays([pa.array(roots, pa.int64()), pa.array(nodes, pa.int64())], ["a", "b"])
+
+    return links.mapInArrow(shorten, "a long, b long")
+
+
 def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """``rows`` with the values of ``column`` replaced by their parents, where they have one."""
     p = parents.select(F.col("node").alias("_node"), F.col("parent").alias("_parent"))
@@ -15,19 +56,25 @@ def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
             .withColumn(column, F.coalesce("_parent", column)).drop("_node", "_parent"))
 
 
-def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+def merge_components(labels: DataFrame, links: DataFrame, at_once: int = 1_000_000) -> DataFrame:
     """``labels`` (id, comp) after joining the components that ``links`` (a, b) connect.
 
     ``a`` and ``b`` are component labels.  Every component ends with the smallest label in
-    it.  In each round every component hooks on to its smallest neighbour, paths are
-    shortened by pointer jumping, and the links are contracted, so the number of
-    components that still have links at least halves.
+    it.  Tasks first shorten the links they hold, ``at_once`` at a time.  If every label
+    then has one link to a smallest one, that is the result.  Otherwise every
+    component hooks on to its smallest neighbour, paths are shortened by pointer
+    jumping, the links are contracted, and the next round begins.
     """
     spark = labels.sparkSession
+    ensure_on_executors(spark)
     while True:
-        links = stage(spark, links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        links = stage(spark, _shortened(links, at_once))
         if links.isEmpty():
             return labels
+        ends = links.select(F.col("a").alias("node"), F.lit(0).alias("up")).union(links.select("b", F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("links")).where("up > 0 and links > 1").isEmpty():
+            return stage(spark, _relabel(labels, "comp", links.select(F.col("b").alias("node"), F.col("a").alias("parent"))))
         # The smaller end of a link needs no parent from it, only the larger one does.
         parents = stage(spark, links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
         while True:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.shipping import ensure_on_executors
 from orderlake.llm.arrays import mix
 from orderlake.llm.bpe import word_keys
-from orderlake.llm.components import merge_components
+from orderlake.llm.components import merge_components, stars
 from orderlake.llm.tables import corpus_table
 from orderlake.plans.staging import stage
 
@@ -209,23 +209,6 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _joining(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """The links (a, b) that join two groups when taken in turn; the others add nothing to them."""
-    parent, out = {}, []
-
-    def root(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = x = parent.get(up, up)
-        return x
-
-    for x, y in zip(a.tolist(), b.tolist()):
-        one, two = root(x), root(y)
-        if one != two:
-            parent[one] = two
-            out.append((x, y))
-    return out
-
-
 def _crowds(held: DataFrame) -> DataFrame:
     """(id, crowd): documents that keys in ``held`` connect, under the smallest id among them."""
     hubs = held.groupBy("gram").agg(F.min("id").alias("hub"))
@@ -255,7 +238,8 @@ def _crowd_links(crowds: DataFrame, segments: DataFrame, percent: int) -> DataFr
         comp_a, comp_b = low.comp.to_numpy()[:, None], high.comp.to_numpy()[None, :]
         union = low.n.to_numpy()[:, None] + high.n.to_numpy()[None, :] - overlap
         a, b = np.nonzero((comp_a != comp_b) & (100 * overlap >= percent * union))
-        return pd.DataFrame(_joining(comp_a[a, 0], comp_b[0, b]), columns=["comp_a", "comp_b"]).astype("int64")
+        roots, nodes = stars(comp_a[a, 0], comp_b[0, b])
+        return pd.DataFrame({"comp_a": roots, "comp_b": nodes}, dtype="int64")
 
     return placed.join(segments, "id").groupBy("crowd", "low", "high").applyInPandas(compare, "comp_a long, comp_b long")
 

@@ -10,8 +10,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.llm import bpe, edit_counts, exact_dedup, language, lexicon, ngram_join, packing, personal_data
+from orderlake.llm.components import merge_components
 from orderlake.llm.tables import vocabulary
 
 ODD_LETTERS = "aàb'sStreveld  \n\t 　.,!1२½Σßİé́日本\x1f😀"
@@ -100,6 +102,20 @@ def shingles(text, n):
     return frozenset(tuple(words[k:k + n]) for k in range(len(words) - n + 1)) or frozenset([tuple(words)] if words else [])
 
 
+@pytest.mark.parametrize("at_once", [3, 1_000_000])
+def test_components_take_their_smallest_label(spark, at_once):
+    draw = random.Random(5)
+    links = [(draw.randrange(60), draw.randrange(60)) for _ in range(40)] + [(i, i + 1) for i in range(100, 130)] + [(7, 7), (3, 2), (2, 3)]
+    expected = {i: i for i in range(140)}
+    for _ in expected:
+        for a, b in links:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    labels = spark.range(140).select("id", F.col("id").alias("comp"))
+    found = merge_components(labels, spark.createDataFrame(links, "a long, b long").repartition(5), at_once)
+    assert {r["id"]: r["comp"] for r in found.collect()} == expected
+    assert merge_components(labels, spark.createDataFrame([], "a long, b long")).count() == 140
+
+
 @pytest.mark.parametrize("paired, crowd", [(64, 500), (2, 7), (0, 1000)])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, paired, crowd):
     monkeypatch.setattr(ngram_join, "PAIRED_DOCUMENTS", paired)
