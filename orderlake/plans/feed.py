@@ -7,9 +7,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.operators import feed as feed_ops
 from orderlake.operators import merges
-from orderlake.sources import storage, tables
+from orderlake.plans.staging import stage
+from orderlake.sources import exports, storage, tables
 
 
 def default_run_ts(feed: DataFrame):
@@ -96,7 +98,37 @@ def load_order_feed(spark: SparkSession, base_dir: str, out_dir: str | None = No
         merged = merges.upsert_orders(tables.stored_orders(spark, base_dir), valid, ts)
         storage.write_parquet(merged, orders_path)
         storage.write_marker(spark, orders_path)
-    from orderlake import schemas
+    return spark.read.schema(schemas.ORDERS).parquet(orders_path)
+
+
+def load_order_feed_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        run_ts=None) -> DataFrame:
+    """Load exports delivered as CSV files into the orders table, written to a new location.
+
+    A file that lacks a required column is refused whole and listed in
+    ``<out>/refused`` with the missing columns; the other files still load.
+    Records that have a wrong number of fields or do not parse go to
+    ``<out>/quarantine`` with file name, line and reason.  The merged table goes to
+    ``<out>/orders`` and is returned as read back.
+    """
+    made_of = storage.fingerprint(spark, [tables.table_path(base_dir, n) for n in ("export_files", "stored_orders")]) + f" {run_ts}"
+    out = out_dir or _default_out(spark, "load_order_feed_csv", f"{base_dir} {made_of}")
+    storage.claim(spark, out, made_of)
+    orders_path = f"{out}/orders"
+    if not storage.committed(spark, orders_path):
+        files = tables.export_files(spark, base_dir)
+        names = files.select(exports.file_key().alias("feed_file"), "file_id", "file_name")
+        rows = stage(spark, exports.read_exports(files))
+        faults = rows.filter("fault IS NOT NULL").select("feed_file", "line_no", "fault").join(names, "feed_file")
+        valid, rejects = feed_ops.scan_order_feed(rows.filter("fault IS NULL").drop("fault"))
+        storage.write_parquet(faults.filter("line_no IS NULL")
+                              .select("file_id", "file_name", F.col("fault").alias("missing_columns")), f"{out}/refused")
+        storage.write_parquet(rejects.join(names, "feed_file").select("file_name", "line_no", "reason")
+                              .union(faults.filter("line_no IS NOT NULL").select("file_name", "line_no", "fault")),
+                              f"{out}/quarantine")
+        ts = run_ts if run_ts is not None else default_run_ts(files)
+        storage.write_parquet(merges.upsert_orders(tables.stored_orders(spark, base_dir), valid, ts), orders_path)
+        storage.write_marker(spark, orders_path)
     return spark.read.schema(schemas.ORDERS).parquet(orders_path)
 
 

@@ -69,6 +69,11 @@ FEED_TEXT = _struct(
     [("feed_file", StringType()), ("line_no", IntegerType()), ("received_at", TimestampType())]
     + [(n, StringType()) for n in ORDER_COLUMNS]
 )
+# Exports delivered as CSV files, one file a row.
+EXPORT_FILES = _struct([
+    ("file_id", LongType()), ("file_name", StringType()), ("received_at", TimestampType()),
+    ("content", StringType()),
+])
 FEED_TYPED = _struct(
     [("feed_file", StringType()), ("line_no", IntegerType()), ("received_at", TimestampType())]
     + ORDER_FIELDS
@@ -90,4 +95,5 @@ TABLE_SCHEMAS = {
     "list_pages": LIST_PAGES,
     "detail_pages": DETAIL_PAGES,
     "order_feed": FEED_TEXT,
+    "export_files": EXPORT_FILES,
 }

@@ -59,22 +59,5 @@ def order_feed(spark, base_dir):
     return read_table(spark, base_dir, "order_feed")
 
 
-def order_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export delivered as CSV files with a header row, all values as text.
-
-    The header must name the order columns; ``feed_file`` comes from the file
-    name, ``line_no`` is the CSV line (header is line 1) and ``received_at`` is
-    the file's modification time.
-    """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    text_schema = StructType([StructField(n, StringType()) for n in schemas.ORDER_COLUMNS])
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .schema(text_schema).csv(path)
-           .select("*", F.col("_metadata.file_name").alias("feed_file"),
-                   F.col("_metadata.file_modification_time").alias("received_at")))
-    from pyspark.sql import Window
-    w = Window.partitionBy("feed_file").orderBy(F.monotonically_increasing_id())
-    return raw.select("feed_file", (F.row_number().over(w) + 1).cast("int").alias("line_no"),
-                      "received_at", *schemas.ORDER_COLUMNS)
+def export_files(spark, base_dir):
+    return read_table(spark, base_dir, "export_files")
