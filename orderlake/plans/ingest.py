@@ -58,7 +58,7 @@ def latest_run_id(spark: SparkSession, base_dir: str) -> int:
     return row["run_id"]
 
 
-def _inputs(spark, base_dir):
+def _input_state(spark, base_dir):
     """What an application of runs depends on: the state of all its input files."""
     names = ("ingest_runs", "list_pages", "detail_pages", "stored_orders", "stored_customers", "stored_items")
     return storage.fingerprint(spark, [tables.table_path(base_dir, n) for n in names])
@@ -87,7 +87,7 @@ def ingest_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
     Without ``run_id`` the most recently started run is taken.
     """
     rid = run_id if run_id is not None else latest_run_id(spark, base_dir)
-    made_of = f"{_inputs(spark, base_dir)} run {rid}"
+    made_of = f"{_input_state(spark, base_dir)} run {rid}"
     out = out_dir or _out(spark, "ingest_run", base_dir, made_of)
     storage.claim(spark, out, made_of)
     if not storage.committed(spark, f"{out}/counters"):
@@ -104,7 +104,7 @@ def ingest_all_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     A failing run does not stop later runs: its gate result is recorded in the
     ``failed`` column of the counters.
     """
-    made_of = f"{_inputs(spark, base_dir)} all runs"
+    made_of = f"{_input_state(spark, base_dir)} all runs"
     out = out_dir or _out(spark, "ingest_all_runs", base_dir, made_of)
     storage.claim(spark, out, made_of)
     if not storage.committed(spark, f"{out}/counters"):
