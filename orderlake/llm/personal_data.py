@@ -2,8 +2,9 @@
 
 E-mail and IP addresses, card and phone numbers in their usual formats are found by
 patterns.  The tagger is trained from such spans in a sample of the texts, with some of
-them rewritten as people write them otherwise, and reads all texts in
-overlapping windows.  Each character's tag is taken from the window in which it lies
+them rewritten as people write them otherwise.  Kinds that the sample holds few of are
+filled up with random spans set into the texts, so it learns every kind from any
+sample.  It reads all texts in overlapping windows.  Each character's tag is taken from the window in which it lies
 furthest from the edges, and runs of a tag across windows form one span.
 """
 
@@ -33,6 +34,10 @@ STRIDE, MARGIN = 224, 16
 CHUNK = 1_500_000
 #: Texts that the tagger is trained on, and the windows taken from them.
 SAMPLE_TEXTS, SAMPLE_WINDOWS, EPOCHS = 3000, 1500, 14
+#: Windows between two changes of the weights; with four times as many, loose e-mail addresses end before their last part.
+BATCH = 32
+#: With fewer texts that may hold personal data than this, others are drawn too, for random spans to stand in.
+LEAST_TEXTS = 200
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 #: Digits that an added span of a kind must have.
 DIGIT_COUNTS = {"email": (0, 99), "ip": (4, 12), "card": (14, 19), "phone": (9, 15)}
@@ -74,32 +79,69 @@ def _rewritten(kind: str, span: str, turn: int) -> str:
             "phone": f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}"}[kind]
 
 
-def train(texts: list[str], windows: int = SAMPLE_WINDOWS, epochs: int = EPOCHS) -> Tagger | None:
-    """A tagger trained from the base spans of ``texts``; None if they hold too few to learn from."""
-    size, kinds, tags, turn = 96, [], [], 0
+def random_span(kind: str, draw: np.random.Generator) -> str:
+    """A span of random content in one of the fixed formats of ``kind``; for "plain", a date, time, amount or number that is none."""
+    number = lambda n: "".join(map(str, draw.integers(0, 10, n)))
+    word = lambda: "".join(chr(97 + c) for c in draw.integers(0, 26, draw.integers(2, 10)))
+    pick = lambda *formats: formats[draw.integers(len(formats))]
+    if kind == "email":
+        return pick(word(), f"{word()}.{word()}", f"{word()}_{number(2)}", f"{word().title()}{number(3)}") + f"@{pick('', word() + '.', word() + '.')}{word()}.{pick('com', 'org', 'net', word()[:2], word()[:3])}"
+    if kind == "ip":
+        return ".".join(map(str, draw.integers(0, 256, 4)))
+    if kind == "card":
+        digits = str(draw.integers(3, 7)) + number(pick(12, 13, 14, 14, 14, 14, 17))
+        digits += next(d for d in "0123456789" if passes_luhn(digits + d))
+        return pick("", " ", "-").join(digits[k:k + 4] for k in range(0, len(digits), 4))
+    if kind == "phone":
+        country, area, first, last = draw.integers(1, 100), number(3), number(3), number(4)
+        return pick(f"+{country} ({area}) {first}-{last}", f"+{country} {area} {first} {last}", f"+{country}-{area}-{first}-{last}", f"+{country}{area}{first}{last}")
+    year, month, day, hour, minute = 1900 + draw.integers(200), 1 + draw.integers(12), 1 + draw.integers(28), draw.integers(24), draw.integers(60)
+    return pick(f"{year}-{month:02}-{day:02}", f"{day}.{month}.{year}", f"{year}-{month:02}-{day:02} {hour:02}:{minute:02}", f"{year}-{year + 4}",
+                f"{draw.integers(1, 999)},{number(3)},{number(3)}.{number(2)}", number(draw.integers(1, 13)), f"{draw.integers(20)}.{draw.integers(20)}.{draw.integers(20)}")
+
+
+def train(texts: list[str], windows: int = SAMPLE_WINDOWS, epochs: int = EPOCHS) -> Tagger:
+    """A tagger trained from the base spans of ``texts``, and from random ones set into them where a kind has few."""
+    size, kinds, tags, turns = 96, [], [], dict.fromkeys(KINDS, 0)
     draw = np.random.default_rng(3)
+    gaps: list[tuple[str, int, int]] = []  # stretches without base spans
+
+    def add(lead: str, kind: str, span: str, follow: str) -> None:
+        if kind in turns:
+            turns[kind] += 1
+            span = _rewritten(kind, span, turns[kind])
+        kinds.append((lead + span + follow)[:size])
+        tags.append(([0] * len(lead) + [1 + KINDS.index(kind) if kind in turns else 0] * len(span))[:size])
+
     for text in texts:
         spans = base_spans(text)
+        bounds = [0, *(x for _, start, end in spans for x in (start, end)), len(text)]
+        gaps += [(text, a, b) for a, b in zip(bounds[::2], bounds[1::2]) if b - a >= size or not spans]
         for k, (kind, start, end) in enumerate(spans):
             if end - start > size - 8 or len(kinds) >= windows:
                 continue
-            turn += 1
-            new, before = _rewritten(kind, text[start:end], turn), int(draw.integers(4, size - 4))
-            lead = text[max(0, start - before, spans[k - 1][2] if k else 0):start]
-            follow = text[end:min(end + size, spans[k + 1][1] if k + 1 < len(spans) else len(text))]
-            kinds.append((lead + new + follow)[:size])
-            tags.append(([0] * len(lead) + [1 + KINDS.index(kind)] * len(new))[:size])
+            before = int(draw.integers(4, size - 4))
+            add(text[max(0, start - before, spans[k - 1][2] if k else 0):start], kind, text[start:end],
+                text[end:min(end + size, spans[k + 1][1] if k + 1 < len(spans) else len(text))])
         if text and not spans and len(kinds) < windows and len(kinds) % 3 == 0:
             at = int(draw.integers(0, max(1, len(text) - size)))
             kinds.append(text[at:at + size])
             tags.append([])
-    if turn < 50:
-        return None
+    least = windows // (1 + len(KINDS))
+    missing = {kind: max(0, least - n) for kind, n in turns.items()}
+    for kind, n in {**missing, "plain": max(missing.values())}.items():
+        for _ in range(n):
+            text, a, b = gaps[draw.integers(len(gaps))] if gaps else ("", 0, 0)
+            at = int(draw.integers(a, b + 1))
+            blank = text.find(" ", at, b)
+            at = at if blank < 0 else blank
+            opening, closing = ((" ", " "), (" ", ", "), (": ", "\n"), (" (", ") "), (" ", ". "))[draw.integers(5)]
+            add(text[max(a, at - int(draw.integers(0, size - 32))):at] + opening, kind, random_span(kind, draw), closing + text[at:min(b, at + size)].lstrip(" "))
     x, y = np.full((len(kinds), size), PAD, np.uint8), np.zeros((len(kinds), size), np.int64)
     for row, (a, b) in enumerate(zip(kinds, tags)):
         x[row, :len(a)], y[row, :len(b)] = character_kinds(a), b
     tagger = Tagger.untrained(1 + len(KINDS))
-    tagger.train(x, y, epochs)
+    tagger.train(x, y, epochs, BATCH)
     return tagger
 
 
@@ -138,7 +180,7 @@ def _plausible(text: str, kind: str, start: int, end: int) -> tuple[str, int, in
     return (kind, start, end) if whole and right and least <= digits <= most else None
 
 
-def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, int, int, bool]]]:
+def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
     """Base spans of every text, and the tagger's that touch none of them, by start and kind."""
     out, at = [], 0
     while at < len(texts):
@@ -147,7 +189,7 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str,
             size += len(texts[end])
             end += 1
         part = texts[at:end]
-        for text, tagged in zip(part, tagged_spans(part, tagger) if tagger else [[]] * len(part)):
+        for text, tagged in zip(part, tagged_spans(part, tagger)):
             base = base_spans(text)
             added = [s for t in tagged if (s := _plausible(text, *t)) and all(s[2] <= b[1] or s[1] >= b[2] for b in base)]
             out.append(sorted([(*b, True) for b in base] + [(*s, False) for s in added], key=lambda s: (s[1], KINDS.index(s[0]))))
@@ -155,15 +197,20 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str,
     return out
 
 
-def fit(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Tagger | None:
-    """Train the tagger on a bounded sample of the texts that hold a digit or an @."""
-    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("@[A-Za-z0-9]|[0-9][0-9 .()-]{6}")).withColumn("draw", F.xxhash64("text"))
-    share = min(1.0, 2 * sample_texts / max(1, texts.count()))
-    drawn = texts.where(F.pmod("draw", F.lit(1_000_003)) <= share * 1_000_003).select(F.substring("text", 1, 20_000).alias("text"), "draw")
-    return train([r["text"] for r in drawn.orderBy("draw").limit(sample_texts).collect()])
+def fit(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Tagger:
+    """Train the tagger on a bounded sample of the texts that hold a digit or an @, and on some others where these are few."""
+    texts = docs.select(F.col(text_col).alias("text")).where("text is not null").withColumn("draw", F.xxhash64("text"))
+    likely = F.col("text").rlike("@[A-Za-z0-9]|[0-9][0-9 .()-]{6}")
+    found = texts.where(likely).count()
+    share = min(1.0, 2 * sample_texts / max(1, found))
+    start = F.substring("text", 1, 20_000).alias("text")
+    drawn = texts.where(likely & (F.pmod("draw", F.lit(1_000_003)) <= share * 1_000_003)).select(start, "draw").orderBy("draw").limit(sample_texts).collect()
+    if found < LEAST_TEXTS:
+        drawn += texts.where(~likely).select(start, "draw").orderBy("draw").limit(LEAST_TEXTS).collect()
+    return train([r["text"] for r in drawn])
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger | None, text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> DataFrame:
     """``docs`` with ``personal_data``: kind, start, end (code points, end exclusive) and whether a fixed format matched.
 
     Whole texts are read.  Null and empty texts have no spans.  Every row is kept,

@@ -171,3 +171,28 @@ def test_tagger_adds_spans_and_keeps_base(spark):
     docs = spark.createDataFrame([(1, texts[0]), (2, None), (3, "")], "doc_id long, text string")
     masked = personal_data.mask_personal_data(personal_data.find_personal_data(docs, tagger)).orderBy("doc_id").collect()
     assert "[PHONE]" in masked[0]["text"] and "[EMAIL]" in masked[0]["text"] and masked[1]["text"] is None and masked[2]["text"] == ""
+
+
+def test_random_spans_have_the_fixed_formats():
+    draw = np.random.default_rng(1)
+    for kind in personal_data.KINDS:
+        for _ in range(300):
+            span = personal_data.random_span(kind, draw)
+            assert personal_data.base_spans(span) == [(kind, 0, len(span))]
+
+
+@pytest.fixture(scope="module")
+def few_span_tagger(spark, sf0001):
+    """A tagger from a table with less than ten spans of each kind."""
+    return personal_data.fit(spark.read.parquet(os.path.join(sf0001, "documents.parquet")))
+
+
+def test_tagger_learns_from_a_table_with_few_spans(spark, sf0001, few_span_tagger):
+    rows = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).where("n_chars >= 400").orderBy("doc_id").limit(60).collect()
+    texts = [r["text"][:400] for r in rows if not personal_data.base_spans(r["text"][:400])]
+    assert sum(map(bool, personal_data.find_spans(texts, few_span_tagger))) <= 0.05 * len(texts)
+    # The personal data below is made up for the test.
+    loose = {"email": "bob.jones @ example.com", "ip": "10 . 0 . 0 . 25", "card": "4111.1111.1111.1111", "phone": "(415) 555-2671"}
+    for kind, span in loose.items():
+        found = personal_data.find_spans([t[:200].rpartition(" ")[0] + f" {span} " + t[200:].partition(" ")[2] for t in texts], few_span_tagger)
+        assert sum([s[0] for s in own] == [kind] for own in found) >= 0.9 * len(texts), kind
