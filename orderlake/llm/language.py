@@ -4,7 +4,8 @@ A text becomes a unit vector of hashed character n-grams, weighted by
 TF-IDF.  Document frequencies are counted over every labelled training document;
 the centroids are clustered from a bounded sample of them.  The closest centroid
 by cosine names the language, and a text further from it than the learned
-radius allows is marked as rejected.
+radius allows is marked as rejected.  The radius comes from labelled texts that the
+centroids have not seen, and from their beginnings, as short texts lie further away.
 """
 
 from __future__ import annotations
@@ -26,8 +27,14 @@ BUCKETS = 4096
 CLUSTERS = 4
 #: Labelled documents the centroids are fitted on, shared out evenly to the languages.
 SAMPLE_DOCUMENTS = 4000
-#: A text is rejected below this share of the smallest cosine that a centroid's own sample had.
-RADIUS_SHARE = 0.5
+#: One in so many sampled documents is kept from the clustering, to learn the radius from.
+KEPT_OUT = 5
+#: A text is rejected below this share of the low quantile of cosines that kept-out texts of its size have.
+RADIUS_SHARE, LOW_QUANTILE = 0.65, 0.01
+#: A language with fewer kept-out documents also allows what all languages together do.
+FEW_DOCUMENTS = 20
+#: Sizes for which a radius is held: binary logarithms of the number of buckets a text fills, so a repeated word stays a short text.
+SIZES = np.arange(0, 12.25, 0.25)
 UNKNOWN = "und"
 ROWS = 256
 CHARACTERS = 1_000_000
@@ -77,7 +84,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LanguageModel:
-    """idf by bucket; languages, centroids and the least accepted cosine, a row for each centroid."""
+    """idf by bucket; languages, centroids and the least accepted cosines by ``SIZES``, a row for each centroid."""
 
     idf: np.ndarray
     languages: list[str]
@@ -86,7 +93,9 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine and whether the text is rejected, for each text."""
-        vectors = weighted(ngram_counts(texts), self.idf)
+        counts = ngram_counts(texts)
+        vectors = weighted(counts, self.idf)
+        size = np.minimum(np.rint(np.log2(np.maximum((counts > 0).sum(axis=1), 1)) / SIZES[1]).astype(np.int64), len(SIZES) - 1)
         empty = ~vectors.any(axis=1)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
@@ -94,7 +103,7 @@ class LanguageModel:
         best = scores.argmax(axis=1)
         score = np.clip(scores[np.arange(len(texts)), best], 0, 1).astype(np.float64)
         names = [UNKNOWN if e else self.languages[b] for b, e in zip(best, empty)]
-        return names, np.where(empty, 0.0, score), empty | (score < self.least[best])
+        return names, np.where(empty, 0.0, score), empty | (score < self.least[best, size])
 
 
 def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +121,15 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9), nearest
 
 
+def least_cosines(sizes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """The least accepted cosine for each of ``SIZES``, from texts of a known language that fill so many buckets."""
+    if not len(sizes):
+        return np.zeros(len(SIZES))
+    logs = np.log2(sizes)
+    groups = [np.rint(logs) == k for k in np.unique(np.rint(logs))]
+    return RADIUS_SHARE * np.interp(SIZES, [logs[g].mean() for g in groups], [np.quantile(cosines[g], LOW_QUANTILE) for g in groups])
+
+
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from rows with a language and a text with letters; without any, the model rejects every text."""
@@ -138,7 +156,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
             found[r["bucket"]] = r["n"]
     idf = (np.log((1 + sum(sizes.values())) / (1 + found)) + 1).astype(np.float32)
     if not sizes:
-        return LanguageModel(idf, [], np.zeros((0, BUCKETS), np.float32), np.zeros(0))
+        return LanguageModel(idf, [], np.zeros((0, BUCKETS), np.float32), np.zeros((0, len(SIZES))))
     quota = max(1, sample_documents // len(sizes))
     spread = F.pmod("draw", F.lit(1_000_003)) / 1_000_003
     wanted = F.create_map([F.lit(x) for lang, n in sizes.items() for x in (lang, quota / n)])
@@ -146,27 +164,47 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch):
-                rows = [(np.flatnonzero(c), c) for c in ngram_counts(part["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["lang"], part["draw"], pa.array([i.astype("<u2").tobytes() for i, _ in rows], pa.binary()),
-                                                  pa.array([np.minimum(c[i], 65535).astype("<u2").tobytes() for i, c in rows], pa.binary())], ["lang", "draw", "buckets", "counts"])
+                for lang, draw, text in zip(*(part[c].to_pylist() for c in ("lang", "draw", "text"))):
+                    # Kept-out texts also give their first 2, 4, 8 ... characters.
+                    starts = [text[:1 << k] for k in range(1, (len(text) - 1).bit_length())] if draw % KEPT_OUT == 0 else []
+                    rows = [(np.flatnonzero(c), c) for c in ngram_counts([text, *starts])]
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array([draw] * len(rows), pa.int64()),
+                                                      pa.array([i.astype("<u2").tobytes() for i, _ in rows], pa.binary()),
+                                                      pa.array([np.minimum(c[i], 65535).astype("<u2").tobytes() for i, c in rows], pa.binary())], ["lang", "draw", "buckets", "counts"])
 
     drawn = (train.where(spread < wanted[F.col("lang")]).mapInArrow(sparse, "lang string, draw long, buckets binary, counts binary")
-             .orderBy("draw", "lang").limit(2 * sample_documents).collect())
-    languages, centroids, least = [], [], []
+             .orderBy("draw", "lang", "buckets").limit(6 * sample_documents).collect())
+
+    def dense(rows: list) -> np.ndarray:
+        counts = np.zeros((len(rows), BUCKETS), np.float32)
+        for row, r in zip(counts, rows):
+            row[np.frombuffer(r["buckets"], "<u2")] = np.frombuffer(r["counts"], "<u2")
+        return counts
+
+    languages, centroids, known = [], [], []
     for lang in sorted(sizes):
         own = [r for r in drawn if r["lang"] == lang and r["buckets"]]
         if not own:
             continue
-        counts = np.zeros((len(own), BUCKETS), np.float32)
-        for row, r in zip(counts, own):
-            row[np.frombuffer(r["buckets"], "<u2")] = np.frombuffer(r["counts"], "<u2")
-        vectors = weighted(counts, idf)
-        centres, nearest = cluster(vectors, CLUSTERS)
-        cosines = (vectors * centres[nearest]).sum(axis=1)
+        seen = [r for r in own if r["draw"] % KEPT_OUT]
+        kept = [r for r in own if r["draw"] % KEPT_OUT == 0] if seen else []
+        centres, _ = cluster(weighted(dense(seen or own), idf), CLUSTERS)
         languages += [lang] * len(centres)
         centroids.append(centres)
-        least += [RADIUS_SHARE * float(cosines.min())] * len(centres)
-    return LanguageModel(idf, languages, np.concatenate(centroids).astype(np.float32) if centroids else np.zeros((0, BUCKETS), np.float32), np.array(least))
+        sizes, cosines = [np.zeros(0)], [np.zeros(0)]
+        for at in range(0, len(kept), ROWS):
+            counts = dense(kept[at:at + ROWS])
+            sizes.append((counts > 0).sum(axis=1))
+            cosines.append((weighted(counts, idf) @ centres.T).max(axis=1))
+        known.append((len(centres), len({r["draw"] for r in kept}), np.concatenate(sizes), np.concatenate(cosines)))
+    if not centroids:
+        return LanguageModel(idf, [], np.zeros((0, BUCKETS), np.float32), np.zeros((0, len(SIZES))))
+    common = least_cosines(*(np.concatenate([k[i] for k in known]) for i in (2, 3)))
+    least = []
+    for n, documents, sizes, cosines in known:
+        own = least_cosines(sizes, cosines) if documents else common
+        least += [own if documents >= FEW_DOCUMENTS else np.minimum(own, common)] * n
+    return LanguageModel(idf, languages, np.concatenate(centroids).astype(np.float32), np.array(least))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

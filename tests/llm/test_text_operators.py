@@ -155,6 +155,20 @@ def test_language_of_held_out_texts(spark, sf0001):
     assert language.fit(docs.limit(0)).predict(["text"])[0] == ["und"]
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).where("n_chars >= 100")
+    draw = random.Random(8)
+    # Random letters, made up for the test.
+    gibberish = [(i, "".join(draw.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(600))) for i in range(20)]
+    for unlearned in ("es", "de"):
+        learned = docs.where(F.col("lang") != unlearned)
+        model = language.fit(learned.where("doc_id % 4 <> 0"))
+        kept = language.identify(learned.where("doc_id % 4 = 0"), model)
+        assert kept.where("not lang_rejected").count() >= 0.97 * kept.count()
+        assert language.identify(docs.where(F.col("lang") == unlearned), model).where("not lang_rejected").count() == 0
+        assert language.identify(spark.createDataFrame(gibberish, "doc_id long, text string"), model).where("not lang_rejected").count() == 0
+
+
 def test_base_spans():
     text = "mail bob.x@mail.example.com, +1 (415) 555-2671, 4111 1111 1111 1111 and 10.0.0.256 or 10.0.0.25 x@y"
     assert [(k, text[a:b]) for k, a, b in personal_data.base_spans(text)] == [
