@@ -29,6 +29,8 @@ CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 NO_RANK = np.int64(1) << 40
 #: Pre-tokens with more symbols than this are left to the tokenizers library.
 LONG_WORD = 256
+#: Merging packs a byte's position into this many bits beside a rank.
+POSITION_BITS = 22
 #: Characters handled at a time, which bounds the arrays' memory.
 CHUNK_CHARS = 1_500_000
 #: Distinct pre-tokens a worker remembers before it starts afresh.
@@ -195,6 +197,11 @@ class Merger:
             for i in long:
                 out[i] = np.array(self.library.encode(words[i], add_special_tokens=False).ids, np.int64)
             return np.concatenate(out), np.fromiter(map(len, out), np.int64, len(out))
+        if sizes.sum() > 1 << POSITION_BITS:
+            group = np.cumsum(sizes) // ((1 << POSITION_BITS) - LONG_WORD)
+            bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(words)]
+            parts = [self.merge(words[a:b]) for a, b in zip(bounds, bounds[1:])]
+            return np.concatenate([ids for ids, _ in parts]), np.concatenate([counts for _, counts in parts])
         data = np.frombuffer(b"".join(raw), np.uint8)
         if not len(data):
             return np.zeros(0, np.int64), sizes
@@ -209,9 +216,9 @@ class Merger:
         while len(symbol):
             heads = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             # The lowest rank wins, the leftmost of equal ones first.
-            best = np.minimum.reduceat((rank << 22) + np.arange(len(symbol)), heads)
-            merging = best < (NO_RANK << 22)
-            at = best[merging] & ((1 << 22) - 1)
+            best = np.minimum.reduceat((rank << POSITION_BITS) + np.arange(len(symbol)), heads)
+            merging = best < (NO_RANK << POSITION_BITS)
+            at = best[merging] & ((1 << POSITION_BITS) - 1)
             if not merging.all():
                 spans = np.diff(np.append(heads, len(symbol)))
                 over = np.repeat(~merging, spans)

@@ -39,6 +39,15 @@ def test_batch_encoding_equals_library(odd_texts, name):
     assert [x.tolist() for x in ids] == [merger.library.encode(t, add_special_tokens=False).ids for t in odd_texts]
 
 
+def test_batch_encoding_of_a_book_without_repeated_words():
+    letters = np.random.default_rng(6).integers(0x4E00, 0x9000, (190_000, 8)).astype(np.uint32)
+    text = " ".join(row.tobytes().decode("utf-32-le") for row in letters)
+    assert len(text.encode()) > 1 << 22
+    merger = bpe.Merger(vocabulary("byte_bpe_50k.json"))
+    (ids,) = bpe.encode_texts([text], merger, bpe.WordMemory(merger).ids)
+    assert np.array_equal(ids, merger.library.encode(text, add_special_tokens=False).ids)
+
+
 def test_automaton_indexes_words_in_order(tmp_path):
     words = sorted({"a", "ab", "abs", "tabs", "labs", "été", "b" * 40})
     arrays = lexicon.build_automaton(words) | {"starts": np.zeros(0), "counts": np.zeros(0), "ids": np.zeros(0)}
