@@ -60,7 +60,7 @@ class PageTree(HTMLParser):
         if tag in VOID:
             return
         marks = [w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("-", " ").replace("_", " ").split()]
-        self.nodes.append(Node(tag, self.open[-1][1], len(self.open), tuple(marks[:8])))
+        self.nodes.append(Node(tag, self.open[-1][1], len(self.open), tuple(marks)))
         self.open.append((tag, len(self.nodes) - 1))
 
     def _close(self, tags: set[str]) -> None:

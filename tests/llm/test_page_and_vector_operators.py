@@ -46,6 +46,16 @@ def test_main_text_of_odd_pages(spark):
     assert got == {i: expected for i in range(40)} | {50: "", 51: "", 52: expected}
 
 
+def test_comments_behind_many_class_words_are_no_main_text(spark):
+    prose = "A reader's view of it, in whole sentences, as long as the article's own. " * 4
+    page = '<body><article><p>{0}</p></article><div class="mt-4 px-2 flex-col text-sm w-full" id="comments"><p>{1}</p></div>'
+    inside = '<body><article><p>{0}</p><div class="mt-4 px-2 flex-col text-sm w-full" id="comments"><p>{1}</p></div></article>'
+    rows = [(i, (page, inside)[i % 2].format(f"Article {i}. " + prose, f"Comment {i}. " + prose)) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    got = main_text.extract_main_text(pages, main_text.fit(pages)).collect()
+    assert {r["page_id"]: r["main_text"] for r in got} == {i: (f"Article {i}. " + prose).strip() for i in range(40)}
+
+
 def test_vector_search_recall_and_ties(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(600, 16))
