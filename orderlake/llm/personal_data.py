@@ -29,8 +29,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile("[0-9]")
-#: Windows advance by STRIDE characters and see MARGIN more on either side.
-STRIDE, MARGIN = 224, 16
+#: Characters of a window that the tagger is trained on; no span in it is longer.
+TRAINED = 96
+#: Windows advance by STRIDE characters and see MARGIN more on either side, so a span at an edge is seen whole.
+STRIDE, MARGIN = 512, TRAINED
 CHUNK = 1_500_000
 #: Texts that the tagger is trained on, and the windows taken from them.
 SAMPLE_TEXTS, SAMPLE_WINDOWS, EPOCHS = 3000, 1500, 14
@@ -102,7 +104,7 @@ def random_span(kind: str, draw: np.random.Generator) -> str:
 
 def train(texts: list[str], windows: int = SAMPLE_WINDOWS, epochs: int = EPOCHS) -> Tagger:
     """A tagger trained from the base spans of ``texts``, and from random ones set into them where a kind has few."""
-    size, kinds, tags, turns = 96, [], [], dict.fromkeys(KINDS, 0)
+    size, kinds, tags, turns = TRAINED, [], [], dict.fromkeys(KINDS, 0)
     draw = np.random.default_rng(3)
     gaps: list[tuple[str, int, int]] = []  # stretches without base spans
 

@@ -219,3 +219,12 @@ def test_tagger_learns_from_a_table_with_few_spans(spark, sf0001, few_span_tagge
     for kind, span in loose.items():
         found = personal_data.find_spans([t[:200].rpartition(" ")[0] + f" {span} " + t[200:].partition(" ")[2] for t in texts], few_span_tagger)
         assert sum([s[0] for s in own] == [kind] for own in found) >= 0.9 * len(texts), kind
+
+
+def test_loose_address_around_a_window_edge(few_span_tagger):
+    # The address is made up for the test.
+    address, filler = "bartholomew.longfellow @ example.com", "We counted birds and nests, as planned. " * 40
+    edge = personal_data.STRIDE
+    texts = [f"{filler[-at:]}{address} and {filler[:300]}" for at in range(edge - len(address) - 2, edge + 3)]
+    found = personal_data.find_spans(texts, few_span_tagger)
+    assert [[t[s[1]:s[2]] for s in own] for t, own in zip(texts, found)] == [[address]] * len(texts)
