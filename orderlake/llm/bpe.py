@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from orderlake.llm.arrays import KeyTable, gather_ragged
+from orderlake.llm.arrays import KeyTable, gather_ragged, mix
 
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 #: Code points with the White_Space property.
@@ -58,23 +58,19 @@ class Words:
         return self.codes[self.starts[i]:self.ends[i]].tobytes().decode("utf-32-le")
 
 
-@functools.cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    base = 0x9E3779B97F4A7C15
-    up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
-
-
 def word_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Position-independent 64-bit keys of the slices ``codes[s:e]``, never zero."""
-    up, down = _powers(1 << max(16, int(len(codes)).bit_length()))
-    value = (codes.astype(np.uint64) + np.uint64(0x1F123BB5)) * np.uint64(0xD6E8FEB86659FD93)
-    value ^= value >> np.uint64(32)
-    value *= up[:len(codes)]
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(value, out=sums[1:])
-    keys = (sums[ends] - sums[starts]) * down[starts]
+    """64-bit keys of the slices ``codes[s:e]``, which follow one another; never zero.
+
+    Each character is scrambled together with its offset in the slice before they are summed, so no
+    two places of a word can make up for each other.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    first = int(starts[0])
+    offset = np.arange(first, len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    sums = np.zeros(len(offset) + 1, np.uint64)
+    np.cumsum(mix((offset.astype(np.uint64) << np.uint64(24)) + codes[first:] + np.uint64(1)), out=sums[1:])
+    keys = sums[ends - first] - sums[starts - first]
     return np.where(keys == 0, np.uint64(1), keys)
 
 
