@@ -5,10 +5,10 @@ empty text where its piece of the text ends.  Only these longest windows are cou
 Spark's ROLLUP then sums them over ever shorter prefixes, which gives the counts of
 all shorter phrases and of single words.
 
-Most windows of a corpus are unique and belong to no frequent phrase.  So pairs of
-neighbours are counted first, in a table of fixed size in which several pairs may share a cell.  Where a
-cell stays below the least count, no frequent phrase can span the pair: windows end there,
-and few different ones remain.  A cell counts at least what its pairs do, so no phrase is lost.
+Most windows of a corpus are unique and belong to no frequent phrase.  So words and pairs of
+neighbours are counted first, in a table of fixed size in which several may share a cell.  Where a
+cell stays below the least count, no frequent phrase can hold the word or span the pair: windows end
+there, and few different ones remain.  A cell counts at least what its words and pairs do, so no phrase is lost.
 """
 
 from __future__ import annotations
@@ -33,10 +33,10 @@ LONGEST = 5
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b"\t "
 ENDS_PIECE, PARTS_WORDS = (np.isin(np.arange(256), list(b)) for b in (PIECE_ENDS, PIECE_ENDS + BLANKS))
 PIECE_END = re.compile(b"[" + re.escape(PIECE_ENDS) + b"]")
-#: Cells in which pairs of neighbours are counted; their flags take an eighth as many bytes.
-PAIR_CELLS = 1 << 24
+#: Cells in which words and pairs are counted; their flags take an eighth as many bytes.
+CELLS = 1 << 24
 #: Bytes of text read at a time.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 EXACT = "decimal(38,0)"
 
 
@@ -54,17 +54,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 at = end
 
 
-def _words(lang: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, cells): the words of a chunk, and the cell of each with the next word of its piece, -1 at its end."""
+def _words(lang: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, own, pairs): the words of a chunk, the cell of each, and that of each with the next word of its piece, -1 at its end."""
     parts = PARTS_WORDS[data]
     starts = np.flatnonzero(~parts & np.append(True, parts[:-1]))
     ends = np.flatnonzero(~parts & np.append(parts[1:], True)) + 1
     keys = mix(word_keys(data, starts, ends)) + np.uint64(hash_of(lang))
     piece = np.cumsum(ENDS_PIECE[data])[starts]
-    cells = np.full(len(starts), -1)
+    own, pairs = (mix(keys) % np.uint64(CELLS)).astype(np.int64), np.full(len(starts), -1)
     joined = np.flatnonzero(piece[:-1] == piece[1:])
-    cells[joined] = (mix(keys[joined] * np.uint64(3) + keys[joined + 1]) % np.uint64(PAIR_CELLS)).astype(np.int64)
-    return starts, ends, cells
+    pairs[joined] = (mix(keys[joined] * np.uint64(3) + keys[joined + 1]) % np.uint64(CELLS)).astype(np.int64)
+    return starts, ends, own, pairs
 
 
 def hash_of(lang: str) -> int:
@@ -73,12 +73,12 @@ def hash_of(lang: str) -> int:
     return int(word_keys(raw, np.array([0]), np.array([len(raw)]))[0])
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A flag for each cell whose pairs occur ``least`` times or more, 32 to a number."""
+def frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
+    """A flag for each cell whose words and pairs occur ``least`` times or more, 32 to a number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(PAIR_CELLS, np.int32)
+        totals = np.zeros(CELLS, np.int32)
         for lang, data in _chunks(batches):
-            cells = _words(lang, data)[2]
+            cells = np.concatenate(_words(lang, data)[2:])
             cells, n = np.unique(cells[cells >= 0], return_counts=True)
             totals[cells] = np.minimum(totals[cells] + n, least)  # more than enough needn't be counted
         used = np.flatnonzero(totals)
@@ -88,23 +88,30 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
     flags = (texts.mapInArrow(count, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
              .groupBy(F.expr("cell div 32").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cell % 32)")).alias("flags")))
-    held = np.zeros(PAIR_CELLS // 32, np.uint32)
+    held = np.zeros(CELLS // 32, np.uint32)
     found = flags.toPandas()  # as many rows as the table has numbers at most, whatever the corpus holds
     held[found["at"]] = found["flags"]
     return held
 
 
-def _runs(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """(lang, run, n): neighbouring words that may belong to frequent phrases, parted by spaces, and how often each run occurs in its chunk."""
-    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+def _runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(lang, run, n): neighbouring words that may belong to frequent phrases, parted by spaces, and how often each run occurs in its chunk.
+
+    Rare words give empty runs.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def flagged(cells: np.ndarray) -> np.ndarray:
+        return (shared.value[cells // 32] >> (cells % 32).astype(np.uint32)) & 1 == 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, data in _chunks(batches):
-            starts, ends, cells = _words(lang, data)
+            starts, ends, own, pairs = _words(lang, data)
             if not len(starts):
                 continue
-            together = (cells >= 0) & ((shared.value[cells // 32] >> (cells % 32).astype(np.uint32)) & 1 == 1)
-            sizes = ends - starts + 1
+            common = flagged(own)
+            together = (pairs >= 0) & flagged(pairs) & common & np.append(common[1:], False)
+            sizes = np.where(common, ends - starts, 0) + 1
             after = np.cumsum(sizes)  # each word is copied with the byte behind it, which becomes a space
             text = gather_ragged(np.append(data, np.uint8(0x20)), starts, sizes)
             text[after - 1] = 0x20
@@ -127,7 +134,7 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     words = F.split(F.rtrim("run"), " ")
     # Shorter lists are padded by null where others still have words.
     lead = F.arrays_zip(*[F.slice(words, k, F.size(words)) for k in range(1, LONGEST + 1)])
-    windows = (_runs(texts, frequent_pairs(texts, least)).select("lang", "n", F.inline(lead)).toDF("lang", "n", *columns)
+    windows = (_runs(texts, frequent_cells(texts, least)).select("lang", "n", F.inline(lead)).toDF("lang", "n", *columns)
                .fillna("", columns).groupBy("lang", *columns).agg(F.sum("n").alias("n")))
     # Columns that the rollup sums over are null, those beyond the end of a piece empty.
     summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("n")).where("lang is not null")
