@@ -29,22 +29,13 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
     return [root(x) for x in parent], list(parent)
 
 
-def _shortened(links: DataFrame, at_once: int) -> DataFrame:
-    """``links`` (a, b) with every ``at_once`` or so of a partition replaced by their stars."""
+def _shortened(links: DataFrame) -> DataFrame:
+    """``links`` (a, b) with those of each partition replaced by their stars."""
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= at_once:
-                yield star_batch(held)
-                held, rows = [], 0
-        if rows:
-            yield star_batch(held)
-
-    def star_batch(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        roots, nodes = stars(*(np.concatenate([h[c].to_numpy() for h in held]) for c in "ab"))
-        return pa.RecordBatch.from_arrays([pa.array(roots, pa.int64()), pa.array(nodes, pa.int64())], ["a", "b"])
+        held = list(batches)
+        if held:
+            roots, nodes = stars(*(np.concatenate([h[c].to_numpy() for h in held]) for c in "ab"))
+            yield pa.RecordBatch.from_arrays([pa.array(roots, pa.int64()), pa.array(nodes, pa.int64())], ["a", "b"])
 
     return links.mapInArrow(shorten, "a long, b long")
 
@@ -56,25 +47,18 @@ def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
             .withColumn(column, F.coalesce("_parent", column)).drop("_node", "_parent"))
 
 
-def merge_components(labels: DataFrame, links: DataFrame, at_once: int = 1_000_000) -> DataFrame:
+def merge_components(labels: DataFrame, links: DataFrame, at_once: int = 500_000) -> DataFrame:
     """``labels`` (id, comp) after joining the components that ``links`` (a, b) connect.
 
     ``a`` and ``b`` are component labels.  Every component ends with the smallest label in
-    it.  Tasks first shorten the links they hold, ``at_once`` at a time.  If every label
-    then has one link to a smallest one, that is the result.  Otherwise every
-    component hooks on to its smallest neighbour, paths are shortened by pointer
-    jumping, the links are contracted, and the next round begins.
+    it.  While there are more than ``at_once`` links, every component hooks on to its smallest
+    neighbour, paths are shortened by pointer jumping, and the links are contracted.  One task
+    then connects what the remaining links do.
     """
     spark = labels.sparkSession
     ensure_on_executors(spark)
-    while True:
-        links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = stage(spark, _shortened(links, at_once))
-        if links.isEmpty():
-            return labels
-        ends = links.select(F.col("a").alias("node"), F.lit(0).alias("up")).union(links.select("b", F.lit(1)))
-        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("links")).where("up > 0 and links > 1").isEmpty():
-            return stage(spark, _relabel(labels, "comp", links.select(F.col("b").alias("node"), F.col("a").alias("parent"))))
+    links = stage(spark, links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    while (left := links.count()) > at_once:
         # The smaller end of a link needs no parent from it, only the larger one does.
         parents = stage(spark, links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
         while True:
@@ -83,4 +67,8 @@ def merge_components(labels: DataFrame, links: DataFrame, at_once: int = 1_000_0
             if jumped.where("parent <> before").isEmpty():
                 break
         labels = stage(spark, _relabel(labels, "comp", parents))
-        links = _relabel(_relabel(links, "a", parents), "b", parents)
+        links = stage(spark, _relabel(_relabel(links, "a", parents), "b", parents).where("a <> b")
+                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    if not left:
+        return labels
+    return stage(spark, _relabel(labels, "comp", _shortened(links.coalesce(1)).select(F.col("b").alias("node"), F.col("a").alias("parent"))))

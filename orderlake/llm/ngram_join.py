@@ -10,12 +10,11 @@ of its low n-grams all but ``missing`` must occur elsewhere.  Most documents fai
 this and leave.  Of the rest, only the ``missing + 1`` rarest low n-grams are keys: two
 similar documents share at least one.
 
-Large groups of near copies are not expanded into pairs.  Each document is first
-compared with one partner per round, and pairs inside a component that is
-already connected are never formed.  In the end all pairs that share a key and lie in
-different components are compared, so no link between components is lost.  Documents
-that share a key with many others are compared block by block inside tasks, which give
-back links only.
+Large groups of near copies are not expanded into pairs.  Each document is first compared
+with one partner, the hub of the key it shares with most others, which connects most
+groups.  Keys whose documents are all connected have nothing left to tell.  The other keys
+tie documents into crowds, and tasks compare all documents of a crowd, block by block, and
+give back links only.  So no link between components is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.shipping import ensure_on_executors
@@ -43,14 +42,10 @@ PIVOTS = np.arange(1, 1 << FRAGMENT_BITS).astype(np.uint64) << np.uint64(64 - FR
 LOW_SHARE = 1.5
 #: Bits of the filter that spares texts without candidates a second reading.
 FILTER_BITS = 1 << 22
-#: Rounds in which every document is compared with one partner.
-STAR_ROUNDS = 2
-#: Documents of one block in a large group of candidates, and of a cell that holds many small groups.
-BLOCK_DOCUMENTS, CELL_DOCUMENTS = 1000, 2000
-#: A key that more documents have is compared by blocks, not by joining it with itself.
-PAIRED_DOCUMENTS = 64
-#: Most documents and, but for a longer text, n-grams of such a block.
-CROWD_DOCUMENTS, CROWD_GRAMS = 500, 500_000
+#: Most documents and, but for a longer text, n-grams of a block of a crowd.
+BLOCK_DOCUMENTS, BLOCK_GRAMS = 500, 500_000
+#: Small crowds are compared together, about so many documents at a time.
+CELL_DOCUMENTS = 100
 CHUNK_BYTES = 1_500_000
 WHITE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
 
@@ -145,47 +140,10 @@ def _segments(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, n_a, n_b, comp_a, comp_b) that are similar: overlaps by fragment, summed per pair.
-
-    Documents that pairs connect are compared in the same cells, so that a segment
-    travels once for each block of possible partners, not once for each partner.
-    """
-    spark = pairs.sparkSession
-    pairs = stage(spark, pairs)
-    ends = stage(spark, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    placed = merge_components(ends.select("id", F.col("id").alias("comp")), pairs.select("a", "b"))
-    cells = F.lit(max(1, -(-ends.count() // CELL_DOCUMENTS)))
-    blocks = placed.groupBy("comp").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
-    placed = stage(spark, placed.join(blocks, "comp").select(
-        "id", F.when(F.col("blocks") > 1, F.col("comp")).otherwise(-1 - F.pmod(F.xxhash64("comp"), cells)).alias("cell"), "blocks",
-        F.pmod(F.xxhash64("id"), "blocks").alias("block")))
-    cell = lambda x, y: (F.least(x, y).alias("low"), F.greatest(x, y).alias("high"))
-    docs = (placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select("id", "cell", *cell("block", "other"))
-            .join(segments, "id"))
-    one, two = placed.select(F.col("id").alias("a"), "cell", F.col("block").alias("x")), placed.select(F.col("id").alias("b"), F.col("block").alias("y"))
-    asked = (pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "cell", *cell("x", "y"))
-             .withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(len(PIVOTS))))))
-
-    def overlaps(asked: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
-        grams = dict(zip(docs.id, docs.grams))
-        values, index = np.unique(np.concatenate([np.zeros(0, np.int64), *grams.values()]), return_inverse=True)
-        own = dict(zip(grams, np.split(index, np.cumsum([len(g) for g in grams.values()])[:-1])))
-        marked, none, out = np.zeros(len(values), bool), np.zeros(0, np.int64), []
-        asked = asked.sort_values("a")
-        before = None
-        for a, b in zip(asked.a, asked.b):
-            if a != before:
-                marked[:] = False
-                marked[own.get(a, none)] = True
-                before = a
-            out.append(np.count_nonzero(marked[own.get(b, none)]))
-        return pd.DataFrame({"a": asked.a, "b": asked.b, "overlap": out})
-
-    key = ["cell", "low", "high", "fragment"]
-    docs = docs.select("id", "grams", *[F.col(c).alias(f"of_{c}") for c in key])
-    partial = asked.groupBy(*key).cogroup(docs.groupBy(*[f"of_{c}" for c in key])).applyInPandas(overlaps, "a long, b long, overlap long")
-    return (partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap")).join(pairs, ["a", "b"])
-            .where(f"100 * overlap >= {percent} * (n_a + n_b - overlap)"))
+    """Those of ``pairs`` (a, b, n_a, n_b) that are similar: overlaps by fragment, summed per pair."""
+    one, two = (segments.select(F.col("id").alias(side), "fragment", F.col("grams").alias(f"grams_{side}")) for side in "ab")
+    partial = pairs.join(one, "a").join(two, ["b", "fragment"]).withColumn("overlap", F.size(F.array_intersect("grams_a", "grams_b")))
+    return partial.groupBy(*pairs.columns).agg(F.sum("overlap").alias("overlap")).where(f"100 * overlap >= {percent} * (n_a + n_b - overlap)")
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -209,21 +167,16 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _crowds(held: DataFrame) -> DataFrame:
-    """(id, crowd): documents that keys in ``held`` connect, under the smallest id among them."""
-    hubs = held.groupBy("gram").agg(F.min("id").alias("hub"))
-    return merge_components(held.select("id", F.col("id").alias("comp")).distinct(),
-                            held.join(hubs, "gram").select(F.col("id").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("comp", "crowd")
-
-
 def _crowd_links(crowds: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """(comp_a, comp_b) of the similar texts of each crowd (id, crowd, n, comp) that are not connected yet.
+    """(a, b): components connected by similar texts of one crowd; ``crowds`` has (id, crowd, n, comp).
 
-    A crowd is cut into blocks, and a task compares two of them: it counts overlaps by
-    fragment, sums them per pair and returns no more links than it takes to connect what they join.
+    A large crowd is cut into blocks, and a task compares two of them; small crowds share a block.
+    A task counts overlaps by fragment, sums them per pair and returns no more links than it takes to connect what they join.
     """
-    blocks = crowds.groupBy("crowd").agg(F.greatest(F.ceil(F.count("*") / CROWD_DOCUMENTS), F.ceil(F.sum("n") / CROWD_GRAMS)).alias("blocks"))
+    cells = F.lit(max(1, crowds.count() // CELL_DOCUMENTS))
+    blocks = crowds.groupBy("crowd").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_GRAMS)).alias("blocks"))
     placed = (crowds.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+              .withColumn("crowd", F.when(F.col("blocks") > 1, F.col("crowd").cast("string")).otherwise(F.concat(F.lit("cell "), F.pmod(F.xxhash64("crowd"), cells))))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("id", "n", "comp", "crowd", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
@@ -239,21 +192,9 @@ def _crowd_links(crowds: DataFrame, segments: DataFrame, percent: int) -> DataFr
         union = low.n.to_numpy()[:, None] + high.n.to_numpy()[None, :] - overlap
         a, b = np.nonzero((comp_a != comp_b) & (100 * overlap >= percent * union))
         roots, nodes = stars(comp_a[a, 0], comp_b[0, b])
-        return pd.DataFrame({"comp_a": roots, "comp_b": nodes}, dtype="int64")
-
-    return placed.join(segments, "id").groupBy("crowd", "low", "high").applyInPandas(compare, "comp_a long, comp_b long")
+        return pd.DataFrame({"a": roots, "b": nodes}, dtype="int64")
 
-
-def _least_common(percent: int) -> Column:
-    """Keys that a similar pair must have in common.
-
-    Of two documents, take the one whose keys end first in the order.  All its
-    ``missing + 1`` first low n-grams that the other has are common keys, and it may lack no
-    more n-grams than the pair's sizes allow.  Either may be that one, so the smaller bound holds.
-    """
-    overlap = f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}"
-    one = lambda side: F.expr(f"if(spare_{side} < 0, 1 + n_{side} * {100 - percent} div 100 - n_{side} + {overlap}, 1)")
-    return F.least(one("a"), one("b"))
+    return placed.join(segments, "id").groupBy("crowd", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -269,51 +210,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ensure_on_executors(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sets = stage(spark, _low_segments(texts, words, percent))
-    similar = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
 
     # Equal sets are one class, which its smallest id stands for from here on.
-    copies = stage(spark, sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1"))
-    members = sets.select("id", "n", "digest").join(copies.drop("size"), ["digest", "n"], "left").select("id", "n", F.coalesce("first", "id").alias("first"))
-    members = stage(spark, members)
+    copies = sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
+    members = stage(spark, sets.select("id", "n", "digest").join(copies, ["digest", "n"], "left").select("id", "n", F.coalesce("first", "id").alias("first")))
     grams = (sets.join(members.where("id <> first").select("id"), "id", "left_anti")
              .select("id", "n", "spare", F.explode("low").alias("gram")))
     found = grams.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1")
     rarest = F.array_sort(F.collect_list(F.struct("docs", "gram")))
     keys = stage(spark, grams.join(found, "gram").groupBy("id", "n", "spare").agg(rarest.alias("shared"))
                  .where("size(shared) + spare > 0")
-                 .select("id", "n", "spare", F.explode(F.expr("slice(shared, 1, size(shared) + spare).gram")).alias("gram")))
-    labels = stage(spark, keys.select("id", F.col("id").alias("comp")).distinct())
-    segments = stage(spark, _segments(texts, labels, words))
-
-    for turn in range(STAR_ROUNDS + 1):
-        held = keys.join(labels, "id")
-        # Keys whose documents are all connected have nothing left to tell.
-        open_keys = held.groupBy("gram").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "comp")).alias("hub"),
-                                             F.min("comp").alias("least"), F.max("comp").alias("most")).where("least < most").select("gram", "hub")
-        if turn < STAR_ROUNDS:
-            pairs = (held.join(open_keys, "gram").where("comp <> hub.comp")
-                     .select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("comp").alias("comp_a"),
-                             F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.comp").alias("comp_b")).where(similar)
-                     .groupBy("a", "n_a", "comp_a", "b", "n_b", "comp_b").agg(F.count("*").alias("common"))
-                     .groupBy("a", "n_a", "comp_a").agg(F.max(F.struct("common", "b", "n_b", "comp_b")).alias("best"))
-                     .select("a", "n_a", "comp_a", "best.b", "best.n_b", "best.comp_b"))
-        else:
-            held = stage(spark, held.join(open_keys.select("gram"), "gram", "left_semi"))
-            crowded = held.groupBy("gram").agg(F.count("*").alias("docs")).where(f"docs > {PAIRED_DOCUMENTS}").select("gram")
-            many = stage(spark, held.join(crowded, "gram", "left_semi"))
-            crowds = stage(spark, _crowds(many).join(many.groupBy("id", "n", "comp").agg(F.count("*").alias("many")), "id"))
-            # Pairs of one crowd are compared there; other pairs may share crowded keys without being counted for them.
-            few = (held.join(crowded, "gram", "left_anti").join(crowds.select("id", "crowd", "many"), "id", "left")
-                   .withColumns({"crowd": F.coalesce("crowd", F.col("id")), "many": F.coalesce("many", F.lit(0))}))
-            one, two = (few.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "spare", "comp", "crowd", "many")]) for side in "ab")
-            pairs = (one.join(two, "gram").where("comp_a < comp_b and crowd_a <> crowd_b").where(similar)
-                     .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b", "spare_a", "spare_b", "comp_a", "comp_b", "many_a", "many_b")
-                     .agg(F.count("*").alias("common")).where(F.col("common") + F.least("many_a", "many_b") >= _least_common(percent))
-                     .select("a", "b", "n_a", "n_b", "comp_a", "comp_b"))
-        links = stage(spark, _links(pairs, segments, percent).select(F.col("comp_a").alias("a"), F.col("comp_b").alias("b")))
-        if turn == STAR_ROUNDS:
-            links = links.union(stage(spark, _crowd_links(crowds, segments, percent)))
-        labels = merge_components(labels, links)
+                 .select("id", "n", F.explode(F.expr("slice(shared, 1, size(shared) + spare).gram")).alias("gram")))
+    segments = stage(spark, _segments(texts, keys.select("id"), words))
+
+    hubs = keys.groupBy("gram").agg(F.min(F.struct(F.xxhash64("id"), "id", "n")).alias("hub"), F.count("*").alias("docs")).where("docs > 1")
+    pairs = (keys.join(hubs, "gram").where("id <> hub.id").select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"))
+             .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+             .groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("common"))
+             .groupBy("a", "n_a").agg(F.max(F.struct("common", "b", "n_b")).alias("best")).select("a", "n_a", "best.b", "best.n_b"))
+    labels = merge_components(keys.select("id", F.col("id").alias("comp")).distinct(), _links(pairs, segments, percent))
+
+    held = keys.join(labels, "id")
+    open_keys = held.groupBy("gram").agg(F.min("id").alias("hub"), F.min("comp").alias("least"), F.max("comp").alias("most")).where("least < most")
+    held = stage(spark, held.join(open_keys, "gram").select("id", "n", "comp", "hub"))
+    one_each = held.groupBy("id").agg(F.first("n").alias("n"), F.first("comp").alias("comp"))
+    crowds = merge_components(one_each.withColumnRenamed("comp", "own").withColumn("comp", F.col("id")), held.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    crowds = crowds.select("id", F.col("comp").alias("crowd"), "n", F.col("own").alias("comp"))
+    labels = merge_components(labels, _crowd_links(crowds, segments, percent))
     return (members.join(labels.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("comp", "first").alias("component_id")))
 
