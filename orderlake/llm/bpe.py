@@ -32,9 +32,9 @@ LONG_WORD = 256
 #: Merging packs a byte's position into this many bits beside a rank.
 POSITION_BITS = 22
 #: Characters handled at a time, which bounds the arrays' memory.
-CHUNK_CHARS = 1_500_000
+CHUNK_CHARS = 500_000
 #: Distinct pre-tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 @functools.cache
@@ -139,8 +139,7 @@ class Merger:
     """The merge rules of one vocabulary file, applied to many words at once."""
 
     def __init__(self, vocabulary_file: str):
-        from tokenizers import Tokenizer
-
+        self.vocabulary_file = vocabulary_file
         with open(vocabulary_file, encoding="utf-8") as f:
             layout = json.load(f)
         vocab, merges = layout["model"]["vocab"], layout["model"]["merges"]
@@ -148,7 +147,6 @@ class Merger:
         self.lower_case = bool(suffix)
         self.specials = {t["content"]: t["id"] for t in layout["added_tokens"]}
         self.special_pattern = re.compile("|".join(re.escape(s) for s in self.specials)) if self.specials else None
-        self.library = Tokenizer.from_file(vocabulary_file)
         symbols = _byte_symbols()
         self.inner = np.array([vocab[s] for s in symbols], np.int64)
         self.final = np.array([vocab[s + suffix] for s in symbols], np.int64)
@@ -162,6 +160,13 @@ class Merger:
         for piece, i in [*vocab.items(), *self.specials.items()]:
             self.pieces[i] = piece
 
+    @functools.cached_property
+    def library(self):
+        """The tokenizers library's own encoder, loaded only where a very long word needs it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.vocabulary_file)
+
     @staticmethod
     def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return ((left << 24) | right).astype(np.uint64) + np.uint64(1)

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.shipping import ensure_on_executors
-from orderlake.llm.bpe import SPACE, Merger, WordMemory, character_classes, encode_texts, split_words
+from orderlake.llm.bpe import CHUNK_CHARS, SPACE, Merger, WordMemory, character_classes, encode_texts, split_words
+from orderlake.llm.tables import spare_name
 
 LEAF_CHARACTERS = 256
 EDITS = "array<struct<at: int, deleted: int, inserted: string>>"
-CHUNK = 1_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -40,7 +40,7 @@ def count_tokens(texts: list[str], memory: WordMemory) -> np.ndarray:
     at = 0
     while at < len(plain):
         end, size = at, 0
-        while end < len(plain) and size < CHUNK:
+        while end < len(plain) and size < CHUNK_CHARS:
             size += len(texts[plain[end]])
             end += 1
         words = split_words([merger.normalise(texts[i]) for i in plain[at:end]], not merger.lower_case)
@@ -211,6 +211,7 @@ def apply_edits(docs: DataFrame, vocabulary_file: str, text_col: str = "text", e
                 rows[i] = text, tree.to_bytes(), encoded
         return pd.DataFrame(rows, columns=["text", "tree", "encoded"])
 
-    return (docs.withColumn("_edited", edited(F.col(text_col), F.col("token_tree"), F.col(edits_col).cast(EDITS)))
-            .withColumns({text_col: F.col("_edited.text"), "token_tree": F.col("_edited.tree"), "encoded_characters": F.col("_edited.encoded")})
-            .withColumn("n_tokens", _root_tokens("token_tree")).drop("_edited"))
+    new = spare_name()
+    return (docs.withColumn(new, edited(F.col(text_col), F.col("token_tree"), F.col(edits_col).cast(EDITS)))
+            .withColumns({text_col: F.col(f"{new}.text"), "token_tree": F.col(f"{new}.tree"), "encoded_characters": F.col(f"{new}.encoded")})
+            .withColumn("n_tokens", _root_tokens("token_tree")).drop(new))
