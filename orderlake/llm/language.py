@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.shipping import ensure_on_executors
 from orderlake.llm.bpe import LETTER, character_classes
-from orderlake.llm.tables import corpus_table
+from orderlake.llm.tables import corpus_table, spare_name
 
 BUCKETS = 4096
 CLUSTERS = 4
@@ -203,7 +203,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     least = []
     for n, documents, sizes, cosines in known:
         own = least_cosines(sizes, cosines) if documents else common
-        least += [own if documents >= FEW_DOCUMENTS else np.minimum(own, common)] * n
+        # The fewer documents a language has, the more a stricter radius of its own gives way to the common one.
+        least += [own - np.maximum(own - common, 0) * FEW_DOCUMENTS / (documents + FEW_DOCUMENTS)] * n
     return LanguageModel(idf, languages, np.concatenate(centroids).astype(np.float32), np.array(least))
 
 
@@ -223,9 +224,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         return pd.DataFrame({"lang": [x for p in parts for x in p[0]], "score": np.concatenate([p[1] for p in parts] or [np.zeros(0)]),
                              "rejected": np.concatenate([p[2] for p in parts] or [np.zeros(0, bool)])})
 
-    found = docs.withColumn("lang_found", predicted(F.coalesce(F.col(text_col), F.lit(""))))
-    return found.withColumns({"lang_pred": F.col("lang_found.lang"), "lang_score": F.col("lang_found.score"),
-                              "lang_rejected": F.col("lang_found.rejected")}).drop("lang_found")
+    found = spare_name()
+    return (docs.withColumn(found, predicted(F.coalesce(F.col(text_col), F.lit(""))))
+            .withColumns({"lang_pred": F.col(f"{found}.lang"), "lang_score": F.col(f"{found}.score"), "lang_rejected": F.col(f"{found}.rejected")}).drop(found))
 
 
 def held_out(id_column: Column) -> Column:

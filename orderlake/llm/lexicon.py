@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import math
 import os
 import tempfile
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from orderlake.functions.shipping import ensure_on_executors
 from orderlake.llm.arrays import KeyTable, gather_ragged
 from orderlake.llm.bpe import CHUNK_CHARS, Merger, Words, encode_texts, split_words
 from orderlake.llm.tables import corpus_table, vocabulary
+from orderlake.plans.staging import stage
 
 #: Words compiled into the automaton; more of them cost memory in each worker's map.
 LEXICON_WORDS = 50_000
@@ -191,9 +193,16 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
 
 
 def compile_lexicon(docs: DataFrame, text_col: str, vocabulary_file: str, size: int = LEXICON_WORDS) -> str:
-    """Compile the corpus's ``size`` most frequent words and give the file to all executors; returns its name there."""
-    top = word_counts(docs, text_col, vocabulary_file).where("length(word) <= 64").orderBy(F.desc("n"), "word").limit(size)
-    words = sorted(r["word"] for r in top.collect())
+    """Compile the corpus's most frequent words, ``size`` at most, and give the file to all executors; returns its name there."""
+    found = stage(docs.sparkSession, word_counts(docs, text_col, vocabulary_file).where("length(word) <= 64").withColumn("band", F.floor(8 * F.log2("n"))))
+    # The driver gets a few hundred bands of frequency first, then only the words of the highest ones.
+    least, left = math.inf, size
+    for band, words in found.groupBy("band").count().orderBy(F.desc("band")).collect():
+        left -= words
+        if left < 0:
+            break
+        least = band
+    words = sorted(r["word"] for r in found.where(F.col("band") >= F.lit(float(least))).select("word").collect())
     flat, counts = merger_of(vocabulary_file).merge(words)
     arrays = build_automaton(words) | {"starts": np.cumsum(counts) - counts, "counts": counts, "ids": flat}
     name = f"lexicon-{hashlib.sha1(repr((words, vocabulary_file)).encode()).hexdigest()[:16]}.npy"

@@ -38,8 +38,8 @@ CHUNK = 1_500_000
 SAMPLE_TEXTS, SAMPLE_WINDOWS, EPOCHS = 3000, 1500, 14
 #: Windows between two changes of the weights; with four times as many, loose e-mail addresses end before their last part.
 BATCH = 32
-#: With fewer texts that may hold personal data than this, others are drawn too, for random spans to stand in.
-LEAST_TEXTS = 200
+#: Characters of a text in the sample, and how many texts without likely personal data it holds.
+SAMPLE_CHARACTERS, OTHER_TEXTS = 20_000, 200
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 #: Digits that an added span of a kind must have.
 DIGIT_COUNTS = {"email": (0, 99), "ip": (4, 12), "card": (14, 19), "phone": (9, 15)}
@@ -200,15 +200,15 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, in
 
 
 def fit(docs: DataFrame, text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Tagger:
-    """Train the tagger on a bounded sample of the texts that hold a digit or an @, and on some others where these are few."""
+    """Train the tagger on a bounded sample of the texts that may hold personal data, and on some others; each gives a stretch from anywhere in it."""
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null").withColumn("draw", F.xxhash64("text"))
     likely = F.col("text").rlike("@[A-Za-z0-9]|[0-9][0-9 .()-]{6}")
     found = texts.where(likely).count()
     share = min(1.0, 2 * sample_texts / max(1, found))
-    start = F.substring("text", 1, 20_000).alias("text")
-    drawn = texts.where(likely & (F.pmod("draw", F.lit(1_000_003)) <= share * 1_000_003)).select(start, "draw").orderBy("draw").limit(sample_texts).collect()
-    if found < LEAST_TEXTS:
-        drawn += texts.where(~likely).select(start, "draw").orderBy("draw").limit(LEAST_TEXTS).collect()
+    at = F.pmod("draw", F.greatest(F.char_length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
+    stretch = F.substring("text", at.cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text")
+    drawn = texts.where(likely & (F.pmod("draw", F.lit(1_000_003)) <= share * 1_000_003)).select(stretch, "draw").orderBy("draw").limit(sample_texts).collect()
+    drawn += texts.where(~likely).select(stretch, "draw").orderBy("draw").limit(OTHER_TEXTS).collect()
     return train([r["text"] for r in drawn])
 
 

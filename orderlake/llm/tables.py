@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,11 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spare_name() -> str:
+    """A name that no column of a caller's table has."""
+    return f"made_{uuid.uuid4().hex}"
+
+
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` or, by default, in ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -125,10 +125,10 @@ def test_components_take_their_smallest_label(spark, at_once):
     assert merge_components(labels, spark.createDataFrame([], "a long, b long")).count() == 140
 
 
-@pytest.mark.parametrize("paired, crowd", [(64, 500), (2, 7), (0, 1000)])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, paired, crowd):
-    monkeypatch.setattr(ngram_join, "PAIRED_DOCUMENTS", paired)
-    monkeypatch.setattr(ngram_join, "CROWD_DOCUMENTS", crowd)
+@pytest.mark.parametrize("block, cell", [(500, 100), (7, 10), (1, 1)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block, cell):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(ngram_join, "CELL_DOCUMENTS", cell)
     draw = random.Random(3)
     bases = [[f"w{draw.randint(0, 3000)}" for _ in range(size)] for size in (5, 30, 60, 120) for _ in range(4)]
     texts = [None, "", " \n", "one", "One", "one two", *(" ".join(b) for b in bases)]
@@ -154,6 +154,23 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, paired, crowd):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+@pytest.fixture
+def mirrored_words():
+    """Two long words with the letters a and b exchanged, whose sums of letters times powers of any odd number agree modulo 2**64."""
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    return word, word.translate({97: "b", 98: "a"})
+
+
+def test_long_words_keep_their_own_keys(spark, mirrored_words):
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        memory = edit_counts._memory(vocabulary(name))
+        found = bpe.encode_texts([" ".join(mirrored_words), *mirrored_words], memory.merger, memory.ids)
+        assert [x.tolist() for x in found] == [memory.merger.library.encode(t, add_special_tokens=False).ids for t in (" ".join(mirrored_words), *mirrored_words)]
+    texts = [(k, f"{w} and some more words") for k, w in enumerate(mirrored_words)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=5, percent=80)
+    assert {r["component_id"] for r in found.collect()} == {0, 1}
+
+
 def test_language_of_held_out_texts(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     model = language.fit(docs.where("doc_id % 4 <> 0"))
