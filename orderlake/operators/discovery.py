@@ -150,11 +150,18 @@ def match_detail_pages(capped: DataFrame, light: DataFrame) -> DataFrame:
                     status.alias("status"), "captured_at"))
 
 
-def quarantine_failed_pages(matched: DataFrame) -> DataFrame:
-    """Capped pages never captured or failed to load; they produce nothing downstream."""
-    return (matched.filter(F.col("status").isin("missing", "failed"))
-            .select("run_id", "order_uuid", "capture_id", F.col("status").alias("reason"),
-                    "captured_at"))
+def quarantine_failed_pages(matched: DataFrame, parsed_pages: DataFrame | None = None) -> DataFrame:
+    """Capped pages never captured or failed to load; they produce nothing downstream.
+
+    With ``parsed_pages``, loaded pages that could not be parsed are set aside too.
+    """
+    reason = F.col("status")
+    if parsed_pages is not None:
+        parsed = parsed_pages.select("run_id", "order_uuid", F.lit(True).alias("_parsed"))
+        matched = matched.join(parsed, ["run_id", "order_uuid"], "left")
+        reason = F.when((F.col("status") == "ok") & F.col("_parsed").isNull(), "unparsable").otherwise(reason)
+    return (matched.withColumn("reason", reason).filter(F.col("reason") != "ok")
+            .select("run_id", "order_uuid", "capture_id", "reason", "captured_at"))
 
 
 def capture_coverage(runs: DataFrame, list_pages: DataFrame, uuids: DataFrame,

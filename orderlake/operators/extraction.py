@@ -138,13 +138,13 @@ def rejected_line_items(parsed: DataFrame) -> DataFrame:
 
 
 def parse_order_pages(matched: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One parsed record per capped UUID whose chosen page loaded.
+    """One parsed record per capped UUID whose chosen page loaded and could be parsed.
 
     ``items`` (typed, accepted) is kept for the merges; ``item_count`` counts it.
     """
     ok = matched.filter(F.col("status") == "ok").select(
         "run_id", "order_uuid", "discovery_rank", "capture_id")
-    p = parsed.select("capture_id", "order_id", "customer_id", "customer_name", "phone",
+    p = parsed.filter(F.col("parse_error").isNull()).select("capture_id", "order_id", "customer_id", "customer_name", "phone",
                       "email", "items")
     return ok.join(p, "capture_id").select(
         "run_id", "order_uuid", "discovery_rank", "capture_id", "order_id", "customer_id",

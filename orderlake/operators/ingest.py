@@ -62,20 +62,23 @@ def written_customers(sightings: DataFrame, cumulative: bool) -> DataFrame:
 
 def run_counters(runs: DataFrame, parsed_pages: DataFrame, matched: DataFrame,
                  written: DataFrame) -> DataFrame:
-    """orders, customers, items, skipped, errors and the error gate of every run."""
+    """orders, customers, items, skipped, errors and the error gate of every run.
+
+    Every capped page that gave no parsed record -- missing, not loaded or not
+    parsable -- is an error.
+    """
     pages = parsed_pages.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("item_count").alias("items"))
-    errs = matched.filter(F.col("status") != "ok").groupBy("run_id") \
-        .agg(F.count(F.lit(1)).alias("errors"))
+    tried = matched.groupBy("run_id").agg(F.count(F.lit(1)).alias("tried"))
     cust = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("customers"))
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
-    out = (runs.select("run_id").join(pages, "run_id", "left").join(errs, "run_id", "left")
+    out = (runs.select("run_id").join(pages, "run_id", "left").join(tried, "run_id", "left")
            .join(cust, "run_id", "left")
            .select("run_id", z("orders").alias("orders"), z("customers").alias("customers"),
-                   z("items").alias("items"), z("errors").alias("errors")))
+                   z("items").alias("items"), (z("tried") - z("orders")).alias("errors")))
     return out.select("run_id", "orders", "customers", "items",
                       (F.col("orders") - F.col("customers")).alias("skipped"), "errors",
                       (2 * F.col("errors") > F.col("orders")).alias("failed"))
@@ -89,10 +92,10 @@ def order_stub_batch(parsed_pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 def item_batch(parsed_pages: DataFrame, runs: DataFrame) -> DataFrame:
     rows = (parsed_pages.join(runs.select(*RUN_ORDER), "run_id")
-            .select("run_id", "started_at", "discovery_rank", "order_uuid",
+            .select("run_id", "started_at", "discovery_rank", "order_uuid", "order_id",
                     F.explode("items").alias("i")))
     return rows.select(
-        "order_uuid", F.col("i.order_id").alias("order_id"),
+        "order_uuid", "order_id",
         *[F.col(f"i.{c}").alias(c) for c in
           ("product_name", "brand", "category", "weight", "unit_price", "qty", "item_total")],
         F.col("started_at").alias("run_ts"), "started_at", "run_id", "discovery_rank",

@@ -79,6 +79,31 @@ def fold_orders(batch: DataFrame,
                  .alias("last_uuid")))
 
 
+def fold_order_events(exports: DataFrame, stubs: DataFrame) -> DataFrame:
+    """Per order_id, what export rows and page stubs leave when they are applied in time order.
+
+    ``exports`` are typed export rows, ``stubs`` have ``order_id``, ``order_uuid``,
+    ``started_at``, ``run_id`` and ``discovery_rank``; those missing an id are ignored.  At
+    equal times export rows come first.  The first event decides the frozen
+    columns: after a stub they stay NULL.  The result is for :func:`apply_order_fold`.
+    """
+    zero, number = F.lit(0).cast("long"), lambda c: F.col(c).cast("long")
+    rows = exports.filter(F.col("order_id").isNotNull()).select(
+        F.struct(F.col("received_at").alias("at"), F.lit(0).alias("kind"), F.col("feed_file").alias("file"),
+                 number("line_no").alias("place"), zero.alias("rank")).alias("seq"),
+        "order_id", "order_uuid", *ORDER_FROZEN, *ORDER_OVERWRITE)
+    pages = stubs.filter((F.length("order_id") > 0) & (F.length("order_uuid") > 0)).select(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("kind"), F.lit("").alias("file"),
+                 number("run_id").alias("place"), number("discovery_rank").alias("rank")).alias("seq"),
+        "order_id", "order_uuid")
+    events = rows.unionByName(pages, allowMissingColumns=True)
+    return (events.groupBy("order_id")
+            .agg(F.min(F.struct("seq", *ORDER_FROZEN)).alias("first"),
+                 F.max(F.when(F.col("seq.kind") == 0, F.struct("seq", *ORDER_OVERWRITE))).alias("last"),
+                 F.max(F.when(F.col("order_uuid").isNotNull(), F.struct("seq", F.col("order_uuid").alias("uuid"))))
+                 .alias("last_uuid")))
+
+
 def combine_order_folds(*folds: DataFrame) -> DataFrame:
     """The fold of the union of the rows behind ``folds``."""
     rows = folds[0]
@@ -89,14 +114,20 @@ def combine_order_folds(*folds: DataFrame) -> DataFrame:
                                         F.max("last_uuid").alias("last_uuid"))
 
 
-def apply_order_fold(target: DataFrame, fold: DataFrame, run_ts) -> DataFrame:
-    """The orders table after the rows behind ``fold`` were applied one by one."""
+def apply_order_fold(target: DataFrame, fold: DataFrame, run_ts=None) -> DataFrame:
+    """The orders table after the rows behind ``fold`` were applied one by one.
+
+    ``run_ts`` is when they were applied.  Without it each event was applied at its own
+    time (see :func:`fold_order_events`): ``synced_at`` is that of the last export row, and
+    of the first stub where a stub alone made the order.
+    """
     touched, untouched = split_by_keys(target, fold, ["order_id"])
     t = _present(touched, "_in_t").alias("t")
     b = _present(fold, "_in_b").alias("b")
     joined = t.join(b, F.col("t.order_id") == F.col("b.order_id"), "full_outer")
     in_t = F.coalesce(F.col("t._in_t"), F.lit(False))
     in_b = F.coalesce(F.col("b._in_b"), F.lit(False))
+    exported = F.col("b.last").isNotNull()
     out = []
     for c in schemas.ORDER_COLUMNS:
         if c == "order_id":
@@ -105,11 +136,15 @@ def apply_order_fold(target: DataFrame, fold: DataFrame, run_ts) -> DataFrame:
             col = F.when(in_b, F.coalesce(F.col("b.last_uuid.uuid"), F.col("t.order_uuid"))) \
                    .otherwise(F.col("t.order_uuid"))
         elif c in ORDER_OVERWRITE:
-            col = F.when(in_b, F.col(f"b.last.{c}")).otherwise(F.col(f"t.{c}"))
+            col = F.when(exported, F.col(f"b.last.{c}")).otherwise(F.col(f"t.{c}"))
         else:
             col = F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"b.first.{c}"))
         out.append(col.alias(c))
-    out.append(F.when(in_b, _ts(run_ts)).otherwise(F.col("t.synced_at")).alias("synced_at"))
+    if run_ts is None:
+        synced = F.when(exported, F.col("b.last.seq.at")).otherwise(F.coalesce("t.synced_at", "b.first.seq.at"))
+    else:
+        synced = F.when(in_b, _ts(run_ts)).otherwise(F.col("t.synced_at"))
+    out.append(synced.alias("synced_at"))
     return joined.select(*out).unionByName(untouched.select(*schemas.ORDERS.fieldNames()))
 
 

@@ -50,9 +50,7 @@ def capture_views(spark: SparkSession, base_dir: str, parse: bool = True,
             lambda: discovery.light_pages(dp))
     windows = discovery.resolve_date_window(runs)
     links = discovery.extract_order_links(lp)
-    uuids = storage.derived_table(
-        spark, "order_uuids", [tables.table_path(base_dir, "list_pages")],
-        lambda: discovery.distinct_order_uuids(links))
+    uuids = order_uuids_table(spark, base_dir)
     capped = discovery.cap_orders(uuids, windows)
     matched = discovery.match_detail_pages(capped, light)
     pages = None
@@ -86,14 +84,20 @@ def resolve_date_window(spark, base_dir):
     return discovery.resolve_date_window(tables.ingest_runs(spark, base_dir))
 
 
+def order_uuids_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's distinct order UUIDs, read from the list pages once per input."""
+    return storage.derived_table(
+        spark, "order_uuids", [tables.table_path(base_dir, "list_pages")],
+        lambda: discovery.distinct_order_uuids(extract_order_links(spark, base_dir)))
+
+
 def cap_orders(spark, base_dir):
-    v = capture_views(spark, base_dir, parse=False)
-    return v.capped
+    return discovery.cap_orders(order_uuids_table(spark, base_dir), resolve_date_window(spark, base_dir))
 
 
 def page_link_counts(spark, base_dir):
-    v = capture_views(spark, base_dir, parse=False)
-    return discovery.page_link_counts(v.list_pages, v.uuids, v.windows)
+    return discovery.page_link_counts(tables.list_pages(spark, base_dir), order_uuids_table(spark, base_dir),
+                                      resolve_date_window(spark, base_dir))
 
 
 def match_detail_pages(spark, base_dir):

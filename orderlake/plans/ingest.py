@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.operators import discovery, ingest
 from orderlake.plans.capture import CaptureViews, capture_views
+from orderlake.plans.page_store import PageStore, default_store
 from orderlake.sources import storage, tables
 
 
@@ -78,12 +79,21 @@ def _write_all(spark: SparkSession, result: dict[str, DataFrame], out: str) -> N
             storage.write_marker(spark, path)
 
 
+def apply_stored_runs(spark: SparkSession, stored: tuple[DataFrame, DataFrame, DataFrame], store: PageStore,
+                      runs: DataFrame) -> dict[str, DataFrame]:
+    """Tables, counters and quarantine after applying ``runs``, whose pages ``store`` holds, to the ``stored`` tables."""
+    ids = runs.select("run_id")
+    pages, matched = (store.read(part).join(ids, "run_id", "left_semi") for part in ("pages", "matched"))
+    return ingest.apply_runs(*stored, runs, pages, matched) | {"pages": pages, "quarantine": store.read("quarantine").join(ids, "run_id", "left_semi")}
+
+
 def ingest_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
-               out_dir: str | None = None, enforce_gate: bool = False) -> DataFrame:
+               out_dir: str | None = None, enforce_gate: bool = True, store_dir: str | None = None) -> DataFrame:
     """Run one capture run end to end and return its counters row.
 
-    Tables, quarantine and counters are written before the gate is evaluated;
-    with ``enforce_gate`` a failing run raises :class:`RunFailed` afterwards.
+    Only this run's pages are parsed, and none that the page store in ``store_dir``
+    holds.  Tables, quarantine and counters are written before the gate is
+    evaluated; then a failing run raises :class:`RunFailed`, unless ``enforce_gate`` is off.
     Without ``run_id`` the most recently started run is taken.
     """
     rid = run_id if run_id is not None else latest_run_id(spark, base_dir)
@@ -91,7 +101,10 @@ def ingest_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
     out = out_dir or _out(spark, "ingest_run", base_dir, made_of)
     storage.claim(spark, out, made_of)
     if not storage.committed(spark, f"{out}/counters"):
-        _write_all(spark, apply(spark, base_dir, rid), out)
+        store = default_store(spark, base_dir, store_dir)
+        run = tables.ingest_runs(spark, base_dir).filter(F.col("run_id") == F.lit(rid))
+        store.take_in(run, *(tables.read_table(spark, base_dir, n).filter(F.col("run_id") == F.lit(rid)) for n in ("list_pages", "detail_pages")))
+        _write_all(spark, apply_stored_runs(spark, _stored(spark, base_dir), store, run), out)
     counters = spark.read.schema(schemas.RUN_COUNTERS).parquet(f"{out}/counters")
     if enforce_gate and counters.filter("failed").limit(1).count() > 0:
         raise RunFailed(f"run {rid}: more than one third of attempted pages failed")
@@ -119,12 +132,10 @@ def run_stats(spark, base_dir):
 
 def run_failure_gate(spark, base_dir):
     """Runs where more than one third of attempted pages failed (2 * errors > orders)."""
-    v = capture_views(spark, base_dir)
-    counters = ingest.run_counters(v.runs, v.pages, v.matched,
-                                   v.pages.limit(0).select("run_id"))
-    return (counters.filter("failed")
-            .select("run_id", "orders", "errors",
-                    (F.col("errors") / (F.col("orders") + F.col("errors"))).alias("error_share")))
+    matched = capture_views(spark, base_dir, parse=False).matched
+    counted = matched.groupBy("run_id").agg(F.count_if(F.col("status") == "ok").alias("orders"), F.count_if(F.col("status") != "ok").alias("errors"))
+    return (counted.filter(2 * F.col("errors") > F.col("orders"))
+            .select("run_id", "orders", "errors", (F.col("errors") / (F.col("orders") + F.col("errors"))).alias("error_share")))
 
 
 # --------------------------------------------------------- per-table merges
@@ -205,9 +216,12 @@ def new_customers(spark, base_dir):
 def extend_known_customers(spark, base_dir, run_id: int | None = None):
     """Ids a run treats as known by its end (default: the most recently started run)."""
     rid = run_id if run_id is not None else latest_run_id(spark, base_dir)
-    known = ingest.known_customers(tables.stored_customers(spark, base_dir)) \
-        .withColumn("k", F.lit(True))
-    new = (new_customers(spark, base_dir).filter(F.col("run_id") == F.lit(rid))
+    run, lists, details = (tables.read_table(spark, base_dir, n).filter(F.col("run_id") == F.lit(rid)) for n in ("ingest_runs", "list_pages", "detail_pages"))
+    store = default_store(spark, base_dir)
+    store.take_in(run, lists, details)
+    customers = tables.stored_customers(spark, base_dir)
+    known = ingest.known_customers(customers).withColumn("k", F.lit(True))
+    new = (ingest.first_sightings(store.read("pages").filter(F.col("run_id") == F.lit(rid)), run, customers)
            .select("customer_id").distinct().withColumn("n", F.lit(True)))
     return (known.join(new, "customer_id", "full_outer")
             .select("customer_id", (F.col("k").isNull() & F.col("n")).alias("newly_added")))
@@ -232,7 +246,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.all:
         counters = ingest_all_runs(spark, args.base, out_dir=args.out)
     else:
-        counters = ingest_run(spark, args.base, run_id=args.run_id, out_dir=args.out)
+        counters = ingest_run(spark, args.base, run_id=args.run_id, out_dir=args.out, enforce_gate=False)
     counters.show(truncate=False)
     # The tables are already written; the gate only decides the exit status.
     return 1 if counters.filter("failed").limit(1).count() else 0

@@ -94,6 +94,9 @@ TABLE_SCHEMAS = {
     "ingest_runs": INGEST_RUNS,
     "list_pages": LIST_PAGES,
     "detail_pages": DETAIL_PAGES,
+    "later_runs": INGEST_RUNS,
+    "later_list_pages": LIST_PAGES,
+    "later_detail_pages": DETAIL_PAGES,
     "order_feed": FEED_TEXT,
     "export_files": EXPORT_FILES,
 }

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -19,6 +19,13 @@ OPTIONAL_COLUMNS = {
 }
 REQUIRED_COLUMNS = [c for c in schemas.ORDER_COLUMNS if c not in OPTIONAL_COLUMNS]
 
+
+def missing_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that an export file at ``path`` must have and lacks."""
+    held = spark.read.parquet(path).columns
+    return [c for c in ("feed_file", "line_no", "received_at", *REQUIRED_COLUMNS) if c not in held]
+
+
 # A quoted or a plain value, and the comma, line end or end of text after it.
 _VALUE = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"|((?:[^,\r\n]|\r(?!\n))*))(,|\r?\n|\Z)')
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
-from orderlake.sources import storage
+from orderlake.sources import exports, storage
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -50,14 +50,20 @@ def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, s
 def order_feed(spark, base_dir):
     """The order export as delivered, every order value read as text.
 
-    An export that lacks a column is refused: its absent values would erase stored ones.
+    An export that lacks a required column is refused: its absent values would erase
+    stored ones.  Optional columns may be absent and are then NULL.
     """
-    held = spark.read.parquet(table_path(base_dir, "order_feed")).columns
-    absent = [c for c in schemas.FEED_TEXT.fieldNames() if c not in held]
+    absent = exports.missing_columns(spark, table_path(base_dir, "order_feed"))
     if absent:
         raise ValueError(f"the order export lacks the columns {', '.join(absent)}")
     return read_table(spark, base_dir, "order_feed")
 
 
+def both_deliveries(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A capture table (runs, list_pages or detail_pages) of both deliveries of capture runs, put together."""
+    first = f"ingest_{name}" if name == "runs" else name
+    return read_table(spark, base_dir, first).unionByName(read_table(spark, base_dir, f"later_{name}"))
+
+
 def export_files(spark, base_dir):
     return read_table(spark, base_dir, "export_files")
