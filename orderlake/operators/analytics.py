@@ -111,6 +111,20 @@ def store_revenue_moving_average(orders: DataFrame) -> DataFrame:
         F.sum("active").over(w).cast("int").alias("active_days_7d"))
 
 
+def store_daily_anomalies(orders: DataFrame, k: float = 3.0) -> DataFrame:
+    """Store-days whose gross lies more than ``k`` standard deviations from the store's usual one for that weekday.
+
+    Every calendar day between a store's first and last counts, days without orders as
+    0.  The usual day includes the judged one.  Weekdays on which all days are equal give no rows.
+    """
+    days = store_revenue_moving_average(orders).select("store_name", "calendar_day", "day_gross", F.col("day_gross").cast("double").alias("gross"))
+    profile = Window.partitionBy("store_name", F.weekday("calendar_day"))
+    judged = days.withColumns({"expected": F.avg("gross").over(profile), "deviation": F.stddev_pop("gross").over(profile)})
+    off = F.col("gross") - F.col("expected")
+    return (judged.filter((F.col("deviation") > 0) & (F.abs(off) > k * F.col("deviation")))
+            .select("store_name", "calendar_day", "day_gross", "expected", (off / F.col("deviation")).alias("deviations")))
+
+
 def brand_sales(items: DataFrame) -> DataFrame:
     return items.groupBy("brand").agg(
         F.sum("qty").alias("units"), F.sum("item_total").alias("revenue"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import strip_ws
+from orderlake.operators.reports import complete_orders
 from orderlake.plans.staging import stage
 
 
@@ -45,6 +46,25 @@ def contact_changes(parsed_pages: DataFrame, runs: DataFrame) -> DataFrame:
     return within.unionByName(across)
 
 
+def customer_master(groups: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One record per group of customer ids, with its most recent contacts and its completed purchases.
+
+    ``groups`` is :func:`identity_groups`.  Name, email and phone are chosen one by one: the
+    value of the customer synced last among those that have one (ties: the smallest id).
+    Orders are added up per customer id first, so a walk-in id is one row in the join.
+    """
+    recent = F.struct(-F.unix_micros("synced_at"), F.col("customer_id"))
+    newest = [F.min_by(F.col(c), F.when(F.length(strip_ws(F.col(c))) > 0, recent)).alias(c) for c in ("customer_name", "email", "phone")]
+    bought = complete_orders(orders).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("gross_sales").alias("gross"),
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+    members = groups.select("customer_id", "group_id").join(customers, "customer_id").join(bought, "customer_id", "left")
+    return members.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("customer_ids"), *newest, F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
+        F.sum("gross").cast("decimal(20,2)").alias("gross"), F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"))
+
+
 def contact_keys(customers: DataFrame) -> DataFrame:
     """(customer_id, key) edges: normalised email and last-10-digit phone."""
     email = F.lower(strip_ws(F.col("email")))

@@ -164,6 +164,36 @@ def quarantine_failed_pages(matched: DataFrame, parsed_pages: DataFrame | None =
             .select("run_id", "order_uuid", "capture_id", "reason", "captured_at"))
 
 
+def recapture_worklist(runs: DataFrame, uuids: DataFrame, matched: DataFrame) -> DataFrame:
+    """Order pages that some run listed but no run read, with the reason and the latest run that listed them.
+
+    The reason is that of the latest attempt, or 'over cap' where every run's cap left the page out.
+    """
+    when = F.struct("started_at", "run_id")
+    started = runs.select("run_id", "started_at")
+    listed = uuids.join(started, "run_id").groupBy("order_uuid").agg(F.max(when).alias("last_run"))
+    tried = (matched.join(started, "run_id").groupBy("order_uuid")
+             .agg(F.count(F.lit(1)).alias("attempts"), F.max_by("status", when).alias("reason"), F.count_if(F.col("status") == "ok").alias("read")))
+    return (listed.join(tried, "order_uuid", "left").filter(F.coalesce("read", F.lit(0)) == 0)
+            .select("order_uuid", F.coalesce("reason", F.lit("over cap")).alias("reason"),
+                    F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), F.col("last_run.run_id").alias("last_run_id")))
+
+
+def orders_missing_pages(in_window: DataFrame, orders: DataFrame, parsed_pages: DataFrame, capped: DataFrame, windows: DataFrame) -> DataFrame:
+    """Orders inside a run's window (``in_window``) that none of its capped UUIDs reached.
+
+    UUIDs and orders are many to many: an order has the UUID it was stored with and those of
+    all pages that show its number.  ``at_cap`` says that the run's cap may have cut the order off.
+    """
+    known = (orders.select("order_uuid", "order_id").unionByName(parsed_pages.select("order_uuid", "order_id"))
+             .filter(F.col("order_uuid").isNotNull() & F.col("order_id").isNotNull()).distinct())
+    reached = capped.select("run_id", "order_uuid").join(known, "order_uuid").select("run_id", "order_id").distinct()
+    sizes = capped.groupBy("run_id").agg(F.count(F.lit(1)).alias("capped"))
+    full = windows.join(sizes, "run_id", "left").select("run_id", (F.coalesce("capped", F.lit(0)) == F.col("cap")).alias("at_cap"))
+    return (in_window.join(reached, ["run_id", "order_id"], "left_anti").join(full, "run_id")
+            .select("run_id", "order_id", "order_date", "at_cap"))
+
+
 def capture_coverage(runs: DataFrame, list_pages: DataFrame, uuids: DataFrame,
                      capped: DataFrame, matched: DataFrame,
                      detail_pages: DataFrame) -> DataFrame:

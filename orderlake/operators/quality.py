@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.feed import ARRIVAL_ORDER
+from orderlake.operators.merges import ORDER_FROZEN
+
 # Reference SQL (DuckDB dialect) for the checks that SQL states directly.
 ORPHAN_ITEMS_SQL = """
 SELECT i.order_uuid, i.order_id, i.product_name, i.qty,
@@ -41,6 +44,23 @@ def stub_orders(orders: DataFrame, valid_feed: DataFrame) -> DataFrame:
                     F.coalesce("feed_rows", F.lit(0)).cast("long").alias("feed_rows")))
 
 
+def frozen_column_drift(orders: DataFrame, valid_feed: DataFrame) -> DataFrame:
+    """How often stored orders disagree with their newest export row in the columns that loading never updates.
+
+    One row per column: orders ``compared``, where only the export has a value (``unfilled``), where
+    both have different ones (``differing``) and where only the stored order has one (``withdrawn``).
+    All columns are counted in one pass.
+    """
+    newest = (valid_feed.groupBy("order_id")
+              .agg(F.max(F.struct(*ARRIVAL_ORDER, *[F.col(c).alias(f"new_{c}") for c in ORDER_FROZEN])).alias("feed")).select("order_id", "feed.*"))
+    pairs = orders.join(newest, "order_id")
+    counts = [F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("compared"),
+                       F.count_if(F.col(c).isNull() & F.col(f"new_{c}").isNotNull()).alias("unfilled"),
+                       F.count_if(F.col(c) != F.col(f"new_{c}")).alias("differing"),
+                       F.count_if(F.col(c).isNotNull() & F.col(f"new_{c}").isNull()).alias("withdrawn")) for c in ORDER_FROZEN]
+    return pairs.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+
+
 def uuid_order_conflicts(parsed_pages: DataFrame) -> DataFrame:
     """UUIDs seen with several order numbers, and order numbers seen under several UUIDs."""
     rows = parsed_pages.filter(F.col("order_id").isNotNull()) \

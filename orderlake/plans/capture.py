@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import discovery, extraction
+from orderlake.plans.staging import stage
 from orderlake.sources import storage, tables
 
 
@@ -120,6 +121,14 @@ def recapture_counts(spark, base_dir):
     return discovery.recapture_counts(tables.detail_pages(spark, base_dir))
 
 
+def recapture_worklist(spark, base_dir):
+    """Listed pages that no run of either delivery read: the work list of the next capture."""
+    runs, lists, details = (tables.both_deliveries(spark, base_dir, name) for name in ("runs", "list_pages", "detail_pages"))
+    uuids = stage(spark, discovery.distinct_order_uuids(discovery.extract_order_links(lists)))
+    capped = discovery.cap_orders(uuids, discovery.resolve_date_window(runs))
+    return discovery.recapture_worklist(runs, uuids, discovery.match_detail_pages(capped, discovery.light_pages(details)))
+
+
 def window_coverage_gaps(spark, base_dir):
     return discovery.window_coverage_gaps(resolve_date_window(spark, base_dir))
 

@@ -132,6 +132,25 @@ def load_order_feed_csv(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.schema(schemas.ORDERS).parquet(orders_path)
 
 
+def export_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per CSV export file, what :func:`load_order_feed_csv` does with it: accepted or not, records, rejects and new orders.
+
+    A new order counts for the first file that brought it, by arrival and file id.
+    """
+    files = tables.export_files(spark, base_dir)
+    valid, _ = feed_ops.scan_order_feed(exports.read_exports(files).filter("fault IS NULL").drop("fault"))
+    merged = stage(spark, valid.select("feed_file", "received_at", "order_id"))
+    stored = tables.stored_orders(spark, base_dir).select("order_id")
+    first = (merged.groupBy("order_id").agg(F.min(F.struct("received_at", "feed_file")).alias("first"))
+             .join(stored, "order_id", "left_anti").groupBy(F.col("first.feed_file").alias("feed_file")).agg(F.count(F.lit(1)).alias("new_orders")))
+    kept = merged.groupBy("feed_file").agg(F.count(F.lit(1)).alias("merged"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return (files.select("file_id", "file_name", exports.file_key().alias("feed_file")).join(exports.summarise_exports(files), "feed_file")
+            .join(kept, "feed_file", "left").join(first, "feed_file", "left")
+            .select("file_id", "file_name", (F.size("missing_columns") == 0).alias("accepted"), "missing_columns", "records",
+                    (F.col("records") - number("merged")).alias("rejected"), number("new_orders").alias("new_orders")))
+
+
 def _default_out(spark: SparkSession, job: str, base_dir: str) -> str:
     tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
     return f"{storage.work_root(spark)}/orderlake/{job}/{tag}"

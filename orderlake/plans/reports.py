@@ -16,6 +16,7 @@ from orderlake.operators import discovery
 from orderlake.plans import feed as feed_plans
 from orderlake.plans import ingest as ingest_plans
 from orderlake.plans.capture import capture_views
+from orderlake.plans.page_store import default_store, parsed_page_store
 from orderlake.sources import tables
 
 # ------------------------------------------------------------ stored tables
@@ -175,6 +176,28 @@ def customer_segments(spark, base_dir):
                                       current_items(spark, base_dir))
 
 
+def customer_master(spark, base_dir):
+    customers = current_customers(spark, base_dir)
+    return customer_ops.customer_master(customer_ops.identity_groups(spark, customers), customers, current_orders(spark, base_dir))
+
+
+def store_daily_anomalies(spark, base_dir, k: float = 3.0):
+    return analytics.store_daily_anomalies(current_orders(spark, base_dir), k)
+
+
+def frozen_column_drift(spark, base_dir):
+    return quality.frozen_column_drift(tables.stored_orders(spark, base_dir), feed_plans.scan_order_feed(spark, base_dir))
+
+
+def run_window_orders_missing_pages(spark, base_dir, store_dir: str | None = None):
+    """Per run of either delivery, loaded orders in its window that its pages did not reach."""
+    pages = parsed_page_store(spark, base_dir, store_dir)
+    capped = default_store(spark, base_dir, store_dir).read("matched")
+    windows = discovery.resolve_date_window(tables.both_deliveries(spark, base_dir, "runs"))
+    orders = current_orders(spark, base_dir)
+    return discovery.orders_missing_pages(analytics.filter_date_window(orders, windows), orders, pages, capped, windows)
+
+
 def customer_identity_resolution(spark, base_dir):
     return customer_ops.identity_groups(spark, current_customers(spark, base_dir))
 

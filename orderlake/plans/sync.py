@@ -113,9 +113,9 @@ CONTROLS = {
 def publish_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None, database: str = "default") -> DataFrame:
     """Publish the three reports over the synced tables in ``database``; return their control totals.
 
-    They become tables of the catalog in the shared warehouse, so sessions with the same
-    catalog read them by name; others find the files in the folder of that name.  A report is written
-    to a folder of its own first and replaced as a whole.  The totals are those of the published tables.
+    They become tables of the catalog, with their files under the database's folder in the shared
+    warehouse: sessions with the same catalog read them by name, others as Parquet from the folder of that
+    name.  Each report is computed first and then replaced as a whole.  The totals are those of the published tables.
     """
     sync_all(spark, base_dir, out_dir)
     past = sittings(spark, base_dir, out_dir)
@@ -126,9 +126,11 @@ def publish_reports(spark: SparkSession, base_dir: str, out_dir: str | None = No
         "product_sales": reports.product_sales(items, orders),
     }
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     totals = []
     for name, report in made.items():
-        stage(spark, report).write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        # A path of its own, so that a session with an empty catalog can replace what another one published.
+        stage(spark, report).write.mode("overwrite").format("parquet").option("path", f"{folder}/{name}").saveAsTable(f"`{database}`.`{name}`")
         amount, date = CONTROLS[name]
         totals.append(spark.table(f"`{database}`.`{name}`").agg(
             F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"), F.sum(amount).cast("decimal(30,2)").alias("total"), F.max(date).alias("last_date")))

@@ -86,5 +86,21 @@ def read_exports(files: DataFrame) -> DataFrame:
     return files.select(file_key().alias("feed_file"), "received_at", "content").mapInArrow(read, ddl)
 
 
+def summarise_exports(files: DataFrame) -> DataFrame:
+    """(feed_file, missing_columns, records) of every file: the required columns its header lacks, and its records below the header."""
+    ensure_on_executors(files.sparkSession)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in range(batch.num_rows):
+                one = batch.slice(file, 1).to_pylist()[0]
+                records = csv_records((one["content"] or "").removeprefix("\ufeff"))
+                header = next(records, (1, []))[1]
+                row = {"feed_file": one["feed_file"], "missing_columns": sorted(set(REQUIRED_COLUMNS) - set(header)), "records": sum(1 for _ in records)}
+                yield pa.RecordBatch.from_pylist([row], pa.schema([("feed_file", pa.string()), ("missing_columns", pa.list_(pa.string())), ("records", pa.int64())]))
+
+    return files.select(file_key().alias("feed_file"), "content").mapInArrow(read, "feed_file string, missing_columns array<string>, records long")
+
+
 def file_key():
     return F.lpad(F.col("file_id").cast("string"), 19, "0")

@@ -99,6 +99,7 @@ def test_one_run_parses_only_its_pages(spark, sf0001, scratch, monkeypatch):
 
 def test_reports_are_replaced_and_readable_elsewhere(spark, sf0001, scratch):
     first = _rows(sync.publish_reports(spark, sf0001, scratch, database="published"))
+    spark.sql("DROP TABLE published.daily_summary")  # as in a session whose catalog lacks it
     assert _rows(sync.publish_reports(spark, sf0001, scratch, database="published")) == first
     assert [r[0] for r in first] == ["orders_enriched", "daily_summary", "product_sales"]
     folder = spark.sql("DESCRIBE DATABASE published").filter("info_name = 'Location'").first()["info_value"].removeprefix("file:")
