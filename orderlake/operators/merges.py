@@ -157,7 +157,7 @@ def upsert_orders(target: DataFrame, batch: DataFrame, run_ts,
     NULL, ``order_uuid`` takes the row's value unless NULL, every other column
     is kept, and ``synced_at`` becomes ``run_ts``.
     """
-    return apply_order_fold(target, fold_orders(batch, seq_cols), run_ts)
+    return apply_order_fold(target, fold_orders(batch, seq_cols), _ts(run_ts))
 
 
 def upsert_order_uuid(target: DataFrame, batch: DataFrame,

@@ -2,7 +2,8 @@
 
 Export files are read as a file stream.  Each micro-batch is validated like a
 batch load (rejects go to a quarantine with their reasons) and merged into the
-orders table; the daily revenue report is refreshed from the new table.
+orders table; the daily revenue report is refreshed from the new table.  A file that lacks
+a required column is set aside whole: read as NULL, it would erase stored values.
 
 Exactly-once by construction, with no streaming state store:
 
@@ -22,6 +23,7 @@ Exactly-once by construction, with no streaming state store:
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.operators import feed as feed_ops
 from orderlake.operators import merges, reports
-from orderlake.sources import storage, tables
+from orderlake.sources import exports, storage, tables
 
 
 def _version_dir(root: str, table: str, batch_id: int) -> str:
@@ -60,6 +62,7 @@ class FeedBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_ts = F.lit(self.clock()).cast("timestamp")
+        batch = self._complete_files(batch, batch_id)
         valid, rejects = feed_ops.scan_order_feed(batch)
         storage.write_parquet(rejects, f"{self.root}/quarantine/batch={batch_id}")
         fold = merges.fold_orders(valid)
@@ -90,14 +93,22 @@ class FeedBatchWriter:
         storage.write_marker(spark, out)
 
 
+    def _complete_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of files with all required columns; the other files are listed under ``refused``."""
+        spark = batch.sparkSession
+        files = [r["source_file"] for r in batch.select("source_file").distinct().collect()]  # bounded by the trigger
+        missing = {f: exports.missing_columns(spark, unquote(f)) for f in files}
+        refused = [(f, columns) for f, columns in missing.items() if columns]
+        storage.write_parquet(spark.createDataFrame(refused, "source_file string, missing_columns array<string>"), f"{self.root}/refused/batch={batch_id}")
+        return batch.filter(~F.col("source_file").isin([f for f, _ in refused])).drop("source_file")
+
+
 def feed_file_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export files under ``source_dir`` as a stream of all-text rows."""
-    reader = (spark.readStream.schema(schemas.FEED_TEXT)
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+                     max_files_per_trigger: int = 100) -> DataFrame:
+    """Export files under ``source_dir`` as a stream of all-text rows with their ``source_file``."""
+    return (spark.readStream.schema(schemas.FEED_TEXT).option("pathGlobFilter", file_glob)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(source_dir)
+            .select("*", F.col("_metadata.file_path").alias("source_file")))
 
 
 def run_feed_stream(spark: SparkSession, stream: DataFrame, initial_orders: DataFrame,

@@ -58,6 +58,35 @@ def test_feed_stream_equals_batch_load(spark, sf0001, scratch):
     assert len([d for d in os.listdir(os.path.join(root, "quarantine")) if d.startswith("batch=")]) >= 2
 
 
+def test_exports_without_columns(spark, sf0001, scratch):
+    src, out = os.path.join(scratch, "a b"), os.path.join(scratch, "state")
+    os.makedirs(src)
+    feed = tables.order_feed(spark, sf0001).toArrow()
+    initial = tables.stored_orders(spark, sf0001)
+    pq.write_table(feed.drop_columns(["status"]), os.path.join(src, "a.parquet"))
+    feed_stream.run_feed_stream(spark, feed_stream.feed_file_stream(spark, src), initial, out)
+    assert_same_rows([tuple(r) for r in feed_stream.current_table(spark, out, "orders", initial).collect()], [tuple(r) for r in initial.collect()])
+    assert [r["missing_columns"] for r in spark.read.parquet(f"{out}/refused").collect()] == [["status"]]
+
+    # An optional column may be absent, in a stream and in a batch load.
+    pq.write_table(feed.drop_columns(["discount_code"]), os.path.join(src, "order_feed.parquet"))
+    feed_stream.run_feed_stream(spark, feed_stream.feed_file_stream(spark, src), initial, out)
+    valid, _ = feed_ops.scan_order_feed(tables.order_feed(spark, src))
+    expected = merges.upsert_orders(initial, valid, None)
+    assert valid.filter("discount_code is not null").count() == 0 and valid.count() > 0
+    assert_same_rows([tuple(r) for r in feed_stream.current_table(spark, out, "orders").select(NO_SYNC).collect()],
+                     [tuple(r) for r in expected.select(NO_SYNC).collect()])
+
+
+def test_registered_page_stream_reads_files_and_folders(spark, sf0001, scratch):
+    for name in ("ingest_runs", "list_pages", "stored_orders", "stored_customers", "stored_items"):
+        os.symlink(tables.table_path(sf0001, name), tables.table_path(scratch, name))
+    tables.detail_pages(spark, sf0001).repartition(2).write.parquet(tables.table_path(scratch, "detail_pages"))
+    expected = [tuple(r) for r in ingest.apply(spark, sf0001)["counters"].collect()]
+    for base in (sf0001, scratch):
+        assert_same_rows([tuple(r) for r in pages_stream.ingest_pages_stream(spark, base, f"{scratch}/{os.path.basename(base)}-out").collect()], expected)
+
+
 def test_pages_stream_equals_backfill(spark, sf0001, scratch):
     pages = tables.detail_pages(spark, sf0001)
     runs = sorted(r[0] for r in pages.select("run_id").distinct().collect())
