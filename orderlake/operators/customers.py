@@ -65,6 +65,25 @@ def customer_master(groups: DataFrame, customers: DataFrame, orders: DataFrame)
         F.max("last_order_date").alias("last_order_date"))
 
 
+def overdue_customers(master: DataFrame, groups: DataFrame, orders: DataFrame, k: float = 3.0) -> DataFrame:
+    """Customers who have stayed away for more than ``k`` times their usual gap between purchases.
+
+    ``master`` is :func:`customer_master` of ``groups``.  Several orders on one day are one purchase, and a usual
+    gap takes three of them.  Days are reduced per customer id before ids are grouped, so a
+    customer never has more rows than the calendar has days.
+    """
+    complete = complete_orders(orders).filter(F.col("order_date").isNotNull())
+    latest = complete.agg(F.max("order_date")).first()[0]
+    days = (complete.select("customer_id", "order_date").distinct().join(groups.select("customer_id", "group_id"), "customer_id")
+            .select("group_id", "order_date").distinct())
+    gap = F.date_diff("order_date", F.lag("order_date").over(Window.partitionBy("group_id").orderBy("order_date")))
+    rhythm = (days.withColumn("gap", gap).groupBy("group_id")
+              .agg(F.max("order_date").alias("last_purchase"), F.median("gap").alias("usual_gap"), F.count(F.lit(1)).alias("days")).filter("days >= 3"))
+    away = rhythm.withColumn("days_away", F.date_diff(F.lit(latest).cast("date"), "last_purchase"))
+    return (away.filter(F.col("days_away") > F.lit(k) * F.col("usual_gap")).join(master, "group_id")
+            .select("group_id", "customer_name", "email", "phone", "last_purchase", "usual_gap", "days_away", "gross"))
+
+
 def contact_keys(customers: DataFrame) -> DataFrame:
     """(customer_id, key) edges: normalised email and last-10-digit phone."""
     email = F.lower(strip_ws(F.col("email")))

@@ -179,14 +179,28 @@ def recapture_worklist(runs: DataFrame, uuids: DataFrame, matched: DataFrame) ->
                     F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), F.col("last_run.run_id").alias("last_run_id")))
 
 
+def order_page_links(orders: DataFrame, parsed_pages: DataFrame) -> DataFrame:
+    """(order_uuid, order_id): which page UUIDs belong to which orders, by the stored order or by a page that shows its number."""
+    return (orders.select("order_uuid", "order_id").unionByName(parsed_pages.select("order_uuid", "order_id"))
+            .filter(F.col("order_uuid").isNotNull() & F.col("order_id").isNotNull()).distinct())
+
+
+def window_leakage(orders: DataFrame, parsed_pages: DataFrame, capped: DataFrame, windows: DataFrame) -> DataFrame:
+    """Capped UUIDs whose order was placed outside the run's date window, which the site should have filtered out."""
+    dated = orders.filter(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    return (capped.select("run_id", "order_uuid").distinct().join(order_page_links(orders, parsed_pages), "order_uuid").join(dated, "order_id")
+            .join(windows.select("run_id", "window_start", "window_end"), "run_id")
+            .filter((F.col("order_date") < F.col("window_start")) | (F.col("order_date") > F.col("window_end")))
+            .select("run_id", "order_uuid", "order_id", "order_date", "window_start", "window_end"))
+
+
 def orders_missing_pages(in_window: DataFrame, orders: DataFrame, parsed_pages: DataFrame, capped: DataFrame, windows: DataFrame) -> DataFrame:
     """Orders inside a run's window (``in_window``) that none of its capped UUIDs reached.
 
     UUIDs and orders are many to many: an order has the UUID it was stored with and those of
     all pages that show its number.  ``at_cap`` says that the run's cap may have cut the order off.
     """
-    known = (orders.select("order_uuid", "order_id").unionByName(parsed_pages.select("order_uuid", "order_id"))
-             .filter(F.col("order_uuid").isNotNull() & F.col("order_id").isNotNull()).distinct())
+    known = order_page_links(orders, parsed_pages)
     reached = capped.select("run_id", "order_uuid").join(known, "order_uuid").select("run_id", "order_id").distinct()
     sizes = capped.groupBy("run_id").agg(F.count(F.lit(1)).alias("capped"))
     full = windows.join(sizes, "run_id", "left").select("run_id", (F.coalesce("capped", F.lit(0)) == F.col("cap")).alias("at_cap"))

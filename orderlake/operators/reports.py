@@ -8,10 +8,12 @@ default, so the null placement is explicit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.functions.text import utc_date
+from orderlake.operators.feed import ARRIVAL_ORDER
 
 # Reference SQL (DuckDB dialect) stating what each report returns, over tables
 # registered under their names; tests compare the DataFrame results with these.
@@ -104,3 +106,39 @@ def product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
                  F.min("order_date").alias("first_sold"),
                  F.max("order_date").alias("last_sold"))
             .orderBy(F.col("total_revenue").desc_nulls_first()))
+
+
+def revenue_restatements(stored: DataFrame, exports: DataFrame) -> DataFrame:
+    """How the daily revenue of each store changed from one day of received exports to the next.
+
+    ``exports`` are typed export rows.  An order's date and store are fixed when it is first known;
+    its status and amount are those of its last row.  So each order has one state per day it was
+    delivered on, and only the differences between its states are added up, instead of
+    the whole report for every day.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    fixed, moving = ("order_date", "store_name"), ("status", "gross_sales")
+    daily = (exports.groupBy("order_id", utc_date(F.col("received_at")).alias("known_on"))
+             .agg(F.min(F.struct(arrival, *fixed)).alias("first"), F.max(F.struct(arrival, *moving)).alias("last"))
+             .select("order_id", "known_on", *[f"first.{c}" for c in fixed], *[f"last.{c}" for c in moving]))
+    states = stored.select("order_id", F.lit(None).cast("date").alias("known_on"), *fixed, *moving).unionByName(daily)
+
+    of_order = Window.partitionBy("order_id").orderBy("known_on")  # stored orders first: their day is NULL
+    complete = F.col("status").eqNullSafe("Complete")
+    priced = complete & F.col("gross_sales").isNotNull()
+    counted = F.struct(complete.cast("int").alias("orders"), priced.cast("int").alias("priced"),
+                       F.when(priced, F.col("gross_sales")).otherwise(0).cast("decimal(20,2)").alias("gross"))
+    home = F.first(F.struct(*fixed)).over(of_order)
+    changes = states.select("order_id", "known_on", home.alias("home"), counted.alias("now")).withColumn("was", F.lag("now").over(of_order))
+    parts = ("orders", "priced", "gross")
+    moved = changes.groupBy("home.order_date", "home.store_name", "known_on").agg(
+        *[F.sum(F.col(f"now.{p}") - F.coalesce(f"was.{p}", F.lit(0))).alias(p) for p in parts])
+
+    of_group = Window.partitionBy("order_date", "store_name").orderBy("known_on")
+    totals = moved.select("order_date", "store_name", "known_on", *[F.sum(p).over(of_group).alias(p) for p in parts])
+    gross = F.when(F.col("priced") > 0, F.col("gross")).cast("decimal(20,2)")
+    figures = totals.select("known_on", "order_date", "store_name", F.col("orders").cast("long").alias("orders_after"), gross.alias("gross_after"))
+    before = figures.select("*", F.coalesce(F.lag("orders_after").over(of_group), F.lit(0)).cast("long").alias("orders_before"),
+                            F.lag("gross_after").over(of_group).alias("gross_before"))
+    return (before.filter(F.col("known_on").isNotNull() & ((F.col("orders_before") != F.col("orders_after")) | ~F.col("gross_before").eqNullSafe(F.col("gross_after"))))
+            .select("known_on", "order_date", "store_name", "orders_before", "orders_after", "gross_before", "gross_after"))

@@ -17,6 +17,7 @@ from orderlake.plans import feed as feed_plans
 from orderlake.plans import ingest as ingest_plans
 from orderlake.plans.capture import capture_views
 from orderlake.plans.page_store import default_store, parsed_page_store
+from orderlake.plans.staging import stage
 from orderlake.sources import tables
 
 # ------------------------------------------------------------ stored tables
@@ -198,6 +199,25 @@ def run_window_orders_missing_pages(spark, base_dir, store_dir: str | None = Non
     return discovery.orders_missing_pages(analytics.filter_date_window(orders, windows), orders, pages, capped, windows)
 
 
+def run_window_leakage(spark, base_dir, store_dir: str | None = None):
+    """Per run of either delivery, capped pages whose order lies outside the run's date window."""
+    pages = parsed_page_store(spark, base_dir, store_dir)
+    capped = default_store(spark, base_dir, store_dir).read("matched")
+    return discovery.window_leakage(current_orders(spark, base_dir), pages, capped,
+                                    discovery.resolve_date_window(tables.both_deliveries(spark, base_dir, "runs")))
+
+
+def revenue_restatements(spark, base_dir):
+    return reports.revenue_restatements(tables.stored_orders(spark, base_dir), feed_plans.scan_order_feed(spark, base_dir))
+
+
+def overdue_customers(spark, base_dir, k: float = 3.0):
+    """Regular customers who have stayed away far longer than usual, to win back."""
+    customers, orders = current_customers(spark, base_dir), current_orders(spark, base_dir)
+    groups = stage(spark, customer_ops.identity_groups(spark, customers))
+    return customer_ops.overdue_customers(customer_ops.customer_master(groups, customers, orders), groups, orders, k)
+
+
 def customer_identity_resolution(spark, base_dir):
     return customer_ops.identity_groups(spark, current_customers(spark, base_dir))
 

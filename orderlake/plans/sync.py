@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators import feed as feed_ops
-from orderlake.operators import ingest, merges, reports
+from orderlake.operators import ingest, merges, repairs, reports
 from orderlake.plans.ingest import apply_stored_runs
 from orderlake.plans.page_store import default_store
 from orderlake.plans.setup import ensure_table
@@ -27,6 +27,8 @@ from orderlake.plans.staging import stage
 from orderlake.sources import storage, tables
 
 TABLES = {"orders": "stored_orders", "customers": "stored_customers", "items": "stored_items"}
+#: Ids of the orders that a repair dropped; only sittings that repair the tables have this part.
+REPAIRED = "dropped_doubles"
 
 
 @dataclass
@@ -48,10 +50,17 @@ class Sittings:
         return self.spark.read.schema(schemas.TABLE_SCHEMAS[TABLES[name]]).parquet(f"{done[-1]}/{name}")
 
     def history(self, name: str) -> DataFrame | None:
-        """``counters``, ``feed_quarantine``, ``page_quarantine`` or ``applied`` of all sittings."""
-        parts = [self.spark.read.parquet(f"{sitting}/{name}") for sitting in self.done()]
+        """``counters``, ``feed_quarantine``, ``page_quarantine`` or ``applied`` of all sittings that applied something."""
+        parts = [self.spark.read.parquet(f"{sitting}/{name}") for sitting in self.done() if storage.exists(self.spark, f"{sitting}/{name}")]
         return reduce(DataFrame.unionByName, parts) if parts else None
 
+    def add(self, parts: dict[str, DataFrame]) -> None:
+        """Write the next sitting; it counts once all its parts are there."""
+        sitting = f"{self.root}/sitting={len(self.done()):06d}"
+        for name, table in parts.items():
+            storage.write_parquet(table, f"{sitting}/{name}")
+        storage.write_marker(self.spark, sitting)
+
 
 def sittings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> Sittings:
     """The sittings in ``out_dir``; without it, in a folder that lasts as long as the application's work folder."""
@@ -95,13 +104,38 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None, unt
         "feed_quarantine": rejects.distinct(), "page_quarantine": after_runs["quarantine"],
         "applied": spark.createDataFrame([(last,)], "last_received timestamp"),
     }
-    sitting = f"{past.root}/sitting={len(past.done()):06d}"
-    for name, table in result.items():
-        storage.write_parquet(table, f"{sitting}/{name}")
-    storage.write_marker(spark, sitting)
+    past.add(result)
     return past.table(base_dir, "orders")
 
 
+def repair_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> Sittings:
+    """Bring the tables up to date, then mend orders and items in a sitting of its own, from which later loads start.
+
+    A sitting that is already mended is left as it is.  Without ``out_dir`` the work is kept apart
+    from that of :func:`sync_all`, whose tables then stay as loading left them.
+    """
+    past = sittings(spark, base_dir, out_dir or f"{sittings(spark, base_dir).root}-repaired")
+    sync_all(spark, base_dir, past.root)
+    if past.done() and storage.exists(spark, f"{past.done()[-1]}/{REPAIRED}"):
+        return past
+    exports, _ = feed_ops.scan_order_feed(tables.order_feed(spark, base_dir))
+    before, customers, items = (past.table(base_dir, name) for name in TABLES)
+    orders = stage(spark, repairs.repair_orders(before, exports))
+    dropped = before.join(orders.select("order_id"), "order_id", "left_anti").select("order_id")
+    past.add({"orders": orders, "customers": customers, "items": repairs.repair_item_orders(items, orders), REPAIRED: dropped})
+    return past
+
+
+def repair_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The orders table with the gaps that loading leaves filled from the export, and without doubles."""
+    return repair_tables(spark, base_dir, out_dir).table(base_dir, "orders")
+
+
+def repair_item_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The items table with items of missing or unknown order number tied to their order."""
+    return repair_tables(spark, base_dir, out_dir).table(base_dir, "items")
+
+
 #: What the control totals of a report add up, and its latest date.
 CONTROLS = {
     "orders_enriched": ("gross_sales", "order_date"),
