@@ -5,21 +5,22 @@ empty text where its piece of the text ends.  Only these longest windows are cou
 Spark's ROLLUP then sums them over ever shorter prefixes, which gives the counts of
 all shorter phrases and of single words.
 
-Most windows of a corpus are unique and belong to no frequent phrase.  So words and pairs of
+Most windows of a corpus are unique and belong to no frequent phrase.  So words, pairs and triples of
 neighbours are counted first, in a table of fixed size in which several may share a cell.  Where a
-cell stays below the least count, no frequent phrase can hold the word or span the pair: windows end
-there, and few different ones remain.  A cell counts at least what its words and pairs do, so no phrase is lost.
+cell stays below the least count, no frequent phrase can hold what it counts: windows end
+there, and few different ones remain.  A cell counts at least what each of its entries does, so no phrase is lost.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.shipping import ensure_on_executors
@@ -33,8 +34,10 @@ LONGEST = 5
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b"\t "
 ENDS_PIECE, PARTS_WORDS = (np.isin(np.arange(256), list(b)) for b in (PIECE_ENDS, PIECE_ENDS + BLANKS))
 PIECE_END = re.compile(b"[" + re.escape(PIECE_ENDS) + b"]")
-#: Cells in which words and pairs are counted; their flags take an eighth as many bytes.
+#: Cells in which words, pairs and triples are counted; their flags take an eighth as many bytes.
 CELLS = 1 << 24
+#: Cells that share a row while they are counted, and a number afterwards.
+FLAGS = 32
 #: Bytes of text read at a time.
 CHUNK_BYTES = 1_500_000
 EXACT = "decimal(38,0)"
@@ -54,17 +57,19 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 at = end
 
 
-def _words(lang: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, own, pairs): the words of a chunk, the cell of each, and that of each with the next word of its piece, -1 at its end."""
+def _words(lang: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """(starts, ends, cells): the words of a chunk, and the cells of each alone, with the next and with the next two; -1 where its piece ends before."""
     parts = PARTS_WORDS[data]
     starts = np.flatnonzero(~parts & np.append(True, parts[:-1]))
     ends = np.flatnonzero(~parts & np.append(parts[1:], True)) + 1
     keys = mix(word_keys(data, starts, ends)) + np.uint64(hash_of(lang))
     piece = np.cumsum(ENDS_PIECE[data])[starts]
-    own, pairs = (mix(keys) % np.uint64(CELLS)).astype(np.int64), np.full(len(starts), -1)
-    joined = np.flatnonzero(piece[:-1] == piece[1:])
-    pairs[joined] = (mix(keys[joined] * np.uint64(3) + keys[joined + 1]) % np.uint64(CELLS)).astype(np.int64)
-    return starts, ends, own, pairs
+    cells, joined = [(mix(keys) % np.uint64(CELLS)).astype(np.int64)], keys
+    for more in (1, 2):
+        joined = mix(joined[:-1] * np.uint64(3) + keys[more:])
+        found = np.where(piece[:-more] == piece[more:], (joined % np.uint64(CELLS)).astype(np.int64), -1)
+        cells.append(np.append(found, np.full(min(more, len(starts)), -1)))
+    return starts, ends, cells
 
 
 def hash_of(lang: str) -> int:
@@ -74,53 +79,66 @@ def hash_of(lang: str) -> int:
 
 
 def frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
-    """A flag for each cell whose words and pairs occur ``least`` times or more, 32 to a number."""
+    """A flag for each cell whose words, pairs and triples occur ``least`` times or more, ``FLAGS`` to a number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(CELLS, np.int32)
         for lang, data in _chunks(batches):
-            cells = np.concatenate(_words(lang, data)[2:])
-            cells, n = np.unique(cells[cells >= 0], return_counts=True)
-            totals[cells] = np.minimum(totals[cells] + n, least)  # more than enough needn't be counted
-        used = np.flatnonzero(totals)
-        for at in range(0, len(used), 1 << 20):
-            part = used[at:at + (1 << 20)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(totals[part])], ["cell", "n"])
-
-    flags = (texts.mapInArrow(count, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-             .groupBy(F.expr("cell div 32").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cell % 32)")).alias("flags")))
-    held = np.zeros(CELLS // 32, np.uint32)
-    found = flags.toPandas()  # as many rows as the table has numbers at most, whatever the corpus holds
+            cells = np.concatenate(_words(lang, data)[2])
+            cells = cells[cells >= 0]
+            np.add.at(totals, cells, np.int32(1))
+            totals[cells] = np.minimum(totals[cells], least)  # more than enough needn't be counted
+        rows = totals.reshape(-1, FLAGS)
+        used = np.flatnonzero(rows.any(axis=1))
+        for at in range(0, len(used), 1 << 16):
+            part = used[at:at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(pa.array(c) for c in rows[part].T.copy())], ["at", *counts])
+
+    counts = [f"n{k}" for k in range(FLAGS)]
+    summed = texts.mapInArrow(count, "at int, " + ", ".join(f"{c} int" for c in counts)).groupBy("at").agg(*[F.sum(c).alias(c) for c in counts])
+    flags = summed.select("at", reduce(Column.bitwiseOR, [F.when(F.col(c) >= least, F.lit(1 << k)).otherwise(0).cast("long") for k, c in enumerate(counts)]).alias("flags"))
+    held = np.zeros(CELLS // FLAGS, np.uint32)
+    found = flags.where("flags <> 0").toPandas()  # as many rows as the table has numbers at most, whatever the corpus holds
     held[found["at"]] = found["flags"]
     return held
 
 
-def _runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(lang, run, n): neighbouring words that may belong to frequent phrases, parted by spaces, and how often each run occurs in its chunk.
+def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(lang, window, n): the words from each word on that may belong to one frequent phrase, parted by spaces, and how often they occur in a chunk.
 
-    Rare words give empty runs.
+    Rare words open empty windows.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def flagged(cells: np.ndarray) -> np.ndarray:
-        return (shared.value[cells // 32] >> (cells % 32).astype(np.uint32)) & 1 == 1
+        return (cells >= 0) & ((shared.value[cells // FLAGS] >> (cells % FLAGS).astype(np.uint32)) & 1 == 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, data in _chunks(batches):
-            starts, ends, own, pairs = _words(lang, data)
+            starts, ends, cells = _words(lang, data)
             if not len(starts):
                 continue
-            common = flagged(own)
-            together = (pairs >= 0) & flagged(pairs) & common & np.append(common[1:], False)
-            sizes = np.where(common, ends - starts, 0) + 1
+            word, pair, triple = (flagged(c) for c in cells)
+            following = lambda flags, k=1: np.append(flags[k:], np.zeros(min(k, len(flags)), bool))
+            pair &= word & following(word)
+            triple &= pair & following(pair)
+            length = word.astype(np.int64) + pair
+            held = np.ones(len(word), bool)
+            for k in range(LONGEST - 2):  # each word beyond the second takes one more triple
+                held &= following(triple, k)
+                length += held
+            sizes = ends - starts + 1
             after = np.cumsum(sizes)  # each word is copied with the byte behind it, which becomes a space
             text = gather_ragged(np.append(data, np.uint8(0x20)), starts, sizes)
             text[after - 1] = 0x20
-            bounds = np.append(0, after[~together]).astype(np.int64)
-            runs = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(text))
-            found = pc.value_counts(runs)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), found.field(0).cast(pa.string()), found.field(1)], ["lang", "run", "n"])
+            first = after - sizes
+            last = after[np.arange(len(starts)) + np.maximum(length, 1) - 1] - 1
+            spans = np.where(length > 0, last - first, 0)
+            bounds = np.append(0, np.cumsum(spans)).astype(np.int64)
+            windows = pa.LargeStringArray.from_buffers(len(spans), pa.py_buffer(bounds), pa.py_buffer(gather_ragged(text, first, spans)))
+            found = pc.value_counts(windows)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), found.field(0).cast(pa.string()), found.field(1)], ["lang", "window", "n"])
 
-    return texts.mapInArrow(read, "lang string, run string, n long")
+    return texts.mapInArrow(read, "lang string, window string, n long")
 
 
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100) -> DataFrame:
@@ -131,15 +149,17 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     ensure_on_executors(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
-    words = F.split(F.rtrim("run"), " ")
-    # Shorter lists are padded by null where others still have words.
-    lead = F.arrays_zip(*[F.slice(words, k, F.size(words)) for k in range(1, LONGEST + 1)])
-    windows = (_runs(texts, frequent_cells(texts, least)).select("lang", "n", F.inline(lead)).toDF("lang", "n", *columns)
-               .fillna("", columns).groupBy("lang", *columns).agg(F.sum("n").alias("n")))
-    # Columns that the rollup sums over are null, those beyond the end of a piece empty.
-    summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("n")).where("lang is not null")
-    held = F.array_compact(F.array(*columns))
-    return summed.where(F.when(F.col("w1").isNull(), True).otherwise((F.col("n") >= least) & ~F.array_contains(held, ""))).select("lang", held.alias("words"), "n")
+    words = F.split("window", " ")
+    padded = [F.coalesce(F.get(words, F.lit(k)), F.lit("")).alias(c) for k, c in enumerate(columns)]
+    windows = stage(docs.sparkSession, _windows(texts, frequent_cells(texts, least)).select("lang", "n", *padded)
+                    .groupBy("lang", *columns).agg(F.sum("n").alias("n")))
+    # The longest phrases are counted by now; the rollup sums them over shorter prefixes.
+    longest = windows.where((F.col("n") >= least) & (F.col(columns[-1]) != "")).select("lang", F.array(*columns).alias("words"), "n")
+    # Columns that the rollup sums over are null, those beyond the end of a window empty.
+    shorter = windows.rollup("lang", *columns[:-1]).agg(F.sum("n").alias("n")).where("lang is not null")
+    held = F.array_compact(F.array(*columns[:-1]))
+    wanted = F.when(F.col("w1").isNull(), True).otherwise((F.col("n") >= least) & ~F.array_contains(held, ""))
+    return shorter.where(wanted).select("lang", held.alias("words"), "n").unionByName(longest)
 
 
 def collocations(counts: DataFrame, top: int = 2000) -> DataFrame:
