@@ -17,6 +17,7 @@ from orderlake import schemas
 from orderlake.operators import discovery, ingest
 from orderlake.plans.capture import CaptureViews, capture_views
 from orderlake.plans.page_store import PageStore, default_store
+from orderlake.plans.staging import stage
 from orderlake.sources import storage, tables
 
 
@@ -47,6 +48,7 @@ def apply(spark: SparkSession, base_dir: str, run_id: int | None = None,
     if run_id is not None:
         ids = v.runs.filter(F.col("run_id") == F.lit(run_id)).select("run_id")
         runs, pages, matched = _restrict(v, ids)
+    matched, pages = stage(spark, matched), stage(spark, pages)  # all five results read them
     result = ingest.apply_runs(orders, customers, items, runs, pages, matched, cumulative)
     result["quarantine"] = discovery.quarantine_failed_pages(matched)
     return result
