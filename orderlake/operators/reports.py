@@ -8,6 +8,8 @@ default, so the null placement is explicit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,11 @@ ORDER BY total_revenue DESC NULLS FIRST
 """
 
 
+# What the daily report adds up, by the name of each sum.
+DAILY_AMOUNTS = {"gross_revenue": "gross_sales", "items_revenue": "order_items_total",
+                 "total_tax": "excise_tax + sales_tax", "total_discounts": "discount_total"}
+
+
 def complete_orders(orders: DataFrame) -> DataFrame:
     """Orders whose status is exactly 'Complete' (case and spaces matter)."""
     return orders.filter(F.col("status") == "Complete")
@@ -89,6 +96,32 @@ def daily_summary(orders: DataFrame) -> DataFrame:
                      F.col("store_name").asc_nulls_last()))
 
 
+def daily_parts(orders: DataFrame, sign: int = 1) -> DataFrame:
+    """The daily report of ``orders`` in parts that can be added up: order counts, sums, and how many values each sum has.
+
+    With ``sign`` -1 they take the orders out of a report again.
+    """
+    sums = [F.struct(F.coalesce(F.sum(F.expr(amount)) * sign, F.lit(0)).cast("decimal(38,2)").alias("sum"),
+                     (F.count(F.expr(amount)) * sign).alias("values")).alias(name) for name, amount in DAILY_AMOUNTS.items()]
+    return complete_orders(orders).groupBy("order_date", "store_name").agg((F.count(F.lit(1)) * sign).alias("total_orders"), *sums)
+
+
+def combine_daily_parts(*parts: DataFrame) -> DataFrame:
+    """The parts of all orders behind ``parts``; days that are left without orders go."""
+    sums = [F.struct(F.sum(f"{name}.sum").cast("decimal(38,2)").alias("sum"), F.sum(f"{name}.values").alias("values")).alias(name) for name in DAILY_AMOUNTS]
+    return (reduce(DataFrame.unionByName, parts).groupBy("order_date", "store_name")
+            .agg(F.sum("total_orders").alias("total_orders"), *sums).filter(F.col("total_orders") > 0))
+
+
+def daily_summary_of_parts(parts: DataFrame) -> DataFrame:
+    """What :func:`daily_summary` returns for the orders behind ``parts``."""
+    total = lambda name: F.when(F.col(f"{name}.values") > 0, F.col(f"{name}.sum"))
+    amounts = [total(name).cast("decimal(21,2)" if name == "total_tax" else "decimal(20,2)").alias(name) for name in DAILY_AMOUNTS]
+    mean = total("gross_revenue").cast("double") / F.nullif(F.col("gross_revenue.values"), F.lit(0))
+    return (parts.select("order_date", "store_name", "total_orders", *amounts, mean.alias("avg_order_value"))
+            .orderBy(F.col("order_date").desc_nulls_first(), F.col("store_name").asc_nulls_last()))
+
+
 def product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Units, revenue, price and first/last sale date per product variant.
 

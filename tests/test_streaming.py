@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -44,7 +44,7 @@ def test_feed_stream_equals_batch_load(spark, sf0001, scratch):
     stream = feed_stream.feed_file_stream(spark, src, "*.parquet", max_files_per_trigger=3)
     feed_stream.run_feed_stream(spark, stream, initial, root)
 
-    got = feed_stream.current_table(spark, root, "orders")
+    got = feed_stream.current_orders(spark, root, initial)
     valid, _ = feed_ops.scan_order_feed(feed)
     expected = merges.upsert_orders(initial, valid, feed.agg(F.max("received_at")).first()[0])
     assert_same_rows([tuple(r) for r in got.select(NO_SYNC).collect()],
@@ -65,7 +65,7 @@ def test_exports_without_columns(spark, sf0001, scratch):
     initial = tables.stored_orders(spark, sf0001)
     pq.write_table(feed.drop_columns(["status"]), os.path.join(src, "a.parquet"))
     feed_stream.run_feed_stream(spark, feed_stream.feed_file_stream(spark, src), initial, out)
-    assert_same_rows([tuple(r) for r in feed_stream.current_table(spark, out, "orders", initial).collect()], [tuple(r) for r in initial.collect()])
+    assert_same_rows([tuple(r) for r in feed_stream.current_orders(spark, out, initial).collect()], [tuple(r) for r in initial.collect()])
     assert [r["missing_columns"] for r in spark.read.parquet(f"{out}/refused").collect()] == [["status"]]
 
     # An optional column may be absent, in a stream and in a batch load.
@@ -74,10 +74,42 @@ def test_exports_without_columns(spark, sf0001, scratch):
     valid, _ = feed_ops.scan_order_feed(tables.order_feed(spark, src))
     expected = merges.upsert_orders(initial, valid, None)
     assert valid.filter("discount_code is not null").count() == 0 and valid.count() > 0
-    assert_same_rows([tuple(r) for r in feed_stream.current_table(spark, out, "orders").select(NO_SYNC).collect()],
+    assert_same_rows([tuple(r) for r in feed_stream.current_orders(spark, out, initial).select(NO_SYNC).collect()],
                      [tuple(r) for r in expected.select(NO_SYNC).collect()])
 
 
+def test_batch_writes_only_the_buckets_it_touches(spark, sf0001, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "state")
+    os.makedirs(src)
+    feed = tables.order_feed(spark, sf0001)
+    valid, _ = feed_ops.scan_order_feed(feed)
+    initial = tables.stored_orders(spark, sf0001)
+    pq.write_table(feed.toArrow(), os.path.join(src, "a.parquet"))
+    feed_stream.run_feed_stream(spark, feed_stream.feed_file_stream(spark, src), initial, out, buckets=8)
+    before = feed_stream.bucket_writers(spark, out)
+    assert set(before) == set(range(8))
+
+    # A later row completes or cancels one order of the report.
+    row = valid.filter("order_date is not null and gross_sales > 0").orderBy("order_id").first()
+    old = feed_stream.current_orders(spark, out, initial).filter(F.col("order_id") == row["order_id"]).first()["status"]
+    late = (feed.filter((F.col("feed_file") == row["feed_file"]) & (F.col("line_no") == row["line_no"])).limit(1)
+            .withColumns({"received_at": F.lit("2100-01-01 00:00:00").cast("timestamp"), "status": F.lit("Canceled" if old == "Complete" else "Complete")}))
+    pq.write_table(late.toArrow(), os.path.join(src, "b.parquet"))
+    feed_stream.run_feed_stream(spark, feed_stream.feed_file_stream(spark, src), initial, out, buckets=8)
+    after = feed_stream.bucket_writers(spark, out)
+    assert sum(after[b] != before[b] for b in after) == 1
+    assert [d for d in os.listdir(f"{out}/orders/v={max(after.values()):012d}") if d.startswith("bucket=")] == [f"bucket={b}" for b in after if after[b] != before[b]]
+
+    whole = feed_stream.current_orders(spark, out, initial)
+    assert whole.count() == whole.select("order_id").distinct().count()
+    summary = spark.read.parquet(feed_stream.latest_version(spark, out, "daily_summary"))
+    expected = reports.daily_summary(whole)
+    assert summary.dtypes == expected.dtypes
+    assert_same_rows([tuple(r) for r in summary.collect()], [tuple(r) for r in expected.collect()])
+    with pytest.raises(ValueError, match="new folder"):
+        feed_stream.run_feed_stream(spark, feed_stream.feed_file_stream(spark, src), initial, out, buckets=9)
+
+
 def test_registered_page_stream_reads_files_and_folders(spark, sf0001, scratch):
     for name in ("ingest_runs", "list_pages", "stored_orders", "stored_customers", "stored_items"):
         os.symlink(tables.table_path(sf0001, name), tables.table_path(scratch, name))
