@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from orderlake import schemas
 from orderlake.functions.shipping import ensure_on_executors
-from orderlake.functions.text import INTEGER_SYNTAX, parse_amount
+from orderlake.functions.text import INTEGER_SYNTAX, parse_amount, utc_date
+from orderlake.plans.staging import stage
 
 ARRIVAL_ORDER = ["received_at", "feed_file", "line_no"]
 
@@ -117,11 +118,15 @@ def scan_order_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def feed_duplicate_rows(feed: DataFrame) -> DataFrame:
-    """Groups of export rows identical in every column, delivered two or more times."""
-    cols = feed.columns
-    return (feed.groupBy(*cols).count()
-            .filter(F.col("count") >= 2)
-            .select("feed_file", "line_no", "order_id", F.col("count").alias("copies")))
+    """Groups of export rows identical in every column, delivered two or more times.
+
+    The order's values, records and notes included, are compared by their SHA-256, so only short rows are shuffled.
+    """
+    place = ["feed_file", "line_no", "received_at", "order_id"]
+    values = F.to_json(F.struct(*[c for c in feed.columns if c not in place]))
+    return (feed.groupBy(*place, F.sha2(values, 256).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") >= 2)
+            .select("feed_file", "line_no", "order_id", "copies"))
 
 
 def late_feed_rows(feed: DataFrame) -> DataFrame:
@@ -141,31 +146,47 @@ def late_feed_rows(feed: DataFrame) -> DataFrame:
             .select("feed_file", "line_no", "order_id", "received_at", "newer_received_at"))
 
 
+def _status_versions(valid: DataFrame) -> DataFrame:
+    """Each change of an order's status: order_id, version, status, valid_from and ``next`` (received_at and status of the next change).
+
+    A large share of all rows may carry one id, such as a blank one.  So changes are found
+    within each day of arrivals, and across days one row per order and day is compared.
+    """
+    day = F.coalesce(utc_date(F.col("received_at")), F.lit("0001-01-01").cast("date"))
+    in_day = Window.partitionBy("order_id", "day").orderBy(*ARRIVAL_ORDER)
+    rows = valid.select("order_id", "status", *ARRIVAL_ORDER).distinct().withColumn("day", day)
+    changes = (rows.withColumns({"before": F.lag("status").over(in_day), "row": F.row_number().over(in_day)})
+               .filter((F.col("row") == 1) | ~F.col("status").eqNullSafe(F.col("before"))))
+    state = F.struct("received_at", "status")
+    changes = stage(valid.sparkSession, changes.select("order_id", "day", "status", "received_at", F.row_number().over(in_day).alias("n"),
+                                                       F.lead(state).over(in_day).alias("next")))
+
+    # A day that begins with the status the last one ended with has one change less.
+    days = changes.groupBy("order_id", "day").agg(
+        F.count(F.lit(1)).alias("changes"), F.max_by("status", "n").alias("last_status"),
+        F.max(F.when(F.col("n") == 1, state)).alias("first"), F.max(F.when(F.col("n") == 2, state)).alias("second"))
+    by_day = Window.partitionBy("order_id").orderBy("day")
+    later = Window.partitionBy("order_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    repeats = (F.row_number().over(by_day) > 1) & F.col("first.status").eqNullSafe(F.lag("last_status").over(by_day))
+    days = (days.withColumn("repeats", repeats.cast("int"))
+            .withColumns({"earlier": F.coalesce(F.sum(F.col("changes") - F.col("repeats")).over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+                          "following": F.last(F.when(F.col("repeats") == 1, F.col("second")).otherwise(F.col("first")), ignorenulls=True).over(later)})
+            .select("order_id", "day", "repeats", "earlier", "following"))
+    return (changes.join(days, ["order_id", "day"]).filter(F.col("n") > F.col("repeats"))
+            .select("order_id", (F.col("earlier") + F.col("n") - F.col("repeats")).cast("int").alias("version"), "status",
+                    F.col("received_at").alias("valid_from"), F.coalesce("next", "following").alias("next")))
+
+
 def order_status_history(valid: DataFrame) -> DataFrame:
     """Versioned status history per order from valid export rows in arrival order."""
-    rows = valid.select("order_id", "status", *ARRIVAL_ORDER).distinct()
-    w = Window.partitionBy("order_id").orderBy(*ARRIVAL_ORDER)
-    starts = (rows.withColumn("prev", F.lag("status").over(w))
-              .withColumn("rn", F.row_number().over(w))
-              .filter((F.col("rn") == 1) | ~F.col("status").eqNullSafe(F.col("prev"))))
-    wv = Window.partitionBy("order_id").orderBy(*ARRIVAL_ORDER)
-    return (starts.select(
-        "order_id",
-        F.row_number().over(wv).cast("int").alias("version"),
-        "status",
-        F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(wv).alias("valid_to"))
-        .withColumn("is_current", F.col("valid_to").isNull()))
-
-
-def order_status_transitions(history: DataFrame) -> DataFrame:
-    """Counts of moves between consecutive status versions."""
-    w = Window.partitionBy("order_id").orderBy("version")
-    pairs = (history.select("order_id", F.col("status").alias("from_status"),
-                            F.lead("status").over(w).alias("to_status"),
-                            F.lead("version").over(w).alias("next_version"))
-             .filter(F.col("next_version").isNotNull()))
-    return (pairs.groupBy("from_status", "to_status")
+    return _status_versions(valid).select("order_id", "version", "status", "valid_from", F.col("next.received_at").alias("valid_to"),
+                                          F.col("next").isNull().alias("is_current"))
+
+
+def order_status_transitions(valid: DataFrame) -> DataFrame:
+    """Counts of moves between consecutive status versions of the orders in valid export rows."""
+    return (_status_versions(valid).filter(F.col("next").isNotNull())
+            .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("order_id").alias("orders")))
 

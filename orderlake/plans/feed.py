@@ -51,7 +51,7 @@ def order_status_history(spark, base_dir):
 
 
 def order_status_transitions(spark, base_dir):
-    return feed_ops.order_status_transitions(order_status_history(spark, base_dir))
+    return feed_ops.order_status_transitions(scan_order_feed(spark, base_dir))
 
 
 def current_orders(spark: SparkSession, base_dir: str, run_ts=None) -> DataFrame:
