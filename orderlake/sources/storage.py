@@ -9,6 +9,7 @@ root is the cluster's shared ``spark.checkpoint.dir`` unless a caller names one.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,15 +110,18 @@ def derived_table(spark: SparkSession, name: str, inputs: list[str], build) -> D
     """A table derived from ``inputs``, written once per application and reused.
 
     The location is named by a fingerprint of the input files, so changed
-    inputs give a new table; ``build()`` returns the DataFrame to write.  With no
+    inputs give a new table; ``build()`` returns the DataFrame to write.  Every
+    attempt has a folder of its own: jobs that need the table at the same time may build it
+    twice, but never remove what another one reads.  With no
     work folder configured the DataFrame is returned unmaterialised.
     """
     try:
         root = work_root(spark)
     except RuntimeError:
         return build()
-    path = f"{root}/orderlake-derived/{name}-{fingerprint(spark, inputs)}"
-    if not committed(spark, path):
-        write_parquet(build(), path)
+    folder = f"{root}/orderlake-derived/{name}-{fingerprint(spark, inputs)}"
+    path = next((f"{folder}/{d}" for d in sorted(list_dirs(spark, folder)) if committed(spark, f"{folder}/{d}")), None)
+    if path is None:
+        path = write_parquet(build(), f"{folder}/{uuid.uuid4().hex}")
         write_marker(spark, path)
     return spark.read.parquet(path)
