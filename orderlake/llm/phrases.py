@@ -40,6 +40,8 @@ CELLS = 1 << 24
 FLAGS = 32
 #: Bytes of text read at a time.
 CHUNK_BYTES = 1_500_000
+#: Counted windows that a task holds before it passes them on.
+HELD_WINDOWS = 1 << 20
 EXACT = "decimal(38,0)"
 
 
@@ -102,8 +104,28 @@ def frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
     return held
 
 
+def _combined(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same counts in fewer rows: a task adds up those of its chunks as long as it can hold them."""
+    def total(tables: list[pa.Table]) -> pa.Table:
+        summed = pa.concat_tables(tables).group_by(["lang", "window"], use_threads=False).aggregate([("n", "sum")])
+        return summed.select(["lang", "window", "n_sum"]).rename_columns(["lang", "window", "n"])
+
+    held, rows = [], 0
+    for batch in counts:
+        held.append(pa.Table.from_batches([batch]))
+        rows += len(batch)
+        if rows >= HELD_WINDOWS:
+            held = [total(held)]
+            rows = len(held[0])
+            if rows > HELD_WINDOWS // 2:
+                yield from held[0].to_batches(max_chunksize=1 << 16)
+                held, rows = [], 0
+    if held:
+        yield from total(held).to_batches(max_chunksize=1 << 16)
+
+
 def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(lang, window, n): the words from each word on that may belong to one frequent phrase, parted by spaces, and how often they occur in a chunk.
+    """(lang, window, n): the words from each word on that may belong to one frequent phrase, parted by spaces, and how often they occur in a part of the texts.
 
     Rare words open empty windows.
     """
@@ -138,7 +160,7 @@ def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             found = pc.value_counts(windows)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), found.field(0).cast(pa.string()), found.field(1)], ["lang", "window", "n"])
 
-    return texts.mapInArrow(read, "lang string, window string, n long")
+    return texts.mapInArrow(lambda batches: _combined(read(batches)), "lang string, window string, n long")
 
 
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100) -> DataFrame:

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from orderlake.llm import phrases
 from orderlake.llm.phrases import document_phrases
 
@@ -62,8 +64,6 @@ def test_phrases_equal_plain_counts(spark, scratch):
 
 
 def test_chunks_end_where_pieces_do(spark, scratch, monkeypatch):
-    import pyarrow as pa
-
     monkeypatch.setattr(phrases, "CHUNK_BYTES", 10)
     batch = pa.RecordBatch.from_pydict({"lang": ["a", "b", "a"], "text": ["one two three four. five", "x", "six seven eight nine ten,"]})
     found = [(lang, data.tobytes()) for lang, data in phrases._chunks([batch])]
@@ -73,3 +73,18 @@ def test_chunks_end_where_pieces_do(spark, scratch, monkeypatch):
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "lang string, text string").write.parquet(f"{scratch}/documents.parquet")
     assert document_phrases(spark, scratch).count() == 0
+
+
+def test_counts_of_chunks_add_up_whatever_a_task_holds(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_WINDOWS", 50)
+    draw, wanted, found, chunks = random.Random(3), Counter(), Counter(), []
+    for _ in range(40):
+        rows = [(draw.choice("ab"), str(draw.randrange(draw.choice([5, 400]))), draw.randrange(1, 9)) for _ in range(17)]
+        chunks.append(pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "window", "n"]))
+        for lang, window, n in rows:
+            wanted[lang, window] += n
+    for batch in phrases._combined(iter(chunks)):
+        for r in batch.to_pylist():
+            found[r["lang"], r["window"]] += r["n"]
+    assert found == wanted
+    assert list(phrases._combined(iter([]))) == []
