@@ -1,10 +1,7 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
-The n-grams of the corpus have one global order, that of their hashes, which is
-cut into fragments.  A document's n-grams in a fragment are its segment; the
-overlap of two documents is counted segment by segment and summed per pair.
-
-The lowest part of the order serves to find candidates.  A document with n
+The n-grams of the corpus have one global order, that of their hashes.  The lowest part of
+it serves to find candidates.  A document with n
 n-grams misses at most ``missing = n * (1 - threshold)`` of them in a partner, so
 of its low n-grams all but ``missing`` must occur elsewhere.  Most documents fail
 this and leave.  Of the rest, only the ``missing + 1`` rarest low n-grams are keys: two
@@ -13,19 +10,20 @@ similar documents share at least one.
 Large groups of near copies are not expanded into pairs.  Each document is first compared
 with one partner, the hub of the key it shares with most others, which connects most
 groups.  Keys whose documents are all connected have nothing left to tell.  The other keys
-tie documents into crowds, and tasks compare all documents of a crowd, block by block, and
-give back links only.  So no link between components is lost.
+tie documents of similar size into crowds, and tasks compare all documents of a crowd, block by
+block, and give back links only.  So no link between components is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.shipping import ensure_on_executors
@@ -35,15 +33,12 @@ from orderlake.llm.components import merge_components, stars
 from orderlake.llm.tables import corpus_table
 from orderlake.plans.staging import stage
 
-#: The order is cut into this many fragments, as a power of two.
-FRAGMENT_BITS = 2
-PIVOTS = np.arange(1, 1 << FRAGMENT_BITS).astype(np.uint64) << np.uint64(64 - FRAGMENT_BITS)
 #: The low part of the order, as a multiple of what a document may miss in a partner.
 LOW_SHARE = 1.5
 #: Bits of the filter that spares texts without candidates a second reading.
 FILTER_BITS = 1 << 22
 #: Most documents and, but for a longer text, n-grams of a block of a crowd.
-BLOCK_DOCUMENTS, BLOCK_GRAMS = 500, 500_000
+BLOCK_DOCUMENTS, BLOCK_GRAMS = 1000, 500_000
 #: Small crowds are compared together, about so many documents at a time.
 CELL_DOCUMENTS = 100
 CHUNK_BYTES = 1_500_000
@@ -115,8 +110,8 @@ def _low_segments(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(read, "id long, n long, digest binary, spare int, low array<long>")
 
 
-def _segments(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(id, fragment, grams) of at least the texts in ``ids``; a small filter of hashed ids spares the others."""
+def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, grams) of at least the texts in ``ids``; a small filter of hashed ids spares the others."""
     place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     found = ids.select(place.alias("p")).groupBy(F.expr("p div 32").alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(p % 32 as int))")).alias("bits"))
     cells = np.zeros(FILTER_BITS // 32, np.int64)
@@ -131,19 +126,17 @@ def _segments(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 yield batch.filter(pa.array((shared.value[p // 32] >> (p % 32).astype(np.uint32)) & 1 == 1))
 
         for part, sets in _set_batches(wanted(), words):
-            rows = [(i, f, s.view(np.int64)) for i, grams in zip(part["id"].to_pylist(), sets)
-                    for f, s in enumerate(np.split(grams, np.searchsorted(grams, PIVOTS))) if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
-                                              pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["id", "fragment", "grams"])
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "grams"])
 
-    return texts.withColumn("place", place).mapInArrow(read, "id long, fragment int, grams array<long>")
+    return texts.withColumn("place", place).mapInArrow(read, "id long, grams array<long>")
 
 
-def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b, n_a, n_b) that are similar: overlaps by fragment, summed per pair."""
-    one, two = (segments.select(F.col("id").alias(side), "fragment", F.col("grams").alias(f"grams_{side}")) for side in "ab")
-    partial = pairs.join(one, "a").join(two, ["b", "fragment"]).withColumn("overlap", F.size(F.array_intersect("grams_a", "grams_b")))
-    return partial.groupBy(*pairs.columns).agg(F.sum("overlap").alias("overlap")).where(f"100 * overlap >= {percent} * (n_a + n_b - overlap)")
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b, n_a, n_b) that are similar."""
+    placed = sets.repartition("id")  # both joins read the same shuffle
+    one, two = (placed.select(F.col("id").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab")
+    counted = pairs.join(one, "a").join(two, "b").select(*pairs.columns, F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
+    return counted.where(f"100 * overlap >= {percent} * (n_a + n_b - overlap)")
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -167,11 +160,11 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _crowd_links(crowds: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def _crowd_links(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b): components connected by similar texts of one crowd; ``crowds`` has (id, crowd, n, comp).
 
     A large crowd is cut into blocks, and a task compares two of them; small crowds share a block.
-    A task counts overlaps by fragment, sums them per pair and returns no more links than it takes to connect what they join.
+    A task returns no more links than it takes to connect what they join.
     """
     cells = F.lit(max(1, crowds.count() // CELL_DOCUMENTS))
     blocks = crowds.groupBy("crowd").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_GRAMS)).alias("blocks"))
@@ -181,20 +174,32 @@ def _crowd_links(crowds: DataFrame, segments: DataFrame, percent: int) -> DataFr
               .select("id", "n", "comp", "crowd", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = rows.drop_duplicates("id")
-        low, high = texts[texts.block == texts.low.iloc[0]], texts[texts.block == texts.high.iloc[0]]
-        overlap, none = np.zeros((len(low), len(high)), np.int64), np.zeros(0, np.int64)
-        if overlap.size:
-            for _, part in rows.groupby("fragment"):
-                grams = dict(zip(part.id, part.grams))
-                overlap += _overlaps([grams.get(i, none) for i in low.id], [grams.get(i, none) for i in high.id])
+        low, high = rows[rows.block == rows.low.iloc[0]], rows[rows.block == rows.high.iloc[0]]
+        overlap = _overlaps(list(low.grams), list(high.grams)) if len(low) and len(high) else np.zeros((len(low), len(high)), np.int64)
         comp_a, comp_b = low.comp.to_numpy()[:, None], high.comp.to_numpy()[None, :]
         union = low.n.to_numpy()[:, None] + high.n.to_numpy()[None, :] - overlap
         a, b = np.nonzero((comp_a != comp_b) & (100 * overlap >= percent * union))
         roots, nodes = stars(comp_a[a, 0], comp_b[0, b])
         return pd.DataFrame({"a": roots, "b": nodes}, dtype="int64")
 
-    return placed.join(segments, "id").groupBy("crowd", "low", "high").applyInPandas(compare, "a long, b long")
+    return placed.join(sets, "id").groupBy("crowd", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def _crowds(held: DataFrame, percent: int) -> DataFrame:
+    """(id, crowd, n, comp): documents to compare with all others of their crowd; ``held`` has (id, n, gram, comp), a row for each key.
+
+    Sizes are cut into bands so wide that similar documents lie in one or in neighbouring ones.  Each
+    document stands in two spans of two bands, and only keys that different components share in a
+    span tie its documents together.  So crowds stay small where keys chain very different documents.
+    """
+    band = F.floor(F.log("n") / math.log(100 / percent) * (1 - 1e-9)) if percent < 100 else F.col("n")
+    placed = held.withColumn("span", F.explode(F.array(band, band + 1))).withColumn("node", F.xxhash64("id", "span"))
+    ties = placed.groupBy("gram", "span").agg(F.min("node").alias("hub"), F.min("comp").alias("least"), F.max("comp").alias("most")).where("least < most")
+    tied = stage(held.sparkSession, placed.join(ties, ["gram", "span"]).groupBy("node", "hub").agg(*[F.first(c).alias(c) for c in ("id", "n", "comp")]))
+    nodes = tied.groupBy("node").agg(*[F.first(c).alias(c) for c in ("id", "n")], F.first("comp").alias("own"))
+    crowds = merge_components(nodes.select(F.col("node").alias("id"), F.col("id").alias("doc"), "n", "own", F.col("node").alias("comp")),
+                              tied.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    return crowds.select(F.col("doc").alias("id"), F.col("comp").alias("crowd"), "n", F.col("own").alias("comp"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,29 +219,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Equal sets are one class, which its smallest id stands for from here on.
     copies = sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
     members = stage(spark, sets.select("id", "n", "digest").join(copies, ["digest", "n"], "left").select("id", "n", F.coalesce("first", "id").alias("first")))
-    grams = (sets.join(members.where("id <> first").select("id"), "id", "left_anti")
-             .select("id", "n", "spare", F.explode("low").alias("gram")))
-    found = grams.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1")
-    rarest = F.array_sort(F.collect_list(F.struct("docs", "gram")))
-    keys = stage(spark, grams.join(found, "gram").groupBy("id", "n", "spare").agg(rarest.alias("shared"))
-                 .where("size(shared) + spare > 0")
+    single = sets.join(members.where("id <> first").select("id"), "id", "left_anti")
+    # Nearly all n-grams are shuffled here, so their rows are short and cross the network once.
+    shared = (single.select("id", F.explode("low").alias("gram")).withColumn("docs", F.count("*").over(Window.partitionBy("gram"))).where("docs > 1")
+              .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("docs", "gram"))).alias("shared")))
+    keys = stage(spark, single.select("id", "n", "spare").join(shared, "id").where("size(shared) + spare > 0")
                  .select("id", "n", F.explode(F.expr("slice(shared, 1, size(shared) + spare).gram")).alias("gram")))
-    segments = stage(spark, _segments(texts, keys.select("id"), words))
+    whole = stage(spark, _sets(texts, keys.select("id"), words))
 
     hubs = keys.groupBy("gram").agg(F.min(F.struct(F.xxhash64("id"), "id", "n")).alias("hub"), F.count("*").alias("docs")).where("docs > 1")
     pairs = (keys.join(hubs, "gram").where("id <> hub.id").select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"))
              .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
              .groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("common"))
              .groupBy("a", "n_a").agg(F.max(F.struct("common", "b", "n_b")).alias("best")).select("a", "n_a", "best.b", "best.n_b"))
-    labels = merge_components(keys.select("id", F.col("id").alias("comp")).distinct(), _links(pairs, segments, percent))
-
-    held = keys.join(labels, "id")
-    open_keys = held.groupBy("gram").agg(F.min("id").alias("hub"), F.min("comp").alias("least"), F.max("comp").alias("most")).where("least < most")
-    held = stage(spark, held.join(open_keys, "gram").select("id", "n", "comp", "hub"))
-    one_each = held.groupBy("id").agg(F.first("n").alias("n"), F.first("comp").alias("comp"))
-    crowds = merge_components(one_each.withColumnRenamed("comp", "own").withColumn("comp", F.col("id")), held.select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    crowds = crowds.select("id", F.col("comp").alias("crowd"), "n", F.col("own").alias("comp"))
-    labels = merge_components(labels, _crowd_links(crowds, segments, percent))
+    labels = merge_components(keys.select("id", F.col("id").alias("comp")).distinct(), _links(pairs, whole, percent))
+    labels = merge_components(labels, _crowd_links(_crowds(keys.join(labels, "id"), percent), whole, percent))
     return (members.join(labels.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("comp", "first").alias("component_id")))
 

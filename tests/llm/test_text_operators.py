@@ -154,6 +154,21 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block, cell):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_texts_of_very_different_size_form_no_crowd(spark):
+    # A chain of texts, each twice as long as the one before and with a key in common with it, and two of similar size.
+    chain = [(k, 50 << k, gram, k) for k in range(6) for gram in (k, k + 1)]
+    alike = [(10, 300, 99, 10), (11, 340, 99, 11)]
+    held = spark.createDataFrame(chain + alike, "id long, n long, gram long, comp long")
+    found = ngram_join._crowds(held, 85).collect()
+    assert {r["id"] for r in found} == {10, 11}
+    assert any({r["id"] for r in found if r["crowd"] == c} == {10, 11} for c in {r["crowd"] for r in found})
+    # All sizes that can be similar at all share a span.
+    sizes = [(a, n) for a in range(20, 400, 7) for n in (a, -(-a * 85 // 100))]
+    pairs = [(2 * k + side, n, k, 2 * k + side) for k, pair in enumerate(zip(sizes[::2], sizes[1::2])) for side, (_, n) in enumerate(pair)]
+    crowds = {r["id"] for r in ngram_join._crowds(spark.createDataFrame(pairs, held.schema), 85).collect()}
+    assert crowds == {p[0] for p in pairs}
+
+
 @pytest.fixture
 def mirrored_words():
     """Two long words with the letters a and b exchanged, whose sums of letters times powers of any odd number agree modulo 2**64."""
