@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import html_facts
 from orderlake.functions.shipping import ensure_on_executors
+from orderlake.functions.spreading import spread_pages
 from orderlake.functions.text import ORDER_UUID_PATTERN, utc_date
 
 LINK_SCHEMA = "page_id long, run_id long, page_num int, hrefs array<string>"
@@ -32,12 +33,12 @@ HAVING COUNT(DISTINCT run_id) >= 2
 def extract_order_links(list_pages: DataFrame) -> DataFrame:
     """Every order link of every list page, numbered in document order.
 
-    Pages are parsed once, in an Arrow-batched Python task (no shuffle); the
+    Pages are parsed once, in an Arrow-batched Python task; the
     links come back as an array that is exploded with its position.
     """
     ensure_on_executors(list_pages.sparkSession)
     keep = ["page_id", "run_id", "page_num"]
-    pages = list_pages.filter(F.col("html").isNotNull()).select(*keep, "html")
+    pages = spread_pages(list_pages.select(*keep, "html"), "page_id").filter(F.col("html").isNotNull())
     parsed = pages.mapInArrow(lambda it: html_facts.link_batches(it, keep), LINK_SCHEMA)
     return parsed.select(
         "run_id", "page_id", "page_num",

@@ -1,7 +1,7 @@
 """Reading orders, customers and line items from captured order pages.
 
 One Python pass per page table (:func:`page_facts`, Arrow-batched
-``mapInArrow``, map-only) yields raw text facts.  Everything else is Spark
+``mapInArrow``) yields raw text facts.  Everything else is Spark
 column work: stripping, the order-number and contact patterns, the fallbacks
 of the capture job, and the brand, money and quantity rules of line items.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import html_facts
 from orderlake.functions.shipping import ensure_on_executors
+from orderlake.functions.spreading import spread_pages
 from orderlake.functions.text import (
     EMAIL_PATTERN, ORDER_NUMBER_PATTERN, PHONE_PATTERN, blank_to_null, clean_brand,
     clean_text, parse_money, parse_quantity, strip_ws,
@@ -30,7 +31,7 @@ def page_facts(detail_pages: DataFrame, label: str = DEFAULT_ID_LABEL,
                value_id: str = DEFAULT_ID_VALUE) -> DataFrame:
     """Raw facts of every loaded page (identical re-delivered rows kept; dedupe later)."""
     ensure_on_executors(detail_pages.sparkSession)
-    pages = detail_pages.filter(F.col("html").isNotNull()).select(*PAGE_KEYS, "html")
+    pages = spread_pages(detail_pages.select(*PAGE_KEYS, "html"), "capture_id").filter(F.col("html").isNotNull())
     schema = _KEY_DDL + ", " + html_facts.FACTS_DDL
     return pages.mapInArrow(
         lambda it: html_facts.detail_facts_batches(it, PAGE_KEYS, label, value_id), schema)

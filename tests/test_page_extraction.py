@@ -8,9 +8,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.functions import html_facts, spreading
 from orderlake.functions.html_facts import detail_facts, order_links
 from orderlake.operators import discovery, extraction
 
@@ -148,3 +150,21 @@ def test_saved_page_files(spark, scratch):
     assert "abcdefab-cdef-4abc-8def-abcdefabcdef" not in rows
     parsed = extraction.parsed_captures(df).collect()
     assert [p["order_id"] for p in parsed] == ["00042"]
+
+
+def test_densely_stored_pages_are_parsed_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(spreading, "PAGES_PER_TASK", 10)
+    now = dt.datetime(2024, 1, 1)
+    rows = [(k, 1, f"uuid-{k}", now, PAGE if k % 9 else None) for k in range(200)]
+    spark.createDataFrame(rows, schemas.DETAIL_PAGES).coalesce(1).write.parquet(f"{scratch}/pages")
+    pages = spark.read.parquet(f"{scratch}/pages")
+    facts = extraction.page_facts(pages)
+    assert pages.rdd.getNumPartitions() == 1 and facts.rdd.getNumPartitions() == 20
+    assert {r["capture_id"] for r in facts.where("heading = 'Order #00042'").collect()} == {r[0] for r in rows if r[4]}
+
+
+def test_pages_are_read_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "html": ["<a href='/orders/x'>1</a>"] * 1000})
+    found = list(html_facts.link_batches([batch], ["page_id"]))
+    assert max(b.num_rows for b in found) <= html_facts.PAGES_AT_ONCE
+    assert [i for b in found for i in b["page_id"].to_pylist()] == list(range(1000))
