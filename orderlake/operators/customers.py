@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import strip_ws
+from orderlake.operators.components import merge_components
 from orderlake.operators.reports import complete_orders
 from orderlake.plans.staging import stage
 
@@ -99,35 +100,15 @@ def contact_keys(customers: DataFrame) -> DataFrame:
 def identity_groups(spark: SparkSession, customers: DataFrame) -> DataFrame:
     """Connected components of customer ids linked by a shared email or phone.
 
-    Label propagation on the bipartite id--contact graph: every round, each
-    contact takes the smallest label of its ids and each id the smallest label
-    of its contacts.  Aggregations are partial (map-side), so a contact shared
-    by very many ids costs one group, not a pairwise product.  Each round is
-    checkpointed to keep the plan small; rounds stop when no label changes,
-    which happens after at most as many rounds as the longest chain of links.
+    Every id is linked with one id of each of its contacts, so a contact shared by very many ids
+    costs a link for each of them, not a pairwise product.  Customers carry a number while their
+    groups are merged (see :func:`merge_components`); a group is named after its smallest id.
     """
-    ids = customers.select("customer_id").distinct()
-    edges = stage(spark, contact_keys(customers))
-    labels = ids.select("customer_id", F.col("customer_id").alias("label"))
-    while True:
-        key_label = (edges.join(labels, "customer_id")
-                     .groupBy("key").agg(F.min("label").alias("klabel")))
-        via = (edges.join(key_label, "key").groupBy("customer_id")
-               .agg(F.min("klabel").alias("nlabel")))
-        new = (labels.join(via, "customer_id", "left")
-               .select("customer_id",
-                       F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        new = stage(spark, new)
-        # Pointer jumping: a label is itself an id of the group, so taking the
-        # label's own label is safe and shortens long chains geometrically.
-        hop = new.select(F.col("customer_id").alias("label"), F.col("label").alias("hop"))
-        new = stage(spark, new.join(hop, "label", "left").select(
-            "customer_id", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "customer_id") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("group_id"), "group_size")
+    ids = stage(spark, customers.where("customer_id is not null").select("customer_id").distinct().withColumn("node", F.monotonically_increasing_id()))
+    edges = stage(spark, contact_keys(customers).join(ids, "customer_id").select("key", "node"))
+    hubs = edges.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    links = edges.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    labels = merge_components(ids.select(F.col("node").alias("id"), F.col("node").alias("comp")), links)
+    members = stage(spark, ids.join(labels.withColumnRenamed("id", "node"), "node").select("customer_id", "comp"))
+    groups = members.groupBy("comp").agg(F.min("customer_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return members.join(groups, "comp").select("customer_id", "group_id", "group_size")
