@@ -169,6 +169,14 @@ def test_texts_of_very_different_size_form_no_crowd(spark):
     assert crowds == {p[0] for p in pairs}
 
 
+def test_repeated_rows_make_no_links(spark):
+    words = [f"w{k}" for k in range(300)]
+    other = [*words[:270], *(f"v{k}" for k in range(30))]  # 267 of 327 n-grams in common
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(other)), (2, " ".join(other))]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (2, 2), (2, 2)]
+
+
 @pytest.fixture
 def mirrored_words():
     """Two long words with the letters a and b exchanged, whose sums of letters times powers of any odd number agree modulo 2**64."""
