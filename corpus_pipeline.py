@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import exact_dedup, language, ngram_join, packing, personal_data
 from orderlake.llm.tables import corpus_table, vocabulary
+from orderlake.plans.staging import shuffles_released
 from orderlake.sources.storage import work_root
 
 
@@ -60,6 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = corpus_table(spark, sf_dir, "documents")
     for k, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{k}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        result = stage(spark, docs, sf_dir)
+        with shuffles_released(spark):
+            result.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -37,7 +37,7 @@ FEW_DOCUMENTS = 20
 SIZES = np.arange(0, 12.25, 0.25)
 UNKNOWN = "und"
 ROWS = 256
-CHARACTERS = 1_000_000
+CHARACTERS = 250_000
 
 
 def ngram_counts(texts: list[str]) -> np.ndarray:

@@ -21,8 +21,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +41,7 @@ FILTER_BITS = 1 << 22
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 1000, 500_000
 #: Small crowds are compared together, about so many documents at a time.
 CELL_DOCUMENTS = 100
-CHUNK_BYTES = 1_500_000
+CHUNK_BYTES = 500_000
 WHITE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
 
 
@@ -173,16 +173,16 @@ def _crowd_links(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("id", "n", "comp", "crowd", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        low, high = rows[rows.block == rows.low.iloc[0]], rows[rows.block == rows.high.iloc[0]]
-        overlap = _overlaps(list(low.grams), list(high.grams)) if len(low) and len(high) else np.zeros((len(low), len(high)), np.int64)
-        comp_a, comp_b = low.comp.to_numpy()[:, None], high.comp.to_numpy()[None, :]
-        union = low.n.to_numpy()[:, None] + high.n.to_numpy()[None, :] - overlap
+    def compare(rows: pa.Table) -> pa.Table:
+        low, high = (rows.filter(pc.equal(rows["block"], rows[side][0])) for side in ("low", "high"))
+        overlap = _overlaps(*([g.values.to_numpy() for g in side["grams"]] for side in (low, high))) if len(low) and len(high) else np.zeros((len(low), len(high)), np.int64)
+        comp_a, comp_b = low["comp"].to_numpy()[:, None], high["comp"].to_numpy()[None, :]
+        union = low["n"].to_numpy()[:, None] + high["n"].to_numpy()[None, :] - overlap
         a, b = np.nonzero((comp_a != comp_b) & (100 * overlap >= percent * union))
         roots, nodes = stars(comp_a[a, 0], comp_b[0, b])
-        return pd.DataFrame({"a": roots, "b": nodes}, dtype="int64")
+        return pa.table({"a": pa.array(roots, pa.int64()), "b": pa.array(nodes, pa.int64())})
 
-    return placed.join(sets, "id").groupBy("crowd", "low", "high").applyInPandas(compare, "a long, b long")
+    return placed.join(sets, "id").groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _crowds(held: DataFrame, percent: int) -> DataFrame:
@@ -222,6 +222,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     single = sets.join(members.where("id <> first").select("id"), "id", "left_anti")
     # Nearly all n-grams are shuffled here, so their rows are short and cross the network once.
     shared = (single.select("id", F.explode("low").alias("gram")).withColumn("docs", F.count("*").over(Window.partitionBy("gram"))).where("docs > 1")
+              .repartition("id")  # a task has few n-grams of one text before, so lists made there would save nothing
               .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("docs", "gram"))).alias("shared")))
     keys = stage(spark, single.select("id", "n", "spare").join(shared, "id").where("size(shared) + spare > 0")
                  .select("id", "n", F.explode(F.expr("slice(shared, 1, size(shared) + spare).gram")).alias("gram")))

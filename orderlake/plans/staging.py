@@ -3,12 +3,36 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.storage import work_root
 
 
+#: Whether Spark removes the shuffle files of a query when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Queries that start inside leave no shuffle files behind.
+
+    Otherwise these stay on the executors' disks until the driver happens to collect garbage, so a
+    job of many steps would hold those of all its steps at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stage(spark: SparkSession, df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Materialise ``df`` once for reuse, as Parquet in the shared checkpoint folder.
 
@@ -20,5 +44,6 @@ def stage(spark: SparkSession, df: DataFrame, compression: str = "snappy") -> Da
     are no place for results that later stages depend on.
     """
     path = f"{work_root(spark)}/orderlake-staged/{uuid.uuid4().hex}"
-    df.write.option("compression", compression).parquet(path)
+    with shuffles_released(spark):
+        df.write.option("compression", compression).parquet(path)
     return spark.read.parquet(path)

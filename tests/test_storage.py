@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
 
+from orderlake.plans.staging import SHUFFLE_CLEANUP, stage
 from orderlake.sources import storage
 
 
@@ -25,3 +27,16 @@ def test_derived_table_reuse_and_rebuild(spark, scratch):
     changed = storage.derived_table(spark, "doubled", [src], build)
     assert len(calls) == 2
     assert sorted(r.v for r in changed.collect()) == [0, 0, 2, 2, 4, 4, 6, 8]
+
+
+def test_staged_results_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: set(disk.getAllFiles().mkString("\n").split("\n"))
+    before, setting = held(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    staged = stage(spark, spark.range(0, 1000, 1, 4).repartition(7, "id"))
+    until = time.monotonic() + 20
+    while (left := {f for f in held() - before if "shuffle_" in f and f.endswith(".data")}) and time.monotonic() < until:
+        time.sleep(0.2)  # Spark removes them shortly after the query
+    assert not left
+    assert staged.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
