@@ -43,6 +43,15 @@ def _present(df: DataFrame, flag: str) -> DataFrame:
     return df.withColumn(flag, F.lit(True))
 
 
+def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with those of a key in one partition, for a fold of wide rows whose keys seldom repeat.
+
+    Folding before the shuffle would sort every input split, which may not fit in memory, and
+    leave as many rows as before.
+    """
+    return rows.repartition(*keys)
+
+
 def split_by_keys(target: DataFrame, fold: DataFrame, keys: list[str]):
     """(rows of ``target`` whose key is in the batch, all other rows).
 
@@ -70,7 +79,7 @@ def fold_orders(batch: DataFrame,
     into the fold of all their rows -- which lets a stream keep per-order state.
     """
     seq = F.struct(*[F.col(c) for c in seq_cols]).alias("seq")
-    return (batch.filter(F.col("order_id").isNotNull())
+    return (gathered(batch.filter(F.col("order_id").isNotNull()), "order_id")
             .groupBy("order_id")
             .agg(F.min(F.struct(seq, *ORDER_FROZEN)).alias("first"),
                  F.max(F.struct(seq, *ORDER_OVERWRITE)).alias("last"),
@@ -109,7 +118,7 @@ def combine_order_folds(*folds: DataFrame) -> DataFrame:
     rows = folds[0]
     for f in folds[1:]:
         rows = rows.unionByName(f)
-    return rows.groupBy("order_id").agg(F.min("first").alias("first"),
+    return gathered(rows, "order_id").groupBy("order_id").agg(F.min("first").alias("first"),
                                         F.max("last").alias("last"),
                                         F.max("last_uuid").alias("last_uuid"))
 

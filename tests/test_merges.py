@@ -199,3 +199,11 @@ def test_loading_twice_changes_only_sync_time(spark, sf001):
         assert (r["synced_at"] == later) == (r["order_id"] in keys)
     empty = merges.upsert_orders(once, valid.limit(0), later)
     assert_same_rows([tuple(r) for r in empty.collect()], [tuple(r) for r in once.collect()])
+
+
+def test_order_folds_sort_no_input_split(spark):
+    """Rows are shuffled before they are folded: a sort of a whole input split may not fit in memory."""
+    rows = spark.createDataFrame([], schemas.ORDERS).withColumns({"received_at": F.col("synced_at"), "feed_file": F.lit("f"), "line_no": F.lit(1)})
+    plan = merges.fold_orders(rows)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange"):]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in below and "Sort" not in below
