@@ -106,7 +106,7 @@ def fold_order_events(exports: DataFrame, stubs: DataFrame) -> DataFrame:
                  number("run_id").alias("place"), number("discovery_rank").alias("rank")).alias("seq"),
         "order_id", "order_uuid")
     events = rows.unionByName(pages, allowMissingColumns=True)
-    return (events.groupBy("order_id")
+    return (gathered(events, "order_id").groupBy("order_id")
             .agg(F.min(F.struct("seq", *ORDER_FROZEN)).alias("first"),
                  F.max(F.when(F.col("seq.kind") == 0, F.struct("seq", *ORDER_OVERWRITE))).alias("last"),
                  F.max(F.when(F.col("order_uuid").isNotNull(), F.struct("seq", F.col("order_uuid").alias("uuid"))))
@@ -247,7 +247,7 @@ def upsert_order_items(target: DataFrame, batch: DataFrame,
     """
     seq = F.struct(*[F.col(c) for c in seq_cols])
     keyed = batch.filter(_complete_key())
-    fold = (keyed.groupBy(*ITEM_KEY)
+    fold = (gathered(keyed, *ITEM_KEY).groupBy(*ITEM_KEY)
             .agg(F.min_by(F.struct("order_id", "weight"), seq).alias("first"),
                  F.max_by(F.struct(*ITEM_OVERWRITE, F.col(run_ts_col).alias("ts")), seq)
                  .alias("last")))
