@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.feed import ARRIVAL_ORDER
-from orderlake.operators.merges import ORDER_FROZEN
+from orderlake.operators.merges import ORDER_FROZEN, gathered
 
 #: Columns that are all empty in an order known by its ids alone.
 STUB_COLUMNS = ["order_datetime", "order_date", "status", "store_name"]
@@ -29,7 +29,7 @@ def complete_orders_from_export(orders: DataFrame, exports: DataFrame) -> DataFr
     ``exports`` are typed export rows.  Each column is filled on its own; '' is a value and stays.
     """
     arrival = F.struct(*ARRIVAL_ORDER)
-    first = exports.groupBy("order_id").agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), arrival)).alias(f"first_{c}") for c in ORDER_FROZEN])
+    first = gathered(exports, "order_id").groupBy("order_id").agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), arrival)).alias(f"first_{c}") for c in ORDER_FROZEN])
     return (orders.join(first, "order_id", "left")
             .withColumns({c: F.coalesce(c, f"first_{c}") for c in ORDER_FROZEN}).select(orders.columns))
 
