@@ -37,11 +37,24 @@ FEW_DOCUMENTS = 20
 SIZES = np.arange(0, 12.25, 0.25)
 UNKNOWN = "und"
 ROWS = 256
-CHARACTERS = 250_000
+CHARACTERS = 1_000_000
+#: Characters whose n-grams are held at a time, but for a longer text.
+COUNTED_AT_ONCE = 250_000
 
 
 def ngram_counts(texts: list[str]) -> np.ndarray:
     """Counts of hashed 1- to 3-grams of letters and word bounds, a row for each whole text."""
+    counts = np.zeros((len(texts), BUCKETS), np.int64)
+    size = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + COUNTED_AT_ONCE, "right")))
+        counts[at:end] = _counted_together(texts[at:end])
+        at = end
+    return counts
+
+
+def _counted_together(texts: list[str]) -> np.ndarray:
     texts = [t.lower() for t in texts]
     codes = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le"), np.uint32)
     row = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)) + 2)
