@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +118,13 @@ class LanguageModel:
         return names, np.where(empty, 0.0, score), empty | (score < self.least[best, size])
 
 
+def predict_column(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+    """``lang``, ``score`` and ``rejected`` of each text.  Texts become strings a slice at a time, not all at once."""
+    parts = [model.predict(part["text"].to_pylist()) for part in _slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+    return pa.StructArray.from_arrays([pa.array([x for p in parts for x in p[0]], pa.string()), pa.array(np.concatenate([p[1] for p in parts] or [np.zeros(0)])),
+                                       pa.array(np.concatenate([p[2] for p in parts] or [np.zeros(0, bool)]))], ["lang", "score", "rejected"])
+
+
 def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means, started from far-apart rows: unit centroids and each row's centroid."""
     centres = [vectors.mean(axis=0)]
@@ -230,12 +236,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     ensure_on_executors(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few vectors, whatever the corpus holds
 
-    @F.pandas_udf("lang string, score double, rejected boolean")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        parts = [shared.value.predict(part["text"].to_pylist()) for part in _slices(batch)]
-        return pd.DataFrame({"lang": [x for p in parts for x in p[0]], "score": np.concatenate([p[1] for p in parts] or [np.zeros(0)]),
-                             "rejected": np.concatenate([p[2] for p in parts] or [np.zeros(0, bool)])})
+    @F.arrow_udf("lang string, score double, rejected boolean")
+    def predicted(texts: pa.Array) -> pa.Array:
+        return predict_column(texts, shared.value)
 
     found = spare_name()
     return (docs.withColumn(found, predicted(F.coalesce(F.col(text_col), F.lit(""))))

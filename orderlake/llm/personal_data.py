@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +41,9 @@ BATCH = 32
 #: Characters of a text in the sample, and how many texts without likely personal data it holds.
 SAMPLE_CHARACTERS, OTHER_TEXTS = 20_000, 200
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
+ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
+#: Texts that are held as strings at a time.
+AT_ONCE = 512
 #: Digits that an added span of a kind must have.
 DIGIT_COUNTS = {"email": (0, 99), "ip": (4, 12), "card": (14, 19), "phone": (9, 15)}
 
@@ -221,9 +224,11 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text")
     ensure_on_executors(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)  # a few thousand numbers
 
-    @F.pandas_udf(SPANS)
-    def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("kind", "start", "end", "base"), s)) for s in own] for own in find_spans(texts.tolist(), shared.value)], dtype=object)
+    # Arrow texts become strings some at a time; a pandas column would hold all those of a batch at once.
+    @F.arrow_udf(SPANS)
+    def spans(texts: pa.Array) -> pa.Array:
+        found = (find_spans(texts[at:at + AT_ONCE].to_pylist(), shared.value) for at in range(0, len(texts), AT_ONCE))
+        return pa.array([[dict(zip(("kind", "start", "end", "base"), s)) for s in own] for part in found for own in part], ARROW_SPANS)
 
     return docs.withColumn("personal_data", spans(F.coalesce(F.col(text_col), F.lit(""))))
 
@@ -231,10 +236,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text")
 def mask_personal_data(found: DataFrame, text_col: str = "text") -> DataFrame:
     """The result of ``find_personal_data`` with every span in the text replaced by its kind in brackets."""
 
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
-        for text, own in zip(texts, spans):
+        for text, own in zip(texts.to_pylist(), spans.to_pylist()):
             if text is not None and own is not None and len(own):
                 parts, at = [], 0
                 for s in own:
@@ -243,7 +247,11 @@ def mask_personal_data(found: DataFrame, text_col: str = "text") -> DataFrame:
                     at = max(at, s["end"])
                 text = "".join([*parts, text[at:]])
             out.append(text)
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.string())
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.concat_arrays([mask(texts[at:at + AT_ONCE], spans[at:at + AT_ONCE]) for at in range(0, len(texts), AT_ONCE)] or [pa.array([], pa.string())])
 
     return found.withColumn(text_col, masked(F.col(text_col), F.col("personal_data")))
 

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +206,22 @@ def test_language_of_held_out_texts(spark, sf0001):
     assert language.fit(docs.limit(0)).predict(["text"])[0] == ["und"]
 
 
+def test_language_holds_few_texts_of_a_column_as_strings():
+    class Model:
+        def predict(self, texts):
+            return ["en"] * len(texts), np.ones(len(texts)), np.zeros(len(texts), bool)
+
+    column = pa.array(["word " * 1000] * 5000)
+    tracemalloc.start()
+    try:
+        found = language.predict_column(column, Model())
+        assert tracemalloc.get_traced_memory()[1] < column.nbytes / 5
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [{"lang": "en", "score": 1.0, "rejected": False}] * 5000
+    assert len(language.predict_column(pa.array([], pa.string()), Model())) == 0
+
+
 def test_texts_in_an_unlearned_language_are_rejected(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).where("n_chars >= 100")
     draw = random.Random(8)
