@@ -59,7 +59,8 @@ def customer_master(groups: DataFrame, customers: DataFrame, orders: DataFrame)
     bought = complete_orders(orders).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("gross_sales").alias("gross"),
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
-    members = groups.select("customer_id", "group_id").join(customers, "customer_id").join(bought, "customer_id", "left")
+    # Each side has a row per customer; merge joins keep them all off the driver.
+    members = groups.select("customer_id", "group_id").join(customers.hint("merge"), "customer_id").join(bought.hint("merge"), "customer_id", "left")
     return members.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("customer_ids"), *newest, F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
         F.sum("gross").cast("decimal(20,2)").alias("gross"), F.min("first_order_date").alias("first_order_date"),
@@ -111,4 +112,4 @@ def identity_groups(spark: SparkSession, customers: DataFrame) -> DataFrame:
     labels = merge_components(ids.select(F.col("node").alias("id"), F.col("node").alias("comp")), links)
     members = stage(spark, ids.join(labels.withColumnRenamed("id", "node"), "node").select("customer_id", "comp"))
     groups = members.groupBy("comp").agg(F.min("customer_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return members.join(groups, "comp").select("customer_id", "group_id", "group_size")
+    return members.join(groups.hint("merge"), "comp").select("customer_id", "group_id", "group_size")

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.storage import work_root
+from orderlake.sources.storage import small_broadcasts, work_root
 
 
 #: Whether Spark removes the shuffle files of a query when the query ends.
@@ -44,6 +44,6 @@ def stage(spark: SparkSession, df: DataFrame, compression: str = "snappy") -> Da
     are no place for results that later stages depend on.
     """
     path = f"{work_root(spark)}/orderlake-staged/{uuid.uuid4().hex}"
-    with shuffles_released(spark):
+    with shuffles_released(spark), small_broadcasts(spark):
         df.write.option("compression", compression).parquet(path)
     return spark.read.parquet(path)

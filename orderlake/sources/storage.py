@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The setting for how large a table may be that a join sends whole to every executor, and the most that written steps allow.
+BROADCAST_LIMIT, SMALL_TABLE = "spark.sql.autoBroadcastJoinThreshold", 1 << 20
+
 
 def work_root(spark: SparkSession, root: str | None = None) -> str:
     """The shared folder for job output: ``root`` if given, else the checkpoint folder."""
@@ -65,9 +70,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Joins of queries that start inside broadcast lookups such as the runs, but no customers, orders or pages.
+
+    A broadcast table passes through the driver.  A job of many joins would send it many tables
+    just below the usual limit.  A session's own lower limit holds.
+    """
+    before = spark.conf.get(BROADCAST_LIMIT)
+    lower = not before.startswith("-") and spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) > SMALL_TABLE
+    if lower:
+        spark.conf.set(BROADCAST_LIMIT, str(SMALL_TABLE))
+    try:
+        yield
+    finally:
+        if lower:
+            spark.conf.set(BROADCAST_LIMIT, before)
+
+
 def write_parquet(df: DataFrame, path: str) -> str:
     """Write ``df`` to ``path`` (replacing an earlier attempt there) and return it."""
-    df.write.mode("overwrite").parquet(path)
+    with small_broadcasts(df.sparkSession):
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
