@@ -76,13 +76,13 @@ def overdue_customers(master: DataFrame, groups: DataFrame, orders: DataFrame, k
     """
     complete = complete_orders(orders).filter(F.col("order_date").isNotNull())
     latest = complete.agg(F.max("order_date")).first()[0]
-    days = (complete.select("customer_id", "order_date").distinct().join(groups.select("customer_id", "group_id"), "customer_id")
+    days = (complete.select("customer_id", "order_date").distinct().join(groups.select("customer_id", "group_id").hint("merge"), "customer_id")
             .select("group_id", "order_date").distinct())
     gap = F.date_diff("order_date", F.lag("order_date").over(Window.partitionBy("group_id").orderBy("order_date")))
     rhythm = (days.withColumn("gap", gap).groupBy("group_id")
               .agg(F.max("order_date").alias("last_purchase"), F.median("gap").alias("usual_gap"), F.count(F.lit(1)).alias("days")).filter("days >= 3"))
     away = rhythm.withColumn("days_away", F.date_diff(F.lit(latest).cast("date"), "last_purchase"))
-    return (away.filter(F.col("days_away") > F.lit(k) * F.col("usual_gap")).join(master, "group_id")
+    return (away.filter(F.col("days_away") > F.lit(k) * F.col("usual_gap")).join(master.hint("merge"), "group_id")
             .select("group_id", "customer_name", "email", "phone", "last_purchase", "usual_gap", "days_away", "gross"))
 
 

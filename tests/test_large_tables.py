@@ -34,6 +34,7 @@ def test_customer_tables_are_not_broadcast(spark, scratch, capsys):
     orders, people, groups = _tables(spark, scratch)
     master = customers.customer_master(groups, people, orders)
     assert "Broadcast" not in _plan(master, capsys)
+    assert "Broadcast" not in _plan(customers.overdue_customers(master, groups, orders), capsys)
     assert [r["customer_ids"] for r in master.collect()] == [4]
 
 
