@@ -1,4 +1,4 @@
-"""Dealing pages to enough tasks for the work they take.
+"""Dealing rows to enough tasks for the work they take.
 
 Pages of one site compress very well, so a file split of common size holds hundreds of
 thousands of them.  Reading it takes a moment, but parsing it would keep one task busy for a
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 PAGES_PER_TASK = 2000
 
 
-def spread_pages(pages: DataFrame, key: str) -> DataFrame:
-    """``pages`` in partitions of about ``PAGES_PER_TASK`` rows, dealt by ``key``; a small table stays as it is."""
-    parts = -(-pages.count() // PAGES_PER_TASK)
+def spread_pages(pages: DataFrame, key: str, per_task: int = PAGES_PER_TASK) -> DataFrame:
+    """``pages`` in partitions of about ``per_task`` rows, dealt by ``key``; a small table stays as it is."""
+    parts = -(-pages.count() // per_task)
     return pages.repartition(parts, key) if parts > 1 else pages

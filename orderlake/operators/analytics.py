@@ -321,15 +321,16 @@ def top_products_by_units(items: DataFrame, k: int = 20) -> DataFrame:
             .orderBy(F.col("est_units").desc(), F.col("product_name").asc()).limit(k))
 
 
-def filter_date_window(orders: DataFrame, windows: DataFrame) -> DataFrame:
-    """Orders whose date lies in each run's window (both ends included).
+def filter_date_window(orders: DataFrame, windows: DataFrame, *also: str) -> DataFrame:
+    """Orders whose date lies in each run's window (both ends included), with the columns ``also``.
 
     Windows are expanded to one row per (run, day) -- a few dozen days per run --
-    so the range condition becomes an equi-join on the date.
+    so the range condition becomes an equi-join on the date.  Orders stay where they are: many share
+    a date, and the runs' days are few beside them.
     """
     days = windows.filter(F.col("window_end") >= F.col("window_start")).select(
         "run_id", F.explode(F.sequence("window_start", "window_end")).alias("order_date"))
     return (orders.filter(F.col("order_date").isNotNull())
-            .select("order_id", "order_date", "store_name")
-            .join(days, "order_date")
-            .select("run_id", "order_id", "order_date", "store_name"))
+            .select("order_id", "order_date", "store_name", *also)
+            .join(days.hint("broadcast"), "order_date")
+            .select("run_id", "order_id", "order_date", "store_name", *also))

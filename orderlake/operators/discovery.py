@@ -17,6 +17,9 @@ from orderlake.functions.shipping import ensure_on_executors
 from orderlake.functions.spreading import spread_pages
 from orderlake.functions.text import ORDER_UUID_PATTERN, utc_date
 
+#: Orders that a task holds against the windows of all runs.
+ORDERS_PER_TASK = 20_000
+
 LINK_SCHEMA = "page_id long, run_id long, page_num int, hrefs array<string>"
 
 # Reference SQL (DuckDB dialect) for the capture profiles SQL states directly.
@@ -195,17 +198,29 @@ def window_leakage(orders: DataFrame, parsed_pages: DataFrame, capped: DataFrame
             .select("run_id", "order_uuid", "order_id", "order_date", "window_start", "window_end"))
 
 
-def orders_missing_pages(in_window: DataFrame, orders: DataFrame, parsed_pages: DataFrame, capped: DataFrame, windows: DataFrame) -> DataFrame:
-    """Orders inside a run's window (``in_window``) that none of its capped UUIDs reached.
+def with_reaching_runs(orders: DataFrame, parsed_pages: DataFrame, capped: DataFrame) -> DataFrame:
+    """``orders`` with ``reached_by``, the runs whose capped UUIDs reached the order; NULL if none did.
 
     UUIDs and orders are many to many: an order has the UUID it was stored with and those of
-    all pages that show its number.  ``at_cap`` says that the run's cap may have cut the order off.
+    all pages that show its number.
     """
     known = order_page_links(orders, parsed_pages)
-    reached = capped.select("run_id", "order_uuid").join(known, "order_uuid").select("run_id", "order_id").distinct()
+    reached = capped.select("run_id", "order_uuid").join(known, "order_uuid").groupBy("order_id").agg(F.collect_set("run_id").alias("reached_by"))
+    # An order lies in the windows of many runs, so few orders already make a task's work.
+    return spread_pages(orders, "order_id", ORDERS_PER_TASK).join(reached, "order_id", "left")
+
+
+def orders_missing_pages(in_window: DataFrame, capped: DataFrame, windows: DataFrame) -> DataFrame:
+    """Orders inside a run's window that none of its capped UUIDs reached.
+
+    ``in_window`` has a row for each run and order in its window, with the order's ``reached_by``.  These
+    rows far outnumber the orders, as windows overlap, so they are told apart without a shuffle.
+    ``at_cap`` says that the run's cap may have cut the order off.
+    """
     sizes = capped.groupBy("run_id").agg(F.count(F.lit(1)).alias("capped"))
     full = windows.join(sizes, "run_id", "left").select("run_id", (F.coalesce("capped", F.lit(0)) == F.col("cap")).alias("at_cap"))
-    return (in_window.join(reached, ["run_id", "order_id"], "left_anti").join(full, "run_id")
+    missed = F.col("reached_by").isNull() | ~F.array_contains("reached_by", F.col("run_id"))
+    return (in_window.filter(missed).join(full.hint("broadcast"), "run_id")
             .select("run_id", "order_id", "order_date", "at_cap"))
 
 

@@ -195,8 +195,8 @@ def run_window_orders_missing_pages(spark, base_dir, store_dir: str | None = Non
     pages = parsed_page_store(spark, base_dir, store_dir)
     capped = default_store(spark, base_dir, store_dir).read("matched")
     windows = discovery.resolve_date_window(tables.both_deliveries(spark, base_dir, "runs"))
-    orders = current_orders(spark, base_dir)
-    return discovery.orders_missing_pages(analytics.filter_date_window(orders, windows), orders, pages, capped, windows)
+    orders = discovery.with_reaching_runs(current_orders(spark, base_dir), pages, capped)
+    return discovery.orders_missing_pages(analytics.filter_date_window(orders, windows, "reached_by"), capped, windows)
 
 
 def run_window_leakage(spark, base_dir, store_dir: str | None = None):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from orderlake.operators import customers
+from orderlake.operators import analytics, customers, discovery
 from orderlake.sources import storage
 
 ORDERS = "order_id string, order_uuid string, order_date date, store_name string, customer_id string, status string, fulfillment_status string, gross_sales decimal(12,2)"
@@ -48,3 +48,18 @@ def test_written_steps_broadcast_small_tables_only(spark):
             assert spark.conf.get(storage.BROADCAST_LIMIT) == own
         finally:
             spark.conf.set(storage.BROADCAST_LIMIT, before)
+
+
+def test_missing_pages_are_told_without_shuffling_orders_by_run(spark, scratch, capsys):
+    day = dt.date(2026, 3, 2)
+    orders = _saved(spark, scratch, "orders", [("1", "a", day, "N"), ("2", None, day, "N"), ("2", None, day, "N"), (None, "c", day, "N"), ("4", "d", None, "N"), ("5", "e", day, "N")],
+                    "order_id string, order_uuid string, order_date date, store_name string")
+    pages = _saved(spark, scratch, "pages", [("b", "2")], "order_uuid string, order_id string")
+    capped = _saved(spark, scratch, "capped", [(1, "a"), (1, "c"), (2, "b")], "run_id long, order_uuid string")
+    windows = _saved(spark, scratch, "windows", [(k, day, day + dt.timedelta(1), 2) for k in (1, 2, 3)], "run_id long, window_start date, window_end date, cap int")
+    reached = discovery.with_reaching_runs(orders, pages, capped)
+    found = discovery.orders_missing_pages(analytics.filter_date_window(reached, windows, "reached_by"), capped, windows)
+    assert "LeftAnti" not in _plan(found, capsys)
+    rows = sorted((r["run_id"], r["order_id"] or "", r["at_cap"]) for r in found.collect())
+    assert rows == [(1, "", True), (1, "2", True), (1, "2", True), (1, "5", True), (2, "", False), (2, "1", False), (2, "5", False),
+                    (3, "", False), (3, "1", False), (3, "2", False), (3, "2", False), (3, "5", False)]
