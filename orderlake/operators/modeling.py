@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.analytics import daily_store_gross, null_safe_eq
 from orderlake.operators.reports import complete_orders
+from orderlake.plans.staging import stage
 
 
 def store_revenue_forecast(orders: DataFrame, horizon_days: int = 28,
@@ -88,7 +89,7 @@ def customer_segments(orders: DataFrame, items: DataFrame, k: int = 4,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = customer_features(orders, items)
+    feats = stage(orders.sparkSession, customer_features(orders, items))  # scaling, clustering and the result all read them
     cols = ["recency_days", "frequency", "monetary", "categories", "top_category_share"]
     logged = feats.withColumn("log_monetary", F.log1p(F.greatest("monetary", F.lit(0.0)))) \
         .withColumn("log_frequency", F.log1p("frequency"))

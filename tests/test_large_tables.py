@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from orderlake.operators import analytics, customers, discovery
+from orderlake.operators import analytics, customers, discovery, modeling
 from orderlake.sources import storage
 
 ORDERS = "order_id string, order_uuid string, order_date date, store_name string, customer_id string, status string, fulfillment_status string, gross_sales decimal(12,2)"
@@ -50,6 +50,13 @@ def test_written_steps_broadcast_small_tables_only(spark):
             spark.conf.set(storage.BROADCAST_LIMIT, before)
 
 
+def test_features_are_computed_once_for_segments(spark, scratch, capsys):
+    orders, _, _ = _tables(spark, scratch)
+    items = _saved(spark, scratch, "items", [(str(k), f"kind {k % 3}", 1 + k % 5) for k in range(40)], "order_id string, category string, qty int")
+    found = modeling.customer_segments(orders, items, k=2)
+    assert "Aggregate" not in _plan(found, capsys) and found.count() == 4
+
+
 def test_missing_pages_are_told_without_shuffling_orders_by_run(spark, scratch, capsys):
     day = dt.date(2026, 3, 2)
     orders = _saved(spark, scratch, "orders", [("1", "a", day, "N"), ("2", None, day, "N"), ("2", None, day, "N"), (None, "c", day, "N"), ("4", "d", None, "N"), ("5", "e", day, "N")],
