@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 PAGES_PER_TASK = 2000
 
 
-def spread_pages(pages: DataFrame, key: str, per_task: int = PAGES_PER_TASK) -> DataFrame:
-    """``pages`` in partitions of about ``per_task`` rows, dealt by ``key``; a small table stays as it is."""
-    parts = -(-pages.count() // per_task)
+def spread_pages(pages: DataFrame, key: str, per_task: int | None = None) -> DataFrame:
+    """``pages`` in partitions of about ``per_task`` rows (``PAGES_PER_TASK`` by default), dealt by ``key``; a small table stays as it is."""
+    parts = -(-pages.count() // (per_task or PAGES_PER_TASK))
     return pages.repartition(parts, key) if parts > 1 else pages
