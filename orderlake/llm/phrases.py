@@ -163,13 +163,23 @@ def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     return texts.mapInArrow(lambda batches: _combined(read(batches)), "lang string, window string, n long")
 
 
+def _texts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
+    """(lang, text) without nulls, in no more partitions than there are cores.
+
+    A common window is counted once in every partition.  More texts come in more files and hold more common
+    windows, so with a task for each piece of a file these counts would grow with the square of the texts.
+    """
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100) -> DataFrame:
     """(lang, words, n) of every phrase of up to five words that occurs ``least`` times, and of each language's word total (no words).
 
     A-Z are lower-cased.  Phrases don't cross punctuation or line ends; overlapping places all count.
     """
     ensure_on_executors(docs.sparkSession)
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = _texts(docs, lang_col, text_col)
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
     words = F.split("window", " ")
     padded = [F.coalesce(F.get(words, F.lit(k)), F.lit("")).alias(c) for k, c in enumerate(columns)]

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from orderlake.llm import phrases
@@ -88,3 +89,11 @@ def test_counts_of_chunks_add_up_whatever_a_task_holds(monkeypatch):
             found[r["lang"], r["window"]] += r["n"]
     assert found == wanted
     assert list(phrases._combined(iter([]))) == []
+
+
+def test_common_windows_are_counted_once_a_core_however_many_files_hold_them(spark):
+    docs = spark.range(0, 640, 1, 64).selectExpr("'en' as lang", "'one two three' as text")
+    all_frequent = np.full(phrases.CELLS // phrases.FLAGS, 2**32 - 1, np.uint32)
+    found = phrases._windows(phrases._texts(docs, "lang", "text"), all_frequent).collect()
+    assert len(found) <= 3 * spark.sparkContext.defaultParallelism
+    assert sum(r["n"] for r in found) == 3 * 640
