@@ -110,7 +110,11 @@ def type_feed(feed: DataFrame) -> DataFrame:
 
 def scan_order_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, quarantine rows with feed_file, line_no and reason)."""
-    typed = type_feed(feed)
+    return split_typed(type_feed(feed))
+
+
+def split_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`scan_order_feed` of rows that :func:`type_feed` has typed."""
     valid = typed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejects = typed.filter(F.col("reject_reason").isNotNull()).select(
         "feed_file", "line_no", F.col("reject_reason").alias("reason"))

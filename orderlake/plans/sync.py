@@ -68,6 +68,15 @@ def sittings(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     return Sittings(spark, (out_dir or f"{storage.work_root(spark)}/orderlake/sync/{tag}").rstrip("/"))
 
 
+def typed_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All export rows, typed, with the reason why a row is rejected; written once for all that read them.
+
+    Typing checks every amount and record, which takes far longer than reading the rows again.
+    """
+    return storage.derived_table(spark, "typed_exports", [tables.table_path(base_dir, "order_feed")],
+                                 lambda: feed_ops.type_feed(tables.order_feed(spark, base_dir)))
+
+
 def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None, until: datetime | None = None,
              store_dir: str | None = None) -> DataFrame:
     """Apply every export row and capture run up to ``until`` that no earlier sitting applied; return the orders table.
@@ -96,7 +105,12 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None, unt
     store.take_in(runs, tables.list_pages(spark, base_dir), tables.detail_pages(spark, base_dir))
     orders, customers, items = (past.table(base_dir, name) for name in TABLES)
     after_runs = apply_stored_runs(spark, (orders, customers, items), store, runs)
-    valid, rejects = feed_ops.scan_order_feed(feed)
+    if applied is None:
+        typed = typed_exports(spark, base_dir)
+        typed = typed if until is None else typed.filter(F.col("received_at") <= F.lit(until))
+    else:
+        typed = stage(spark, feed_ops.type_feed(feed))  # the new rows alone
+    valid, rejects = feed_ops.split_typed(typed)
     fold = merges.fold_order_events(valid, ingest.order_stub_batch(after_runs["pages"], runs))
     result = {
         "orders": merges.apply_order_fold(orders, stage(spark, fold)),
@@ -118,7 +132,7 @@ def repair_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None
     sync_all(spark, base_dir, past.root)
     if past.done() and storage.exists(spark, f"{past.done()[-1]}/{REPAIRED}"):
         return past
-    exports, _ = feed_ops.scan_order_feed(tables.order_feed(spark, base_dir))
+    exports, _ = feed_ops.split_typed(typed_exports(spark, base_dir))
     before, customers, items = (past.table(base_dir, name) for name in TABLES)
     orders = stage(spark, repairs.repair_orders(before, exports))
     dropped = before.join(orders.select("order_id"), "order_id", "left_anti").select("order_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import subprocess
 import sys
@@ -70,6 +71,19 @@ def test_several_sittings_equal_one(spark, sf0001, scratch):
         assert_same_rows(_rows(past.history(name)), _rows(one.history(name)))
 
 
+def test_loading_and_repair_type_the_exports_once(spark, scratch, monkeypatch):
+    at = dt.datetime(2024, 5, 1, 12)
+    rows = {"order_feed": [{"feed_file": "a", "line_no": k, "received_at": at, "order_id": str(k), "item_quantity": q} for k, q in enumerate("12x")]}
+    for name in ("order_feed", "ingest_runs", "list_pages", "detail_pages"):
+        spark.createDataFrame(rows.get(name, []), schemas.TABLE_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    typed, type_feed = [], feed_ops.type_feed
+    monkeypatch.setattr(feed_ops, "type_feed", lambda feed: typed.append(feed) or type_feed(feed))
+    found = sync.repair_orders(spark, scratch, f"{scratch}/out")
+    assert sorted((r["order_id"], r["item_quantity"]) for r in found.collect()) == [("0", 1), ("1", 2)]
+    assert len(typed) == 1
+    assert [r["line_no"] for r in sync.sittings(spark, scratch, f"{scratch}/out").history("feed_quarantine").collect()] == [2]
+
+
 def test_page_store_parses_no_page_twice(spark, sf0001, scratch, monkeypatch):
     parsed = []
     parse = extraction.parsed_captures
